@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from critiq.session import shared_dir
+
 ONE = F.lit(1)
 
 
@@ -112,6 +114,7 @@ def transfer_components(tx: DataFrame, max_rounds: int = 100) -> DataFrame:
     component's smallest account. Rounds stop when no label changes; labels are
     checkpointed every round so the plan does not grow with the round count.
     """
+    shared_dir(tx.sparkSession)  # checkpoints below need the shared folder
     links = tx.where(F.col("receiver").isNotNull()).select(
         F.col("sender").alias("a"), F.col("receiver").alias("b")
     )

@@ -26,16 +26,20 @@ from critiq.sources.review_csv import accepted_reviews, read_review_csv, rejecte
 from critiq.sources.sinks import write_error_log, write_json_lines
 
 
-def read_report(spark: SparkSession, path: str, by: Sequence[tuple[str, str]] = ()) -> DataFrame:
-    """Reads back report documents written by the job, typed by the report schema."""
+def parse_report_docs(docs: DataFrame, by: Sequence[tuple[str, str]] = ()) -> DataFrame:
+    """Typed report rows from JSON documents in a ``value`` column."""
     ddl = ", ".join(
         [f"`{n}` {t}" for n, t in by]
         + [f"`{f.name}` {f.dataType.simpleString()}" for f in REPORT_SCHEMA.fields]
     )
-    docs = spark.read.text(path)
     return docs.select(F.from_json("value", ddl).alias("r")).select("r.*")
 
 
+def read_report(spark: SparkSession, path: str, by: Sequence[tuple[str, str]] = ()) -> DataFrame:
+    """Reads back report documents written by the job, typed by the report schema."""
+    return parse_report_docs(spark.read.text(path), by)
+
+
 def write_report_outputs(
     valid: DataFrame,
     rejects: Sequence[DataFrame],

@@ -2,14 +2,16 @@
 
 Jobs that write intermediate tables, checkpoints or outputs of their own put
 them under the cluster's shared checkpoint folder, as named by the session
-(``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``). A machine-local
-temporary folder would vanish with the executor that wrote it, so there is no
-fallback: a session without that setting is refused.
+(``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``). On a cluster a
+machine-local temporary folder would vanish with the executor that wrote it, so
+a cluster session without that setting is refused. Only a ``local`` master, where
+driver and executors share one machine, gets a fresh temporary folder.
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,9 +27,13 @@ def shared_dir(spark: SparkSession) -> str:
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that keep files need a shared folder"
-        )
+        master = spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that keep files need a shared folder"
+            )
+        folder = tempfile.mkdtemp(prefix="critiq-checkpoints-")
+        spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 
