@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,10 @@ from critiq.operators.validate import flag_reviews
 from critiq.plans.review_queries import load_reviews, load_valid
 from critiq.plans.sql_common import FLAGGED_REVIEWS_SQL, VALID_REVIEWS_SQL, WINDOW_START_SQL
 from critiq.schema import CSV_FIELDS
+from critiq.session import new_run_dir
 from critiq.sources.review_csv import scan_review_lines
+from critiq.sources.sinks import read_reviews_csv
+from critiq.sources.sinks import write_reviews_csv as write_csv
 from critiq.sources.tables import read_table
 
 
@@ -119,3 +124,10 @@ def watermarked_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     reviews = load_reviews(spark, tables_dir)
     valid = load_valid(spark, tables_dir)
     return D.watermarked_window_counts(valid, reviews, load_files(spark, tables_dir))
+
+
+def write_reviews_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid reviews written as headered CSV files, then read back from them."""
+    path = os.path.join(new_run_dir(spark, "write_reviews_csv"), "reviews_csv")
+    write_csv(load_valid(spark, tables_dir).select(*CSV_FIELDS), path)
+    return read_reviews_csv(spark, path)
