@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from critiq.functions.dates import SECONDS_PER_DAY, instant_seconds, window_start
 from critiq.schema import HALF_DAY_SECONDS
 
-ONE = F.lit(1)
-
-
 def first_arrivals(files: DataFrame) -> DataFrame:
     """Earliest delivery instant per file name (``file_name, arrival``)."""
     return files.groupBy("file_name").agg(F.min("delivered_at").alias("arrival"))
@@ -19,12 +16,12 @@ def first_arrivals(files: DataFrame) -> DataFrame:
 def file_row_counts(flagged: DataFrame, files: DataFrame) -> DataFrame:
     """Rows, valid rows and rejects per source file, with its delivery count."""
     per_file = flagged.groupBy("source_file").agg(
-        F.count(ONE).alias("rows"),
+        F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("error").isNull()).alias("valid"),
         F.count_if(F.col("error").isNotNull()).alias("rejected"),
     )
     deliveries = files.groupBy(F.col("file_name").alias("source_file")).agg(
-        F.count(ONE).alias("deliveries")
+        F.count(F.lit(1)).alias("deliveries")
     )
     return per_file.join(deliveries, "source_file", "left").select(
         "source_file", "rows", "valid", "rejected",
@@ -34,7 +31,7 @@ def file_row_counts(flagged: DataFrame, files: DataFrame) -> DataFrame:
 
 def redelivered_files(files: DataFrame) -> DataFrame:
     per_file = files.groupBy("file_name").agg(
-        F.count(ONE).alias("deliveries"),
+        F.count(F.lit(1)).alias("deliveries"),
         F.min("delivered_at").alias("first_delivered_at"),
         F.max("delivered_at").alias("last_delivered_at"),
     )
@@ -58,7 +55,7 @@ def delivery_day_counts(files: DataFrame) -> DataFrame:
     seconds = instant_seconds("delivered_at")
     day = F.date_from_unix_date(((seconds - F.pmod(seconds, F.lit(SECONDS_PER_DAY))) / SECONDS_PER_DAY).cast("int"))
     return marked.groupBy(day.alias("day")).agg(
-        F.count(ONE).alias("deliveries"),
+        F.count(F.lit(1)).alias("deliveries"),
         F.count_distinct("file_name").alias("files"),
         F.count_if("_repeat").alias("repeats"),
     )

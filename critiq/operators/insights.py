@@ -16,11 +16,8 @@ from critiq.functions.text import char_length, fold_username, words
 from critiq.operators.reviews import percent_of, ranked_top, reviewer_order
 from critiq.schema import CSV_FIELDS, REVIEW_RECORD_FIELDS
 
-ONE = F.lit(1)
-
-
 def _count(alias: str = "reviews") -> Column:
-    return F.count(ONE).alias(alias)
+    return F.count(F.lit(1)).alias(alias)
 
 
 def _mean(alias: str = "mean") -> Column:
@@ -28,7 +25,7 @@ def _mean(alias: str = "mean") -> Column:
 
 
 def _recommend_percent() -> Column:
-    return percent_of(F.count_if(F.col("doRecommend") == "TRUE"), F.count(ONE)).alias(
+    return percent_of(F.count_if(F.col("doRecommend") == "TRUE"), F.count(F.lit(1))).alias(
         "recommend_percent"
     )
 
@@ -88,7 +85,7 @@ def helpful_votes_by_rating(valid: DataFrame) -> DataFrame:
         _count(),
         F.sum("numHelpful").alias("helpful_votes"),
         F.count_if(F.col("numHelpful") > 0).alias("helpful_reviews"),
-        (F.sum("numHelpful").cast("double") / F.count(ONE).cast("double")).alias("mean_helpful"),
+        (F.sum("numHelpful").cast("double") / F.count(F.lit(1)).cast("double")).alias("mean_helpful"),
     )
 
 
@@ -127,7 +124,7 @@ def rolling_rating(valid: DataFrame, days: int = 7) -> DataFrame:
     single task has to hold the whole calendar.
     """
     daily = valid.groupBy(epoch_day("timestamp").alias("d")).agg(
-        F.count(ONE).alias("n"), F.sum("rating").alias("s")
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
     )
     spread = daily.select(
         F.explode(F.sequence(F.col("d"), F.col("d") + F.lit(days - 1))).alias("d"), "n", "s"
@@ -182,7 +179,7 @@ def reviewer_sessions(valid: DataFrame, gap: int = 30 * 86400) -> DataFrame:
     Rows are first reduced to distinct (username, timestamp) with counts, so
     the ordered scan per username walks distinct instants, not reviews.
     """
-    instants = valid.groupBy("username", "timestamp").agg(F.count(ONE).alias("n"))
+    instants = valid.groupBy("username", "timestamp").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("username").orderBy("timestamp")
     starts = instants.withColumn(
         "_new",
@@ -207,7 +204,7 @@ def top_reviewers_case_insensitive(valid: DataFrame, n: int = 5) -> DataFrame:
 
 def case_variant_usernames(valid: DataFrame) -> DataFrame:
     """Folded keys shared by two or more exact usernames, with those names."""
-    exact = valid.groupBy("username").agg(F.count(ONE).alias("n"))
+    exact = valid.groupBy("username").agg(F.count(F.lit(1)).alias("n"))
     grouped = exact.groupBy(fold_username("username").alias("username_key")).agg(
         F.array_sort(F.collect_list("username")).alias("variants"),
         F.sum("n").alias("rows"),
@@ -233,7 +230,7 @@ def heavy_reviewers(valid: DataFrame, share: float = 0.01) -> DataFrame:
     Counts are exact (a partial then final hash aggregation), which is within
     any error bound; the total is one aggregated row broadcast to the filter.
     """
-    counts = valid.groupBy("username").agg(F.count(ONE).alias("c"))
+    counts = valid.groupBy("username").agg(F.count(F.lit(1)).alias("c"))
     total = counts.agg(F.sum("c").alias("_n"))
     return (
         counts.crossJoin(F.broadcast(total))
@@ -273,7 +270,7 @@ def helpful_median_by_manufacturer(valid: DataFrame, accuracy: int = 10000) -> D
 def word_frequencies(valid: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` most frequent lower-cased words of review texts, ranked."""
     counts = valid.select(F.explode(words("text")).alias("word")).groupBy("word").agg(
-        F.count(ONE).alias("count")
+        F.count(F.lit(1)).alias("count")
     )
     order = [F.col("count").desc(), F.col("word").asc()]
     return ranked_top(counts, order, n).select(F.col("rank").cast("int"), "word", "count")
@@ -285,7 +282,7 @@ def word_frequencies(valid: DataFrame, n: int = 100) -> DataFrame:
 def duplicate_reviews(reviews: DataFrame) -> DataFrame:
     """Sets of rows equal in all eight fields (NULL equals NULL), with sizes."""
     groups = reviews.groupBy(*CSV_FIELDS).agg(
-        F.count(ONE).alias("copies"), F.count_distinct("source_file").alias("files")
+        F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("files")
     )
     return groups.where(F.col("copies") > 1)
 
@@ -294,7 +291,7 @@ def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: nulls, distinct values, empty strings, lengths, range."""
     from pyspark.sql import types as T
 
-    aggs = [F.count(ONE).alias("_rows")]
+    aggs = [F.count(F.lit(1)).alias("_rows")]
     specs = []
     for f in df.schema.fields:
         c, is_str = F.col(f"`{f.name}`"), isinstance(f.dataType, T.StringType)

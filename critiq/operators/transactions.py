@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from critiq.session import shared_dir
 
-ONE = F.lit(1)
-
-
 def distinct_transactions(tx: DataFrame) -> DataFrame:
     """One row per transaction id (copies of a row share its id)."""
     return tx.dropDuplicates(["id"])
@@ -24,7 +21,7 @@ def distinct_transactions(tx: DataFrame) -> DataFrame:
 
 def pair_with_one(df: DataFrame, key: str) -> DataFrame:
     """``(key, 1)`` for every row."""
-    return df.select(F.col(key), ONE.alias("one"))
+    return df.select(F.col(key), F.lit(1).alias("one"))
 
 
 def sum_per_key(pairs: DataFrame, key: str, value: str = "one", alias: str = "count") -> DataFrame:
@@ -59,7 +56,7 @@ def card_type_amounts(tx: DataFrame) -> DataFrame:
     once = distinct_transactions(tx)
     total = F.sum("amount")
     return once.groupBy("card_type").agg(
-        F.count(ONE).alias("transactions"),
+        F.count(F.lit(1)).alias("transactions"),
         total.alias("total_amount"),
         (total / F.count("amount").cast("double")).alias("mean_amount"),
         F.count_if(F.col("amount").isNull()).alias("null_amounts"),
@@ -71,7 +68,7 @@ def top_senders(tx: DataFrame, n: int = 10) -> DataFrame:
 
     per_sender = distinct_transactions(tx).groupBy("sender").agg(
         F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_amount"),
-        F.count(ONE).alias("transactions"),
+        F.count(F.lit(1)).alias("transactions"),
     )
     order = [F.col("total_amount").desc(), F.col("sender").asc()]
     return ranked_top(per_sender, order, n).select(
@@ -101,7 +98,7 @@ def account_net_flow(tx: DataFrame) -> DataFrame:
 
 
 def duplicate_transactions(tx: DataFrame) -> DataFrame:
-    counts = tx.groupBy("id").agg(F.count(ONE).alias("copies"))
+    counts = tx.groupBy("id").agg(F.count(F.lit(1)).alias("copies"))
     return counts.where(F.col("copies") > 1)
 
 
