@@ -5,9 +5,10 @@ year, two-digit month and day, hour 00-23, minute and second 00-59, exactly
 three fraction digits, upper-case ``T`` and ``Z``. Spark's own timestamp parser
 is more lenient than that (it takes two fraction digits, a lower-case ``t``, an
 offset), so the shape is checked with a regular expression first and only the
-calendar day is left to the parser. The epoch value is then plain arithmetic on
-the day number and the clock fields, which makes it independent of the session
-time zone and floors towards minus infinity by construction.
+calendar day is checked with leap-year arithmetic. The epoch value is the day number of
+the calendar date times 86400 plus the clock fields, so it needs no text
+formatter, is independent of the session time zone and floors towards minus
+infinity by construction.
 """
 
 from __future__ import annotations
@@ -35,27 +36,51 @@ def has_date_shape(date: Column | str) -> Column:
     return _col(date).rlike(DATE_SHAPE)
 
 
-def calendar_day(date: Column | str) -> Column:
-    """The date part as a DateType, NULL when that day does not exist."""
-    return F.try_to_date(F.substring(_col(date), 1, 10), "yyyy-MM-dd")
+def _field(d: Column, pos: int, length: int) -> Column:
+    return F.substring(d, pos, length).try_cast("bigint")
+
+
+def is_real_day(date: Column | str) -> Column:
+    """For a shaped date: the month is 1-12 and the day exists in that month."""
+    d = _col(date)
+    y, m, day = _field(d, 1, 4), _field(d, 6, 2), _field(d, 9, 2)
+    leap = ((F.pmod(y, F.lit(4)) == 0) & (F.pmod(y, F.lit(100)) != 0)) | (F.pmod(y, F.lit(400)) == 0)
+    month_days = (
+        F.when(m == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(m.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+    return (m >= 1) & (m <= 12) & (day >= 1) & (day <= month_days)
+
+
+def is_valid_date(date: Column | str) -> Column:
+    """Exact shape and a real calendar day; false (never NULL) otherwise."""
+    d = _col(date)
+    return F.coalesce(has_date_shape(d) & is_real_day(d), F.lit(False))
+
+
+def shaped_epoch_seconds(date: Column | str) -> Column:
+    """Epoch seconds of a date already known to be valid (no checks).
+
+    The day number comes from ``make_date`` (a plain calendar date, no text
+    parsing); call it only where validity is established, e.g. after a filter
+    or inside ``F.when(is_valid_date(...), ...)``.
+    """
+    d = _col(date)
+    day = F.make_date(
+        _field(d, 1, 4).cast("int"), _field(d, 6, 2).cast("int"), _field(d, 9, 2).cast("int")
+    )
+    clock = _field(d, 12, 2) * 3600 + _field(d, 15, 2) * 60 + _field(d, 18, 2)
+    return F.unix_date(day).cast("bigint") * SECONDS_PER_DAY + clock
 
 
 def epoch_seconds(date: Column | str) -> Column:
-    """Whole epoch seconds (UTC) of a strictly shaped date, else NULL.
+    """Whole epoch seconds (UTC) of a strictly shaped real date, else NULL.
 
     The fraction is dropped; since it is never negative, this is a floor.
     """
     d = _col(date)
-    day = calendar_day(d)
-    clock = (
-        F.substring(d, 12, 2).cast("bigint") * 3600
-        + F.substring(d, 15, 2).cast("bigint") * 60
-        + F.substring(d, 18, 2).cast("bigint")
-    )
-    return F.when(
-        has_date_shape(d) & day.isNotNull(),
-        F.unix_date(day).cast("bigint") * SECONDS_PER_DAY + clock,
-    )
+    return F.when(is_valid_date(d), shaped_epoch_seconds(d))
 
 
 def date_error(date: Column | str) -> Column:
@@ -66,7 +91,7 @@ def date_error(date: Column | str) -> Column:
     d = _col(date)
     return (
         F.when(d.isNull() | ~has_date_shape(d), F.lit(BAD_DATE_FORMAT))
-        .when(calendar_day(d).isNull(), F.lit(BAD_DATE_VALUE))
+        .when(~is_real_day(d), F.lit(BAD_DATE_VALUE))
     )
 
 

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from critiq.functions.dates import date_error, epoch_seconds
+from critiq.functions.dates import date_error, epoch_seconds, is_valid_date, shaped_epoch_seconds
 from critiq.functions.formats import error_line
 from critiq.schema import BAD_INTEGER, INTEGER_FIELDS, MALFORMED_ROW, STRING_FIELDS
 
@@ -30,6 +30,16 @@ def reject_reason() -> Column:
     )
 
 
+def is_valid_review() -> Column:
+    """True exactly for rows with no reject reason (never NULL).
+
+    Cheaper than the reason itself: a conjunction of null checks (which Parquet
+    can evaluate from its statistics) and one date check.
+    """
+    filled = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in (*STRING_FIELDS, *INTEGER_FIELDS)])
+    return filled & is_valid_date("date")
+
+
 def flag_reviews(reviews: DataFrame) -> DataFrame:
     """Adds ``timestamp`` (epoch seconds, NULL for rejects) and ``error``."""
     return reviews.withColumn("error", reject_reason()).withColumn(
@@ -39,20 +49,17 @@ def flag_reviews(reviews: DataFrame) -> DataFrame:
 
 def split_rejects(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Splits reviews into (valid rows with ``timestamp``, rejected rows with ``error``)."""
-    flagged = flag_reviews(reviews)
-    valid = flagged.where(F.col("error").isNull()).drop("error")
-    rejected = flagged.where(F.col("error").isNotNull()).drop("timestamp")
-    return valid, rejected
+    return valid_reviews(reviews), rejected_reviews(reviews)
 
 
 def valid_reviews(reviews: DataFrame) -> DataFrame:
     """Valid rows only, every input column unchanged plus ``timestamp``."""
-    return split_rejects(reviews)[0]
+    return reviews.where(is_valid_review()).withColumn("timestamp", shaped_epoch_seconds("date"))
 
 
 def rejected_reviews(reviews: DataFrame) -> DataFrame:
     """Rejected rows only, every input column unchanged plus ``error``."""
-    return split_rejects(reviews)[1]
+    return reviews.where(~is_valid_review()).withColumn("error", reject_reason())
 
 
 def error_log_rows(rejected: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:

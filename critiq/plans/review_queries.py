@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from critiq.functions.dates import date_error, epoch_seconds, window_start
 from critiq.operators import reviews as R
-from critiq.operators.validate import error_log_rows, flag_reviews, split_rejects
+from critiq.operators.validate import error_log_rows, flag_reviews, rejected_reviews, valid_reviews
 from critiq.plans.sql_common import (
     DATE_SHAPE_RE,
     EPOCH_SQL,
@@ -34,7 +34,7 @@ def load_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return split_rejects(load_reviews(spark, tables_dir))[0]
+    return valid_reviews(load_reviews(spark, tables_dir))
 
 
 def with_window(valid: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ FROM ({FLAGGED_REVIEWS_SQL}) WHERE error IS NOT NULL"""
 
 def error_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rejected row as ``date, error, line`` plus where it came from."""
-    rejected = split_rejects(load_reviews(spark, tables_dir))[1]
+    rejected = rejected_reviews(load_reviews(spark, tables_dir))
     return error_log_rows(rejected, ("source_file", "source_line"))
 
 
@@ -85,7 +85,7 @@ FROM ({FLAGGED_REVIEWS_SQL}) WHERE error IS NOT NULL GROUP BY error"""
 
 def reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected rows per reason."""
-    rejected = split_rejects(load_reviews(spark, tables_dir))[1]
+    rejected = rejected_reviews(load_reviews(spark, tables_dir))
     return rejected.groupBy("error").agg(F.count(F.lit(1)).alias("count"))
 
 
