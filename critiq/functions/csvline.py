@@ -29,8 +29,10 @@ _FIELD = rf"(?:{_QUOTED}|{_PLAIN})"
 # A whole well-formed line.
 WELL_FORMED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*\z"
 
-# One field with its leading separator; group 1 is the raw field.
-_FIELD_TOKEN = rf"(?:^|,)({_QUOTED}|{_PLAIN})"
+# One field with its leading separator; group 1 is the raw field. Lines are
+# tokenized with a comma put in front, so every token starts with a comma and
+# no match is empty (an empty match would make the scan skip a separator).
+_FIELD_TOKEN = rf",({_QUOTED}|{_PLAIN})"
 
 INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
@@ -67,9 +69,8 @@ def split_fields(line: Column | str) -> Column:
     An empty field is the empty string; an empty line is one empty field.
     """
     ln = _col(line)
-    raw = F.regexp_extract_all(ln, F.lit(_FIELD_TOKEN), 1)
-    values = F.transform(raw, unquote)
-    return F.when(ln == "", F.array(F.lit(""))).when(is_well_formed(ln), values)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), ln), F.lit(_FIELD_TOKEN), 1)
+    return F.when(is_well_formed(ln), F.transform(raw, unquote))
 
 
 def parse_integer(text: Column) -> Column:

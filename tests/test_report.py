@@ -17,7 +17,7 @@ from critiq.sources.review_csv import HeaderMismatch
 # A small invented CSV: quoting, an empty title, a duplicate, case-sensitive
 # names, an empty recommendation, ties at both cut-offs and two rejected rows.
 GOLDEN_CSV = (
-    "﻿manufacturer,numHelpful,rating,text,title,username,doRecommend,date\n"
+    "\ufeffmanufacturer,numHelpful,rating,text,title,username,doRecommend,date\n"
     'Acme,9,5,"Says ""hello"", then sings",Loud & clear,ana,TRUE,2020-01-01T00:00:00.000Z\n'
     "Acme,7,4,Does the job,,bo,TRUE,2020-01-01T11:59:59.999Z\n"
     "Acme,7,1,Broke in a week,Poor,Ana,FALSE,2020-01-01T12:00:00.000Z\n"
@@ -91,7 +91,7 @@ def test_crlf_and_reordered_columns_bind_by_name(spark, scratch_dir):
     header = "date,username,manufacturer,numHelpful,rating,text,title,doRecommend"
     body = "2020-01-01T00:00:00.000Z,ana,Acme,1,5,ok,t,TRUE"
     _write(os.path.join(scratch_dir, "in", "a.csv"), f"{header}\r\n{body}\r\n")
-    _write(os.path.join(scratch_dir, "in", "b.csv"), f"﻿{header}\n{body}\n")
+    _write(os.path.join(scratch_dir, "in", "b.csv"), f"\ufeff{header}\n{body}\n")
     report = run_csv_review_job(
         spark, os.path.join(scratch_dir, "in"),
         os.path.join(scratch_dir, "o"), os.path.join(scratch_dir, "e"),
