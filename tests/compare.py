@@ -25,6 +25,8 @@ def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v, places: int):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -37,8 +39,6 @@ def _norm(v, places: int):
         return tuple(_norm(x, places) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, places)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, places) for x in v)
     return v
 
 

@@ -28,7 +28,7 @@ def _pairs():
                 continue
             base = attr[: -len("_SQL")].lower()
             fn = getattr(mod, base, None) or getattr(mod, base + "_query", None)
-            if callable(fn) and isinstance(getattr(mod, attr), str):
+            if callable(fn) and fn.__module__ == mod.__name__ and isinstance(getattr(mod, attr), str):
                 found.append(pytest.param(fn, getattr(mod, attr), id=f"{mod.__name__.rsplit('.', 1)[1]}.{base}"))
     return found
 
