@@ -258,3 +258,24 @@ def duplicate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 def review_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nulls, empty strings, distinct values and extremes of every column."""
     return I.column_profile(load_reviews(spark, tables_dir))
+
+
+def recommend_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out reviews scored for recommending, from their text and title."""
+    from critiq.operators.text_models import recommend_from_text as learn
+
+    return learn(load_valid(spark, tables_dir))
+
+
+def rating_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out reviews with their star rating predicted from text and title."""
+    from critiq.operators.text_models import rating_from_text as learn
+
+    return learn(load_valid(spark, tables_dir))
+
+
+def review_topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid reviews grouped into topics by the words of their text."""
+    from critiq.operators.text_models import topic_clusters
+
+    return topic_clusters(load_valid(spark, tables_dir))
