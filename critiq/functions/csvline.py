@@ -63,14 +63,24 @@ def unquote(field: Column) -> Column:
     ).otherwise(field)
 
 
+def raw_fields(line: Column | str) -> Column:
+    """The line's fields as written (quotes kept), or NULL if malformed.
+
+    Pair with :func:`unquote` on the elements actually used; that keeps the
+    parse free of higher-order functions, so it compiles with the rest of the
+    stage.
+    """
+    ln = _col(line)
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), ln), F.lit(_FIELD_TOKEN), 1)
+    return F.when(is_well_formed(ln), tokens)
+
+
 def split_fields(line: Column | str) -> Column:
     """The line's field values as ``array<string>``, or NULL if malformed.
 
     An empty field is the empty string; an empty line is one empty field.
     """
-    ln = _col(line)
-    raw = F.regexp_extract_all(F.concat(F.lit(","), ln), F.lit(_FIELD_TOKEN), 1)
-    return F.when(is_well_formed(ln), F.transform(raw, unquote))
+    return F.transform(raw_fields(line), unquote)
 
 
 def parse_integer(text: Column) -> Column:

@@ -47,7 +47,7 @@ def recommend_from_text(valid: DataFrame, num_features: int = 1 << 16) -> DataFr
     train, test = held_out(labelled)
     model = Pipeline(
         stages=_featurizer(num_features)
-        + [LogisticRegression(maxIter=50, regParam=0.001, elasticNetParam=0.0)]
+        + [LogisticRegression(maxIter=25, regParam=0.001, elasticNetParam=0.0)]
     ).fit(train)
     scored = model.transform(test).withColumn("score", vector_to_array("probability")[1])
     return scored.select(
@@ -70,7 +70,7 @@ def rating_from_text(valid: DataFrame, num_features: int = 1 << 16) -> DataFrame
     train, test = held_out(labelled)
     model = Pipeline(
         stages=_featurizer(num_features)
-        + [LogisticRegression(maxIter=50, regParam=0.001, family="multinomial")]
+        + [LogisticRegression(maxIter=25, regParam=0.001, family="multinomial")]
     ).fit(train)
     scored = model.transform(test).withColumn("_p", vector_to_array("probability"))
     cumulative = F.transform(
@@ -84,7 +84,7 @@ def rating_from_text(valid: DataFrame, num_features: int = 1 << 16) -> DataFrame
     )
 
 
-def topic_clusters(valid: DataFrame, k: int = 8, vocabulary: int = 5000, top_words: int = 10) -> DataFrame:
+def topic_clusters(valid: DataFrame, k: int = 8, vocabulary: int = 3000, top_words: int = 10) -> DataFrame:
     """Groups reviews into ``k`` topics by the words of their text.
 
     Texts become L2-normalised TF-IDF vectors over the ``vocabulary`` most
@@ -98,7 +98,7 @@ def topic_clusters(valid: DataFrame, k: int = 8, vocabulary: int = 5000, top_wor
             CountVectorizer(inputCol="_words", outputCol="_tf", vocabSize=vocabulary, minDF=2),
             IDF(inputCol="_tf", outputCol="_tfidf"),
             Normalizer(inputCol="_tfidf", outputCol="features"),
-            KMeans(k=k, seed=7, maxIter=30, featuresCol="features", predictionCol="topic"),
+            KMeans(k=k, seed=7, maxIter=15, featuresCol="features", predictionCol="topic"),
         ]
     )
     model = pipeline.fit(docs)

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from critiq.functions.csvline import parse_integer, split_fields, strip_bom, strip_line_end
+from critiq.functions.csvline import parse_integer, raw_fields, strip_bom, strip_line_end, unquote
 from critiq.functions.dates import date_error, epoch_seconds
 from critiq.schema import BAD_INTEGER, CSV_FIELDS, INTEGER_FIELDS, MALFORMED_ROW
 
@@ -62,7 +62,7 @@ def bind_header(headers: DataFrame) -> list[str]:
 
 def parse_data_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
     """Parses data lines (``file_name, line_no, line``) under a bound header."""
-    fields = split_fields(strip_line_end("line"))
+    fields = raw_fields(strip_line_end("line"))
     malformed = fields.isNull() | (F.size(fields) != len(columns))
     parsed = lines.select(
         "file_name",
@@ -71,7 +71,7 @@ def parse_data_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
     )
     values = {}
     for pos, name in enumerate(columns):
-        raw = F.col("_f")[pos]
+        raw = unquote(F.col("_f")[pos])
         values[name] = parse_integer(raw) if name in INTEGER_FIELDS else raw
     typed = parsed.select(
         "file_name",
@@ -134,10 +134,22 @@ def read_review_csv(spark: SparkSession, path: str) -> DataFrame:
     return parse_data_lines(lines.where(~is_header).drop("_clean"), columns)
 
 
+def _keep(records: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """Rows meeting ``condition``, selected after the parse has run once.
+
+    A plain filter on a parsed column would be pushed below the parse and
+    repeat it for every reference to a parsed field; exploding a one-element
+    (or empty) array keeps the condition above the parse.
+    """
+    kept = F.explode(F.when(condition, F.array(F.struct(*columns))).otherwise(F.array()))
+    return records.select(kept.alias("_r")).select("_r.*")
+
+
 def accepted_reviews(records: DataFrame) -> DataFrame:
     """Records that passed validation: the eight fields and ``timestamp``."""
-    return records.where(F.col("error").isNull()).select(*CSV_FIELDS, "timestamp")
+    return _keep(records, F.col("error").isNull(), [*CSV_FIELDS, "timestamp"])
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
-    return records.where(F.col("error").isNotNull())
+    """Records that failed validation, all columns."""
+    return _keep(records, F.col("error").isNotNull(), list(records.columns))
