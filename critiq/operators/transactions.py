@@ -35,11 +35,13 @@ def group_then_reduce(
     """Gathers the values of each key into lists, then reduces each list.
 
     A key can hold a third of all rows, so values are gathered per
-    ``(key, slot)``, ``slot`` being a hash of the row into ``spread`` buckets;
-    each list then holds about ``1/spread`` of its key's values. The lists are
-    reduced with ``aggregate`` and the per-slot results summed per key.
+    ``(key, slot)``, ``slot`` being the input partition folded into
+    ``spread`` buckets; a hot key's values are then split over up to
+    ``spread`` lists instead of one. The slot depends only on where a row was
+    read, so a recomputed task puts every row back in the same list. The
+    lists are reduced with ``aggregate`` and the per-slot results summed.
     """
-    slot = F.pmod(F.xxhash64(*[F.col(c) for c in pairs.columns], F.monotonically_increasing_id()), F.lit(spread))
+    slot = F.pmod(F.spark_partition_id(), F.lit(spread))
     gathered = pairs.groupBy(key, slot.alias("_slot")).agg(F.collect_list(value).alias("_values"))
     reduced = gathered.select(
         key, F.aggregate("_values", F.lit(0).cast("bigint"), lambda acc, v: acc + v).alias("_part")

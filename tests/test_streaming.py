@@ -82,3 +82,28 @@ def test_top_k_merges_exactly_across_batches(spark, sf0001):
         R.helpful_order(), 10,
     )
     assert merged.orderBy("rank").collect() == R.ranked_top(valid, R.helpful_order(), 10).orderBy("rank").collect()
+
+
+def test_csv_ingest_loads_each_file_once_across_restarts(spark, scratch_dir):
+    from critiq.streaming.csv_ingest import incremental_csv_ingest as ingest
+
+    # Made-up CSV deliveries: a.csv arrives twice (second copy altered to show
+    # it is skipped), b.csv once, each in its own run.
+    header = "\ufeffmanufacturer,numHelpful,rating,text,title,username,doRecommend,date"
+    good = "Acme,1,5,ok,t,ana,TRUE,2020-01-01T00:00:00.000Z"
+    bad = "Acme,x,5,ok,t,ana,TRUE,2020-01-01T00:00:00.000Z"
+    deliveries = [
+        ("d1", "a.csv", f"{header}\r\n{good}\r\n{bad}\r\n"),
+        ("d2", "b.csv", f"{header}\n{good}\n"),
+        ("d3", "a.csv", f"{header}\n{good}\n{good}\n{good}\n"),
+    ]
+    landing, work = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "work")
+    for folder, name, text in deliveries:
+        os.makedirs(os.path.join(landing, folder))
+        with open(os.path.join(landing, folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+        table = ingest(spark, landing, work)
+    rows = sorted((r.file_name, r.line_no, r.error) for r in table.collect())
+    assert rows == [("a.csv", 2, None), ("a.csv", 3, "bad_integer"), ("b.csv", 2, None)]
+    errors = spark.read.parquet(os.path.join(work, "out", "errors")).collect()
+    assert [e.value for e in errors] == [",bad_integer".join(["2020-01-01T00:00:00.000Z", ""])]
