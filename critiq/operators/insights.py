@@ -69,11 +69,10 @@ def top_reviewers_per_manufacturer(valid: DataFrame, n: int = 5) -> DataFrame:
 
 
 def rating_histogram(valid: DataFrame) -> DataFrame:
+    """Count and share per rating value; the total sums the per-value counts."""
     counts = valid.groupBy("rating").agg(_count("count"))
-    total = counts.agg(F.sum("count").alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        "rating", "count", percent_of(F.col("count"), F.col("_total")).alias("percent")
-    )
+    total = F.sum("count").over(Window.partitionBy())
+    return counts.select("rating", "count", percent_of(F.col("count"), total).alias("percent"))
 
 
 def rating_recommend_crosstab(valid: DataFrame) -> DataFrame:

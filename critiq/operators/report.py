@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from critiq.functions.formats import tag_chart, to_json_document
@@ -31,16 +31,37 @@ def _sorted_list(key: str, payload, alias: str):
 def report_parts(
     valid: DataFrame, by: Sequence[str] = (), n_helpful: int = 10, n_users: int = 5
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """The four analyses, each reduced to one row per group."""
+    """The four analyses, each reduced to one row per group.
+
+    Reviewer counts, recommendation counts and the rating summary all derive
+    from one digest: valid rows counted per (username, doRecommend, rating).
+    The digest is one shuffle of partial counts; its three consumers share
+    that exchange, so the reviews are scanned once for them and once more for
+    the most helpful reviews (a partial top-k per partition).
+    """
     by = list(by)
     helpful = R.top_helpful_reviews(valid, n_helpful, by).groupBy(*by).agg(
         _sorted_list("rank", F.struct(*REVIEW_RECORD_FIELDS), "helpful")
     )
-    users = R.top_reviewers(valid, n_users, by).groupBy(*by).agg(
+    digest = valid.groupBy(*by, "username", "doRecommend", "rating").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    per_user = digest.groupBy(*by, "username").agg(F.sum("_n").alias("numRatings"))
+    top_users = R.ranked_top(per_user, R.reviewer_order(), n_users, by)
+    users = top_users.groupBy(*by).agg(
         _sorted_list("rank", F.struct("username", "numRatings"), "users")
     )
-    ratings = R.ratings_overview(valid, by)
-    ratios = R.recommendation_ratio(valid, by).groupBy(*by).agg(
+    ratings = digest.groupBy(*by).agg(
+        (F.sum(F.col("rating") * F.col("_n")).cast("double") / F.sum("_n").cast("double")).alias("mean"),
+        F.min("rating").alias("min"),
+        F.max("rating").alias("max"),
+    )
+    votes = digest.groupBy(*by, "doRecommend").agg(F.sum("_n").alias("numVotes"))
+    shares = votes.withColumn("_total", F.sum("numVotes").over(Window.partitionBy(*by))).select(
+        *by, "doRecommend", "numVotes",
+        R.percent_of(F.col("numVotes"), F.col("_total")).alias("Percent"),
+    )
+    ratios = shares.groupBy(*by).agg(
         _sorted_list("doRecommend", F.struct("doRecommend", "numVotes", "Percent"), "ratios")
     )
     return helpful, users, ratings, ratios

@@ -85,18 +85,12 @@ def percent_of(part: Column, total: Column) -> Column:
 def recommendation_ratio(valid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Votes and percentage for each distinct ``doRecommend`` value.
 
-    The total is the sum of the per-key counts, so the rows are read once. For
-    the global case it is one row, attached with a broadcast nested-loop join;
-    per group it is a window sum over the already aggregated counts.
+    The total is a window sum over the already aggregated counts (one row per
+    value, or per group and value), so the reviews are read once and no row
+    of them is gathered in one place.
     """
     counts = valid.groupBy(*by, "doRecommend").agg(F.count(F.lit(1)).alias("numVotes"))
-    if not by:
-        total = counts.agg(F.sum("numVotes").alias("_total"))
-        with_total = counts.crossJoin(F.broadcast(total))
-    else:
-        with_total = counts.withColumn(
-            "_total", F.sum("numVotes").over(Window.partitionBy(*by))
-        )
+    with_total = counts.withColumn("_total", F.sum("numVotes").over(Window.partitionBy(*by)))
     return with_total.select(
         *by,
         "doRecommend",

@@ -49,3 +49,20 @@ def test_projections_are_pruned_at_the_scan(spark, sf0001):
     text = plan_text(IQ.rating_histogram(spark, sf0001))
     scan = [line for line in text.splitlines() if "FileScan" in line][0]
     assert "source_file" not in scan and "source_line" not in scan
+
+
+def test_report_parts_share_one_digest(spark, sf0001):
+    from critiq.operators.report import build_report
+
+    df = build_report(Q.load_valid(spark, sf0001))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("ReusedExchange") >= 2
+    assert final.count("FileScan") == 2
+
+
+def test_recommendation_ratio_reads_reviews_once(spark, sf0001):
+    df = Q.recommendation_ratio(spark, sf0001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan") == 1
