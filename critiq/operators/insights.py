@@ -172,22 +172,38 @@ def first_review_per_user(valid: DataFrame) -> DataFrame:
     return first.select(*[F.col("m.r")[c].alias(c) for c in REVIEW_RECORD_FIELDS])
 
 
-def reviewer_sessions(valid: DataFrame, gap: int = 30 * 86400) -> DataFrame:
+def reviewer_sessions(valid: DataFrame, gap: int = 30 * 86400, chunk: int = 1 << 22) -> DataFrame:
     """Per username, runs of reviews with no pause longer than ``gap`` seconds.
 
-    Rows are first reduced to distinct (username, timestamp) with counts, so
-    the ordered scan per username walks distinct instants, not reviews.
+    Built to stay parallel when one name (say ``Anonymous``) holds a third of
+    all reviews:
+
+    1. rows are reduced to distinct (username, timestamp) with counts;
+    2. each username's timeline is cut into ``chunk``-second pieces and
+       sessions are found within each (username, piece) by an ordered scan;
+    3. the pieces' local sessions, a few rows per piece, are stitched per
+       username where the pause between neighbours is at most ``gap``.
     """
     instants = valid.groupBy("username", "timestamp").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("username").orderBy("timestamp")
-    starts = instants.withColumn(
-        "_new",
-        F.when(F.col("timestamp") - F.lag("timestamp").over(w) > gap, 1).otherwise(0),
-    ).withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return starts.groupBy("username", "_session").agg(
-        F.min("timestamp").alias("session_start"),
-        F.max("timestamp").alias("session_end"),
-        F.sum("n").alias("reviews"),
+    piece = (F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(chunk))).alias("_piece")
+    w1 = Window.partitionBy("username", "_piece").orderBy("timestamp")
+    local = (
+        instants.select("username", "timestamp", "n", piece)
+        .withColumn(
+            "_new", F.when(F.col("timestamp") - F.lag("timestamp").over(w1) > gap, 1).otherwise(0)
+        )
+        .withColumn("_local", F.sum("_new").over(w1.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("username", "_piece", "_local")
+        .agg(F.min("timestamp").alias("s"), F.max("timestamp").alias("e"), F.sum("n").alias("n"))
+    )
+    w2 = Window.partitionBy("username").orderBy("s")
+    stitched = local.withColumn(
+        "_new", F.when(F.col("s") - F.lag("e").over(w2) > gap, 1).otherwise(0)
+    ).withColumn("_session", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
+    return stitched.groupBy("username", "_session").agg(
+        F.min("s").alias("session_start"),
+        F.max("e").alias("session_end"),
+        F.sum("n").cast("bigint").alias("reviews"),
     ).drop("_session")
 
 

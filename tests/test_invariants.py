@@ -79,3 +79,10 @@ def test_case_variants_and_distinct_counts_agree(spark, odd_dir):
     for v in variants:
         assert v.variants == sorted(v.variants) and len(v.variants) >= 2
         assert all(u.strip(" ").lower() == v.username_key for u in v.variants)
+
+
+def test_sessions_do_not_depend_on_the_time_pieces(spark, odd_dir):
+    valid = Q.load_valid(spark, odd_dir)
+    base = sorted(map(tuple, I.reviewer_sessions(valid).collect()))
+    for chunk in (86400, 5 * 86400, 1 << 30):
+        assert sorted(map(tuple, I.reviewer_sessions(valid, chunk=chunk).collect())) == base
