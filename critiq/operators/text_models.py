@@ -10,6 +10,7 @@ the number of reviews.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -89,30 +90,34 @@ def topic_clusters(valid: DataFrame, k: int = 8, vocabulary: int = 3000, top_wor
 
     Texts become L2-normalised TF-IDF vectors over the ``vocabulary`` most
     frequent words, clustered with k-means (cosine-like on unit vectors).
-    Each review gets its topic and the topic's most weighted words.
+    Each review gets its topic and the topic's most weighted words. The
+    vectors are kept while k-means makes its passes over them and released
+    afterwards; the returned assignment recomputes them once when it runs.
     """
-    docs = valid.withColumn("_doc", F.col("text"))
-    pipeline = Pipeline(
+    docs = valid.select("source_file", "source_line", F.col("text").alias("_doc"))
+    featurizer = Pipeline(
         stages=[
             RegexTokenizer(inputCol="_doc", outputCol="_words", pattern=NON_WORD, toLowercase=True),
             CountVectorizer(inputCol="_words", outputCol="_tf", vocabSize=vocabulary, minDF=2),
             IDF(inputCol="_tf", outputCol="_tfidf"),
             Normalizer(inputCol="_tfidf", outputCol="features"),
-            KMeans(k=k, seed=7, maxIter=15, featuresCol="features", predictionCol="topic"),
         ]
-    )
-    model = pipeline.fit(docs)
-    words = model.stages[1].vocabulary
-    centers = model.stages[-1].clusterCenters()
-    spark = valid.sparkSession
-    topics = spark.createDataFrame(
+    ).fit(docs)
+    vectors = featurizer.transform(docs).select("source_file", "source_line", "features")
+    kept = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kmeans = KMeans(k=k, seed=7, maxIter=15, featuresCol="features", predictionCol="topic").fit(kept)
+    finally:
+        kept.unpersist()
+    words = featurizer.stages[1].vocabulary
+    topics = valid.sparkSession.createDataFrame(
         [
             (i, [words[j] for j in c.argsort()[::-1][:top_words] if c[j] > 0])
-            for i, c in enumerate(centers)
+            for i, c in enumerate(kmeans.clusterCenters())
         ],
         "topic int, topic_words array<string>",
     )
-    assigned = model.transform(docs).select("source_file", "source_line", F.col("topic").cast("int"))
+    assigned = kmeans.transform(vectors).select("source_file", "source_line", F.col("topic").cast("int"))
     return assigned.join(F.broadcast(topics), "topic").select(
         "source_file", "source_line", "topic", "topic_words"
     )

@@ -162,3 +162,19 @@ def test_deduplicated_report_has_no_repeated_review(spark, sf001):
     r = RQ.deduplicated_review_report(spark, sf001).collect()[0]
     data = [tuple(x) for x in r.top_helpful_reviews.data]
     assert len(data) == len(set(data)) == 10
+
+
+def test_missing_input_path_fails(spark, scratch_dir):
+    from pyspark.errors import AnalysisException
+
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        run_csv_review_job(spark, os.path.join(scratch_dir, "nothing-here"),
+                           os.path.join(scratch_dir, "o"), os.path.join(scratch_dir, "e"))
+
+
+def test_windowed_report_of_empty_input_has_no_rows(spark, sf0001):
+    from critiq.operators.report import build_report
+
+    valid = Q.load_valid(spark, sf0001).limit(0).withColumn("window_start", Q.window_start("timestamp"))
+    assert build_report(valid, ["window_start"]).count() == 0
+    assert build_report(valid.drop("window_start")).count() == 1
