@@ -246,9 +246,9 @@ def merge_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_report(load_valid(spark, tables_dir))
 
 
-def review_pipeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+def review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole job with its two outputs; returns the report as written."""
-    run = new_run_dir(spark, "review_pipeline")
+    run = new_run_dir(spark, "review_job")
     return run_review_job(
         spark, table_path(tables_dir, "reviews"), os.path.join(run, "report"), os.path.join(run, "errors")
     )
