@@ -49,6 +49,7 @@ def _python_split(line: str):
                 return fields
 
 
+# Made-up CSV lines, including malformed ones.
 LINES = [
     'a,,"b,""c""",',
     "",

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from critiq.functions.dates import date_error, epoch_seconds, iso_weekday, utc_day, window_start
 
+# Made-up date texts: valid ones with their epoch seconds, and malformed ones
+# with the reason they are rejected.
 CASES = [
     ("2019-05-06T07:08:09.987Z", 1557126489, None),
     ("2020-02-29T12:00:00.000Z", 1582977600, None),
