@@ -107,3 +107,28 @@ def test_csv_ingest_loads_each_file_once_across_restarts(spark, scratch_dir):
     assert rows == [("a.csv", 2, None), ("a.csv", 3, "bad_integer"), ("b.csv", 2, None)]
     errors = spark.read.parquet(os.path.join(work, "out", "errors")).collect()
     assert [e.value for e in errors] == [",bad_integer".join(["2020-01-01T00:00:00.000Z", ""])]
+
+
+def test_delivery_stream_matches_declarative_watermark_counts(spark, sf001, scratch_dir):
+    import time
+
+    from critiq.plans.file_queries import watermarked_window_counts
+    from critiq.streaming.watermark import dropped_rows, streaming_watermarked_counts
+
+    reviews = Q.load_reviews(spark, sf001)
+    files = spark.read.parquet(os.path.join(sf001, "review_files.parquet"))
+    order = files.orderBy("delivered_at", "delivery_id").select("delivery_id", "file_name").collect()
+    landing = os.path.join(scratch_dir, "deliveries")
+    base = time.time() - 10 * len(order)
+    for seq, d in enumerate(order):  # one file per delivery, arrival times in order
+        folder = os.path.join(landing, f"tmp-{seq:05d}")
+        reviews.where(F.col("source_file") == d.file_name).distinct().coalesce(1).write.parquet(folder)
+        part = [p for p in os.listdir(folder) if p.endswith(".parquet")][0]
+        target = os.path.join(landing, f"{seq:05d}-{d.delivery_id}.parquet")
+        os.link(os.path.join(folder, part), target)
+        os.utime(target, (base + 10 * seq, base + 10 * seq))
+    got = streaming_watermarked_counts(spark, os.path.join(landing, "*.parquet"), os.path.join(scratch_dir, "w"))
+    want = watermarked_window_counts(spark, sf001)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    dropped = sum(r.dropped for r in want.collect())
+    assert dropped > 0 and dropped_rows(spark, os.path.join(scratch_dir, "w", "out")).count() == dropped
