@@ -71,7 +71,9 @@ def run_review_job(
     ``window_start`` key) instead of one over all rows. ``distinct_reviews``
     keeps one copy of reviews whose eight fields are equal.
     """
-    flagged = flag_reviews(spark.read.parquet(input_path)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Only the eight review fields reach the cache; outputs need nothing else.
+    reviews = spark.read.parquet(input_path).select(*CSV_FIELDS)
+    flagged = flag_reviews(reviews).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid = flagged.where(F.col("error").isNull()).drop("error")
         rejected = flagged.where(F.col("error").isNotNull())
