@@ -204,6 +204,11 @@ def top_reviewers_case_insensitive(spark: SparkSession, tables_dir: str) -> Data
     return I.top_reviewers_case_insensitive(load_valid(spark, tables_dir))
 
 
+CASE_VARIANT_USERNAMES_SQL = f"""SELECT username_key, list(username ORDER BY username) AS variants, sum(n) AS rows
+FROM (SELECT {FOLD_SQL} AS username_key, username, count(*) AS n FROM {V} GROUP BY ALL)
+GROUP BY username_key HAVING count(*) >= 2"""
+
+
 def case_variant_usernames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Folded names written in two or more exact ways, with the ways and rows."""
     return I.case_variant_usernames(load_valid(spark, tables_dir))
@@ -255,6 +260,27 @@ def duplicate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.duplicate_reviews(load_reviews(spark, tables_dir))
 
 
+REVIEW_COLUMN_PROFILE_SQL = """SELECT 'manufacturer' AS column, count(*) FILTER (WHERE manufacturer IS NULL) AS nulls, count(DISTINCT manufacturer) AS distinct_values, count(*) FILTER (WHERE manufacturer = '') AS empty_strings, max(length(manufacturer))::BIGINT AS max_chars, NULL::BIGINT AS min_value, NULL::BIGINT AS max_value FROM reviews
+UNION ALL
+SELECT 'numHelpful', count(*) FILTER (WHERE numHelpful IS NULL), count(DISTINCT numHelpful), NULL::BIGINT, NULL::BIGINT, min(numHelpful), max(numHelpful) FROM reviews
+UNION ALL
+SELECT 'rating', count(*) FILTER (WHERE rating IS NULL), count(DISTINCT rating), NULL::BIGINT, NULL::BIGINT, min(rating), max(rating) FROM reviews
+UNION ALL
+SELECT 'text' AS column, count(*) FILTER (WHERE text IS NULL) AS nulls, count(DISTINCT text) AS distinct_values, count(*) FILTER (WHERE text = '') AS empty_strings, max(length(text))::BIGINT AS max_chars, NULL::BIGINT AS min_value, NULL::BIGINT AS max_value FROM reviews
+UNION ALL
+SELECT 'title' AS column, count(*) FILTER (WHERE title IS NULL) AS nulls, count(DISTINCT title) AS distinct_values, count(*) FILTER (WHERE title = '') AS empty_strings, max(length(title))::BIGINT AS max_chars, NULL::BIGINT AS min_value, NULL::BIGINT AS max_value FROM reviews
+UNION ALL
+SELECT 'username' AS column, count(*) FILTER (WHERE username IS NULL) AS nulls, count(DISTINCT username) AS distinct_values, count(*) FILTER (WHERE username = '') AS empty_strings, max(length(username))::BIGINT AS max_chars, NULL::BIGINT AS min_value, NULL::BIGINT AS max_value FROM reviews
+UNION ALL
+SELECT 'doRecommend' AS column, count(*) FILTER (WHERE doRecommend IS NULL) AS nulls, count(DISTINCT doRecommend) AS distinct_values, count(*) FILTER (WHERE doRecommend = '') AS empty_strings, max(length(doRecommend))::BIGINT AS max_chars, NULL::BIGINT AS min_value, NULL::BIGINT AS max_value FROM reviews
+UNION ALL
+SELECT 'date' AS column, count(*) FILTER (WHERE date IS NULL) AS nulls, count(DISTINCT date) AS distinct_values, count(*) FILTER (WHERE date = '') AS empty_strings, max(length(date))::BIGINT AS max_chars, NULL::BIGINT AS min_value, NULL::BIGINT AS max_value FROM reviews
+UNION ALL
+SELECT 'source_file' AS column, count(*) FILTER (WHERE source_file IS NULL) AS nulls, count(DISTINCT source_file) AS distinct_values, count(*) FILTER (WHERE source_file = '') AS empty_strings, max(length(source_file))::BIGINT AS max_chars, NULL::BIGINT AS min_value, NULL::BIGINT AS max_value FROM reviews
+UNION ALL
+SELECT 'source_line', count(*) FILTER (WHERE source_line IS NULL), count(DISTINCT source_line), NULL::BIGINT, NULL::BIGINT, min(source_line), max(source_line) FROM reviews"""
+
+
 def review_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nulls, empty strings, distinct values and extremes of every column."""
     return I.column_profile(load_reviews(spark, tables_dir))
