@@ -178,3 +178,12 @@ def test_windowed_report_of_empty_input_has_no_rows(spark, sf0001):
     valid = Q.load_valid(spark, sf0001).limit(0).withColumn("window_start", Q.window_start("timestamp"))
     assert build_report(valid, ["window_start"]).count() == 0
     assert build_report(valid.drop("window_start")).count() == 1
+
+
+def test_combined_report_counts_both_inputs(spark, odd_dir):
+    from critiq.plans.file_queries import csv_scan
+    from critiq.sources.review_csv import accepted_reviews
+
+    report = RQ.combined_review_report(spark, odd_dir).collect()[0]
+    expected = Q.load_valid(spark, odd_dir).count() + accepted_reviews(csv_scan(spark, odd_dir)).count()
+    assert sum(x.data.numVotes for x in report.recommend_ratios) == expected
