@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from critiq.session import new_run_dir
 from critiq.sources.tables import table_path
 from critiq.streaming import review_stream as S
+from critiq.streaming.live_report import live_review_report
 
 
 def streaming_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,7 +23,7 @@ def streaming_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_review_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four-part report kept current by a restartable stream."""
-    return S.streaming_review_report(
+    return live_review_report(
         spark, table_path(tables_dir, "reviews"), new_run_dir(spark, "streaming_review_report")
     )
 

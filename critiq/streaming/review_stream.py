@@ -3,11 +3,8 @@
 * :func:`start_window_counts` keeps valid-review counts per 12-hour window in
   Spark's state store (complete mode, no watermark, so no row is ever dropped
   for lateness) and publishes the full count table after each batch.
-* :func:`start_report` keeps the four-part report current: each batch's
-  partial aggregates are merged into the previous version of small state
-  tables (counts per username and per recommendation value, rating sums and
-  extremes, the ten most helpful reviews so far), the batch's rejects are
-  appended to the error log, and a fresh report is published.
+* :func:`report_from_state` builds the four-part report from merged state;
+  the live report streams are in :mod:`critiq.streaming.live_report`.
 * :func:`start_reviewer_upsert` merges each batch into a per-username table of
   review counts and latest review time.
 
@@ -23,11 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from critiq.functions.dates import window_start
-from critiq.functions.formats import error_line
-from critiq.operators.report import _sorted_list, merge_report, report_json
+from critiq.operators.report import _sorted_list, merge_report
 from critiq.operators.reviews import helpful_order, percent_of, ranked_top, reviewer_order
 from critiq.operators.validate import flag_reviews
-from critiq.plans.review_job import parse_report_docs
 from critiq.schema import REVIEW_RECORD_FIELDS
 from critiq.streaming.versioned import VersionedTables, run_until_done
 
@@ -114,22 +109,6 @@ HELPFUL_DDL = (
 )
 
 
-def _merge_counts(prev: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    fresh = batch.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    return prev.unionByName(fresh).groupBy(key).agg(F.sum("n").cast("bigint").alias("n"))
-
-
-def _merge_ratings(prev: DataFrame, batch: DataFrame) -> DataFrame:
-    fresh = batch.agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"),
-        F.min("rating").alias("lo"), F.max("rating").alias("hi"),
-    )
-    return prev.unionByName(fresh).agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"), F.sum("s").cast("bigint").alias("s"),
-        F.min("lo").alias("lo"), F.max("hi").alias("hi"),
-    )
-
-
 def report_from_state(
     users: DataFrame, ratios: DataFrame, ratings: DataFrame, helpful: DataFrame,
     n_helpful: int = 10, n_users: int = 5,
@@ -152,83 +131,6 @@ def report_from_state(
     return merge_report(top_h, top_u, overview, shares)
 
 
-def start_report(
-    spark: SparkSession, source: str, checkpoint_dir: str, output_dir: str,
-    max_files_per_trigger: int | None = None, once: bool = True,
-    n_helpful: int = 10, n_users: int = 5,
-):
-    stream = flag_reviews(read_review_stream(spark, source, max_files_per_trigger))
-    tables = VersionedTables(spark, output_dir)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        prev = tables.last_committed(before=batch_id)
-        batch = batch.persist()
-        try:
-            valid = batch.where(F.col("error").isNull())
-            rejected = batch.where(F.col("error").isNotNull())
-            tables.write(
-                "errors",
-                rejected.select(error_line(F.coalesce("date", F.lit("")), "error").alias("value")),
-                batch_id,
-            )
-            users = _merge_counts(tables.read("users", prev, USERS_DDL), valid, "username")
-            ratios = _merge_counts(tables.read("ratios", prev, RATIOS_DDL), valid, "doRecommend")
-            ratings = _merge_ratings(tables.read("ratings", prev, RATINGS_DDL), valid)
-            candidates = tables.read("helpful", prev, HELPFUL_DDL).unionByName(
-                valid.select(*REVIEW_RECORD_FIELDS)
-            )
-            helpful = ranked_top(candidates, helpful_order(), n_helpful).drop("rank")
-            for name, df in (("users", users), ("ratios", ratios), ("ratings", ratings), ("helpful", helpful)):
-                tables.write(name, df, batch_id)
-            report = report_from_state(
-                tables.read("users", batch_id, USERS_DDL), tables.read("ratios", batch_id, RATIOS_DDL),
-                tables.read("ratings", batch_id, RATINGS_DDL), tables.read("helpful", batch_id, HELPFUL_DDL),
-                n_helpful, n_users,
-            )
-            tables.write("report", report_json(report).coalesce(1), batch_id)
-            tables.commit(batch_id)
-        finally:
-            batch.unpersist()
-
-    return _start(stream, checkpoint_dir, publish, "append", once)
-
-
-def current_report(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The report published by the newest committed batch, typed."""
-    tables = VersionedTables(spark, output_dir)
-    version = tables.last_committed()
-    if version is None:
-        empty = report_from_state(
-            spark.createDataFrame([], USERS_DDL), spark.createDataFrame([], RATIOS_DDL),
-            spark.createDataFrame([(0, None, None, None)], RATINGS_DDL),
-            spark.createDataFrame([], HELPFUL_DDL),
-        )
-        return empty
-    return parse_report_docs(tables.read("report", version, "value string"))
-
-
-def stream_error_log(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Every rejected row logged by committed batches, as ``date,reason`` lines."""
-    tables = VersionedTables(spark, output_dir)
-    version = tables.last_committed()
-    if version is None:
-        return spark.createDataFrame([], "value string")
-    errors = spark.read.parquet(os.path.join(output_dir, "errors"))
-    return errors.where(F.col("batch_id") <= version).select("value")
-
-
-def streaming_review_report(
-    spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Runs the report stream until its input is drained; returns the report."""
-    q = start_report(
-        spark, source, os.path.join(work_dir, "checkpoint"), os.path.join(work_dir, "out"),
-        max_files_per_trigger,
-    )
-    run_until_done(q)
-    return current_report(spark, os.path.join(work_dir, "out"))
-
-
 # -- per-reviewer upsert --------------------------------------------------------------
 
 REVIEWER_TABLE_DDL = "username string, reviews bigint, last_timestamp bigint"

@@ -44,17 +44,12 @@ def test_window_counts_survive_restarts(spark, sf0001, scratch_dir):
     assert got == want
 
 
-def test_report_and_upsert_survive_restarts_and_replays(spark, sf0001, scratch_dir):
+def test_upsert_survives_restarts(spark, sf0001, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
-    report_work, upsert_work = os.path.join(scratch_dir, "r"), os.path.join(scratch_dir, "u")
+    upsert_work = os.path.join(scratch_dir, "u")
     for _ in _arrivals(spark, sf0001, landing, 3):
-        _drain(lambda **k: S.start_report(spark, **k), landing + "/*", report_work, max_files_per_trigger=1)
         _drain(lambda **k: S.start_reviewer_upsert(spark, **k), landing + "/*", upsert_work)
     valid = Q.load_valid(spark, sf0001)
-    got = S.current_report(spark, os.path.join(report_work, "out")).collect()
-    assert got == build_report(valid).collect()
-    errors = S.stream_error_log(spark, os.path.join(report_work, "out")).count()
-    assert errors == Q.error_log(spark, sf0001).count()
     upserted = sorted(map(tuple, S.current_reviewers(spark, os.path.join(upsert_work, "out")).collect()))
     profiles = I.reviewer_profiles(valid).select("username", "reviews", "last_timestamp")
     assert upserted == sorted(map(tuple, profiles.collect()))
@@ -132,3 +127,13 @@ def test_delivery_stream_matches_declarative_watermark_counts(spark, sf001, scra
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     dropped = sum(r.dropped for r in want.collect())
     assert dropped > 0 and dropped_rows(spark, os.path.join(scratch_dir, "w", "out")).count() == dropped
+
+
+def test_live_report_survives_restarts(spark, sf0001, scratch_dir):
+    from critiq.streaming.live_report import live_error_log, live_review_report
+
+    landing, work = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "work")
+    for _ in _arrivals(spark, sf0001, landing, 3):
+        report = live_review_report(spark, landing + "/*", work, max_files_per_trigger=1)
+    assert report.collect() == build_report(Q.load_valid(spark, sf0001)).collect()
+    assert live_error_log(spark, work).count() == Q.error_log(spark, sf0001).count()
