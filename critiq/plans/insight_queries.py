@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from critiq.operators import insights as I
 from critiq.operators import reviews as R
+from critiq.operators import text_models as TM
 from critiq.plans.review_queries import HELPFUL_ORDER_SQL, load_reviews, load_valid
 from critiq.plans.sql_common import UTC_DAY_SQL, VALID_REVIEWS_SQL
 from critiq.schema import REVIEW_RECORD_FIELDS
@@ -288,20 +289,14 @@ def review_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recommend_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out reviews scored for recommending, from their text and title."""
-    from critiq.operators.text_models import recommend_from_text as learn
-
-    return learn(load_valid(spark, tables_dir))
+    return TM.recommend_from_text(load_valid(spark, tables_dir))
 
 
 def rating_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out reviews with their star rating predicted from text and title."""
-    from critiq.operators.text_models import rating_from_text as learn
-
-    return learn(load_valid(spark, tables_dir))
+    return TM.rating_from_text(load_valid(spark, tables_dir))
 
 
 def review_topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid reviews grouped into topics by the words of their text."""
-    from critiq.operators.text_models import topic_clusters
-
-    return topic_clusters(load_valid(spark, tables_dir))
+    return TM.topic_clusters(load_valid(spark, tables_dir))

@@ -17,7 +17,7 @@ from critiq.functions.formats import error_line
 from critiq.operators import primitives as P
 from critiq.operators import transactions as T
 from critiq.operators.report import build_report, report_json
-from critiq.operators.reviews import helpful_order, percent_of
+from critiq.operators.reviews import helpful_order, percent_of, top_reviewers
 from critiq.operators import validate
 from critiq.operators.validate import split_rejects
 from critiq.plans.review_job import run_review_job
@@ -100,8 +100,6 @@ def attach_scalar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each recommendation value's count with the five top reviewers attached."""
-    from critiq.operators.reviews import top_reviewers
-
     valid = load_valid(spark, tables_dir)
     counts = valid.groupBy("doRecommend").agg(F.count(F.lit(1)).alias("numVotes"))
     top = top_reviewers(valid, 5).select("rank", "username", "numRatings")

@@ -6,7 +6,6 @@ import csv
 import io
 import random
 
-from pyspark.sql import functions as F
 
 from critiq.functions.csvline import split_fields
 from critiq.schema import CSV_FIELDS
