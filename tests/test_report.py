@@ -187,3 +187,15 @@ def test_combined_report_counts_both_inputs(spark, odd_dir):
     report = RQ.combined_review_report(spark, odd_dir).collect()[0]
     expected = Q.load_valid(spark, odd_dir).count() + accepted_reviews(csv_scan(spark, odd_dir)).count()
     assert sum(x.data.numVotes for x in report.recommend_ratios) == expected
+
+
+def test_command_line_writes_both_outputs(spark, sf0001, scratch_dir):
+    from critiq.cli import main
+
+    out, err = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "err")
+    assert main(["report", "--input", os.path.join(sf0001, "reviews.parquet"),
+                 "--output", out, "--errors", err]) == 0
+    docs = [json.loads(line) for line in _read_lines(out)]
+    assert len(docs) == 1 and set(docs[0]) == {
+        "top_helpful_reviews", "top_users_most_reviews", "ratings_overview", "recommend_ratios"}
+    assert len(_read_lines(err)) == Q.error_log(spark, sf0001).count()
