@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word is a maximal run of Unicode letters (L*) and decimal digits (Nd).
+# A word is a maximal run of Unicode letters (L*) and decimal digits (Nd);
+# everything else separates words.
 WORD = r"[\p{L}\p{Nd}]+"
+NON_WORD = r"[^\p{L}\p{Nd}]+"
 
 
 def _col(c: Column | str) -> Column:

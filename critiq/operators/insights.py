@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from critiq.functions.dates import epoch_day, iso_weekday, utc_day, utc_month
-from critiq.functions.text import char_length, fold_username, words
+from critiq.functions.text import NON_WORD, char_length, fold_username
 from critiq.operators.reviews import percent_of, ranked_top, reviewer_order
 from critiq.schema import CSV_FIELDS, REVIEW_RECORD_FIELDS
 
@@ -284,10 +284,13 @@ def helpful_median_by_manufacturer(valid: DataFrame, accuracy: int = 10000) -> D
 
 
 def word_frequencies(valid: DataFrame, n: int = 100) -> DataFrame:
-    """The ``n`` most frequent lower-cased words of review texts, ranked."""
-    counts = valid.select(F.explode(words("text")).alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("count")
-    )
+    """The ``n`` most frequent lower-cased words of review texts, ranked.
+
+    Texts are split on runs of non-word characters and each word is
+    lower-cased after the explode, which keeps the whole step compiled.
+    """
+    pieces = valid.select(F.explode(F.split("text", NON_WORD)).alias("w")).where(F.col("w") != "")
+    counts = pieces.groupBy(F.lower("w").alias("word")).agg(F.count(F.lit(1)).alias("count"))
     order = [F.col("count").desc(), F.col("word").asc()]
     return ranked_top(counts, order, n).select(F.col("rank").cast("int"), "word", "count")
 

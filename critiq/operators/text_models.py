@@ -19,8 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NON_WORD = r"[^\p{L}\p{Nd}]+"
-
+from critiq.functions.text import NON_WORD
 
 def _document(df: DataFrame) -> DataFrame:
     return df.withColumn("_doc", F.concat_ws(" ", F.col("title"), F.col("text")))
