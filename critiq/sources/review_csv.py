@@ -17,7 +17,7 @@ NULL), ``bad_integer``, ``bad_date_format`` or ``bad_date_value``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from critiq.functions.csvline import parse_integer, raw_fields, strip_bom, strip_line_end, unquote
@@ -35,14 +35,6 @@ def clean_header(line: Column | str) -> Column:
     return strip_bom(strip_line_end(line))
 
 
-def looks_like_header(clean_line: Column) -> Column:
-    """True when the line holds exactly the review column names, in any order."""
-    names = F.split(clean_line, ",")
-    return (F.size(names) == len(CSV_FIELDS)) & (
-        F.array_sort(names) == F.array(*[F.lit(c) for c in sorted(CSV_FIELDS)])
-    )
-
-
 def bind_header(headers: DataFrame) -> list[str]:
     """The single header shared by all files, as a list of column names.
 
@@ -103,35 +95,61 @@ def scan_review_lines(lines: DataFrame) -> DataFrame:
     return parse_data_lines(lines.where(F.col("line_no") > 1), columns)
 
 
+def number_lines(raw: DataFrame) -> DataFrame:
+    """``file_name, line_no, line`` for rows of a text file scan, with exact numbers.
+
+    ``raw`` is ``spark.read.text(...)`` (or one micro-batch of such a stream)
+    with its ``_metadata``. Spark's line reader hands every line to exactly
+    one file split, in file order, and ids from ``monotonically_increasing_id``
+    are consecutive within a scan partition. So a line's number is its id
+    minus the first id of its split, plus the lines of the file's earlier
+    splits. Only one row per split is aggregated; the lines themselves are
+    never sorted or shuffled for numbering.
+    """
+    rows = line_sources(raw).withColumn("_id", F.monotonically_increasing_id())
+    return number_scanned_lines(rows)
+
+
+def line_sources(raw: DataFrame) -> DataFrame:
+    """Each scanned line with the file and split it came from."""
+    return raw.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
+    )
+
+
+def number_scanned_lines(rows: DataFrame) -> DataFrame:
+    """Line numbers for :func:`line_sources` rows carrying scan-order ids (``_id``)."""
+    splits = rows.groupBy("_path", "_block").agg(
+        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = rows.join(splits.select("_path", "_block", "_first", "_before"), ["_path", "_block"])
+    return numbered.select(
+        "file_name",
+        (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+        "line",
+    )
+
+
 def read_review_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of the CSV files under ``path`` as ``file_name, line_no, line``.
 
     Lines split on LF only, so a CR at a line end stays and is stripped later.
-    File splits keep no line numbers, so ``line_no`` is NULL; header lines are
-    recognised by their content instead (see :func:`read_review_csv`).
     """
-    return (
-        spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .text(path)
-        .select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.lit(None).cast("bigint").alias("line_no"),
-            F.col("value").alias("line"),
-        )
-    )
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    return number_lines(raw)
 
 
 def read_review_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed, flagged records from every CSV file under ``path``.
 
-    A header line is a line holding exactly the eight column names (after the
-    byte-order mark and CR are removed). All files must share one header.
+    Line 1 of each file is its header; all files must share one header.
     """
-    lines = read_review_lines(spark, path).withColumn("_clean", clean_header("line"))
-    is_header = looks_like_header(F.col("_clean"))
-    columns = bind_header(lines.where(is_header).select(F.col("_clean").alias("header")))
-    return parse_data_lines(lines.where(~is_header).drop("_clean"), columns)
+    return scan_review_lines(read_review_lines(spark, path))
 
 
 def _keep(records: DataFrame, condition: Column, columns: list[str]) -> DataFrame:

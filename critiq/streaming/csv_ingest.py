@@ -9,8 +9,10 @@ file names it loaded. Later batches read the committed names to skip repeat
 deliveries, so the set of loaded names survives restarts along with Spark's
 own checkpoint.
 
-Files are read whole so that each line gets its exact line number; a single
-CSV delivery must therefore fit in one row (Spark's 2 GB limit per value).
+Files are read line by line (splittable), and lines get their exact numbers
+from their file split and scan position (see
+:func:`critiq.sources.review_csv.number_lines`), so a delivery of any size is
+read in parallel.
 """
 
 from __future__ import annotations
@@ -21,7 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from critiq.functions.formats import error_line
-from critiq.sources.review_csv import RECORD_COLUMNS, bind_header, clean_header, parse_data_lines
+from critiq.sources.review_csv import (
+    RECORD_COLUMNS,
+    bind_header,
+    clean_header,
+    line_sources,
+    number_scanned_lines,
+    parse_data_lines,
+    rejected_records,
+)
 from critiq.streaming.versioned import VersionedTables, run_until_done
 
 RECORD_DDL = (
@@ -32,22 +42,10 @@ RECORD_DDL = (
 
 
 def read_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None):
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    reader = spark.readStream.option("recursiveFileLookup", True).option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.text(landing_dir, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("value").alias("content"),
-    )
-
-
-def file_lines(files: DataFrame) -> DataFrame:
-    """``file_name, line_no, line`` of whole-file rows; a final newline ends the last line."""
-    body = F.regexp_replace("content", r"\n\z", "")
-    return files.select(
-        "file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    return line_sources(reader.text(landing_dir))
 
 
 def _loaded_names(spark: SparkSession, tables: VersionedTables, upto: int | None) -> DataFrame:
@@ -57,22 +55,24 @@ def _loaded_names(spark: SparkSession, tables: VersionedTables, upto: int | None
     return names.where(F.col("batch_id") <= upto).select("file_name")
 
 
-def ingest_batch(spark: SparkSession, tables: VersionedTables, files: DataFrame, batch_id: int) -> None:
+def ingest_batch(spark: SparkSession, tables: VersionedTables, scanned: DataFrame, batch_id: int) -> None:
     prev = tables.last_committed(before=batch_id)
-    fresh = files.dropDuplicates(["file_name"]).join(
-        _loaded_names(spark, tables, prev), "file_name", "left_anti"
-    )
-    lines = file_lines(fresh).persist()
+    # Ids are taken once, on the batch's own scan, and kept with the lines.
+    scanned = scanned.withColumn("_id", F.monotonically_increasing_id()).persist()
     try:
+        # One delivery per new file name: the first path seen for it.
+        paths = scanned.groupBy("file_name").agg(F.min("_path").alias("_path"))
+        fresh = paths.join(_loaded_names(spark, tables, prev), "file_name", "left_anti")
+        lines = number_scanned_lines(scanned.join(fresh.select("_path"), "_path", "left_semi"))
         headers = lines.where(F.col("line_no") == 1).select(clean_header("line").alias("header"))
         records = parse_data_lines(lines.where(F.col("line_no") > 1), bind_header(headers))
         tables.write("records", records.select(*RECORD_COLUMNS), batch_id)
-        rejects = records.where(F.col("error").isNotNull())
+        rejects = rejected_records(records)
         tables.write("errors", rejects.select(error_line("date", "error").alias("value")), batch_id)
         tables.write("loaded", fresh.select("file_name"), batch_id)
         tables.commit(batch_id)
     finally:
-        lines.unpersist()
+        scanned.unpersist()
 
 
 def start_csv_ingest(

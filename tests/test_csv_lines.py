@@ -120,3 +120,31 @@ def test_reviews_csv_round_trip_keeps_every_byte(spark, scratch_dir):
     assert read_reviews_csv(spark, path).count() == len(rows)
     text = "".join(open(p, encoding="utf-8").read() for p in __import__("glob").glob(path + "/part-*"))
     assert '" lead"' in text and '"trail "' in text and ",,,," in text
+
+
+def test_line_numbers_are_exact_across_file_splits(spark, scratch_dir):
+    import os
+
+    from critiq.sources.review_csv import read_review_lines
+
+    # Made-up files: one long file cut into many splits, one tiny, one CRLF.
+    files = {
+        "long.csv": [f"row {i}," + "x" * (i % 37) for i in range(3000)],
+        "tiny.csv": ["only line"],
+        "crlf.csv": [f"r{i}\r" for i in range(50)],
+    }
+    folder = os.path.join(scratch_dir, "lines")
+    os.makedirs(folder)
+    for name, lines in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        got = read_review_lines(spark, folder)
+        assert got.rdd.getNumPartitions() > 10
+        rows = got.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = {(name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)}
+    assert len(rows) == len(want) and {(r.file_name, r.line_no, r.line) for r in rows} == want
