@@ -22,7 +22,13 @@ from critiq.functions.dates import window_start
 from critiq.operators.report import build_report, report_json
 from critiq.operators.validate import flag_reviews
 from critiq.schema import CSV_FIELDS, REPORT_SCHEMA
-from critiq.sources.review_csv import accepted_reviews, read_review_csv, rejected_records
+from critiq.sources.review_csv import (
+    accepted_reviews,
+    line_sources,
+    number_scanned_lines,
+    rejected_records,
+    scan_review_lines,
+)
 from critiq.sources.sinks import write_error_log, write_json_lines
 
 
@@ -101,13 +107,22 @@ def run_csv_review_job(
 
     Every file under ``input_dir`` is read; columns bind by header name and the
     job fails if files disagree on column order. Empty fields are empty strings.
+    The files are scanned once: the scanned lines (with their scan ids) are
+    kept for line numbering and header binding, and the parsed records for
+    the two outputs.
     """
-    records = read_review_csv(spark, input_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    scanned = line_sources(spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+                           .text(input_dir)).withColumn("_id", F.monotonically_increasing_id())
+    scanned = scanned.persist(StorageLevel.MEMORY_AND_DISK)
+    records = None
     try:
+        records = scan_review_lines(number_scanned_lines(scanned)).persist(StorageLevel.MEMORY_AND_DISK)
         write_report_outputs(
             accepted_reviews(records), [rejected_records(records)], output_dir, error_dir,
             (), n_helpful, n_users,
         )
     finally:
-        records.unpersist()
+        if records is not None:
+            records.unpersist()
+        scanned.unpersist()
     return read_report(spark, output_dir)

@@ -120,14 +120,28 @@ def line_sources(raw: DataFrame) -> DataFrame:
     )
 
 
+# Split tables up to this many rows (one per file split, about 100 bytes each)
+# are broadcast to the lines; larger ones are joined the way Spark chooses.
+BROADCAST_SPLITS_LIMIT = 2_000_000
+
+
 def number_scanned_lines(rows: DataFrame) -> DataFrame:
-    """Line numbers for :func:`line_sources` rows carrying scan-order ids (``_id``)."""
+    """Line numbers for :func:`line_sources` rows carrying scan-order ids (``_id``).
+
+    The per-split table has one row per file split, so it is counted first
+    and broadcast when that count is within :data:`BROADCAST_SPLITS_LIMIT`;
+    the lines then stay where they were read.
+    """
     splits = rows.groupBy("_path", "_block").agg(
         F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = rows.join(splits.select("_path", "_block", "_first", "_before"), ["_path", "_block"])
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).select(
+        "_path", "_block", "_first", "_before"
+    )
+    if splits.count() <= BROADCAST_SPLITS_LIMIT:
+        splits = F.broadcast(splits)
+    numbered = rows.join(splits, ["_path", "_block"])
     return numbered.select(
         "file_name",
         (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias("line_no"),
