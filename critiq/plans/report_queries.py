@@ -79,9 +79,9 @@ def combined_review_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def csv_review_report(spark: SparkSession, csv_dir: str, work_dir: str | None = None) -> DataFrame:
+def csv_folder_report(spark: SparkSession, csv_dir: str, work_dir: str | None = None) -> DataFrame:
     """The job from a folder of raw CSV files (see :func:`run_csv_review_job`)."""
-    run = work_dir or new_run_dir(spark, "csv_review_report")
+    run = work_dir or new_run_dir(spark, "csv_folder_report")
     return run_csv_review_job(
         spark, csv_dir, os.path.join(run, "report"), os.path.join(run, "errors")
     )
