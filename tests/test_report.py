@@ -199,3 +199,22 @@ def test_command_line_writes_both_outputs(spark, sf0001, scratch_dir):
     assert len(docs) == 1 and set(docs[0]) == {
         "top_helpful_reviews", "top_users_most_reviews", "ratings_overview", "recommend_ratios"}
     assert len(_read_lines(err)) == Q.error_log(spark, sf0001).count()
+
+
+def test_windowed_report_parts_equal_per_window_queries(spark, odd_dir):
+    report = {r.window_start: r for r in RQ.windowed_review_report(spark, odd_dir).collect()}
+    helpful, users, ratios = {}, {}, {}
+    for r in Q.top_helpful_reviews_by_window(spark, odd_dir).orderBy("window_start", "rank").collect():
+        d = r.asDict()
+        helpful.setdefault(d.pop("window_start"), []).append({k: v for k, v in d.items() if k != "rank"})
+    for r in Q.top_reviewers_by_window(spark, odd_dir).orderBy("window_start", "rank").collect():
+        users.setdefault(r.window_start, []).append((r.username, r.numRatings))
+    for r in Q.recommendation_ratio_by_window(spark, odd_dir).orderBy("window_start", "doRecommend").collect():
+        ratios.setdefault(r.window_start, []).append((r.doRecommend, r.numVotes, r.Percent))
+    overview = {r.window_start: (r.mean, r.min, r.max) for r in Q.ratings_overview_by_window(spark, odd_dir).collect()}
+    assert set(report) == set(overview)
+    for w, r in report.items():
+        assert [x.asDict() for x in r.top_helpful_reviews.data] == helpful[w]
+        assert [(x.username, x.numRatings) for x in r.top_users_most_reviews[0].data] == users[w]
+        assert [(x.data.doRecommend, x.data.numVotes, x.data.Percent) for x in r.recommend_ratios] == ratios[w]
+        assert (r.ratings_overview.data.mean, r.ratings_overview.data.min, r.ratings_overview.data.max) == overview[w]
