@@ -6,8 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A word is a maximal run of Unicode letters (L*) and decimal digits (Nd);
-# everything else separates words.
-WORD = r"[\p{L}\p{Nd}]+"
+# every run of other characters separates words.
 NON_WORD = r"[^\p{L}\p{Nd}]+"
 
 
@@ -23,15 +22,6 @@ def fold_username(name: Column | str) -> Column:
     return F.btrim(F.lower(_col(name)), F.lit(" "))
 
 
-def words(text: Column | str) -> Column:
-    """The words of a text, lower-cased, as ``array<string>``.
-
-    Words are cut from the original text first and lower-cased afterwards, so a
-    letter whose lower-case form is not a letter cannot split a word.
-    """
-    return F.transform(F.regexp_extract_all(_col(text), F.lit(WORD), 0), F.lower)
-
-
 def char_length(text: Column | str) -> Column:
     """Length in Unicode code points."""
     return F.char_length(_col(text)).cast("bigint")

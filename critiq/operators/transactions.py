@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from critiq.operators.primitives import pair_with_one
 from critiq.session import shared_dir
 
 def distinct_transactions(tx: DataFrame) -> DataFrame:
@@ -19,11 +20,6 @@ def distinct_transactions(tx: DataFrame) -> DataFrame:
     return tx.dropDuplicates(["id"])
 
 
-def pair_with_one(df: DataFrame, key: str) -> DataFrame:
-    """``(key, 1)`` for every row."""
-    return df.select(F.col(key), F.lit(1).alias("one"))
-
-
 def sum_per_key(pairs: DataFrame, key: str, value: str = "one", alias: str = "count") -> DataFrame:
     """Partial-then-final sum of ``value`` per ``key``."""
     return pairs.groupBy(key).agg(F.sum(value).cast("bigint").alias(alias))

@@ -148,3 +148,21 @@ def test_line_numbers_are_exact_across_file_splits(spark, scratch_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     want = {(name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)}
     assert len(rows) == len(want) and {(r.file_name, r.line_no, r.line) for r in rows} == want
+
+
+def test_read_review_csv_types_and_flags_file_records(spark, scratch_dir):
+    import os
+
+    from critiq.sources.review_csv import read_review_csv
+
+    # A made-up delivery with one good line and one with a bad integer.
+    folder = os.path.join(scratch_dir, "csv")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "x.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("﻿" + ",".join(CSV_FIELDS) + "\r\n")
+        fh.write('Acme,3,4,"a, b",,ana,TRUE,2020-01-01T00:00:00.000Z\r\n')
+        fh.write("Acme,n/a,4,t,t,bo,TRUE,2020-01-01T00:00:00.000Z\r\n")
+    rows = {r.line_no: r for r in read_review_csv(spark, folder).collect()}
+    assert set(rows) == {2, 3}
+    assert rows[2].error is None and rows[2].text == "a, b" and rows[2].numHelpful == 3
+    assert rows[3].error == "bad_integer" and rows[3].file_name == "x.csv"
