@@ -159,7 +159,7 @@ def test_read_review_csv_types_and_flags_file_records(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "csv")
     os.makedirs(folder)
     with open(os.path.join(folder, "x.csv"), "w", encoding="utf-8", newline="") as fh:
-        fh.write("﻿" + ",".join(CSV_FIELDS) + "\r\n")
+        fh.write("\ufeff" + ",".join(CSV_FIELDS) + "\r\n")
         fh.write('Acme,3,4,"a, b",,ana,TRUE,2020-01-01T00:00:00.000Z\r\n')
         fh.write("Acme,n/a,4,t,t,bo,TRUE,2020-01-01T00:00:00.000Z\r\n")
     rows = {r.line_no: r for r in read_review_csv(spark, folder).collect()}
