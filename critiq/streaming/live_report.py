@@ -13,6 +13,9 @@ users seen so far:
 * The *rows* stream keeps the most helpful reviews (the top of the previous
   top plus the batch is the top of everything) and appends each batch's
   rejected rows to the error log.
+* After every batch, each stream publishes a report built from its own new
+  state and the other stream's newest committed state;
+  :func:`current_report` returns the most recently published one.
 
 Both write versioned tables keyed by batch id (see
 :mod:`critiq.streaming.versioned`), so replays overwrite instead of adding.
@@ -60,7 +63,8 @@ def keyed_counts(valid: DataFrame) -> DataFrame:
 
 
 def merge_changed_counts(
-    tables: VersionedTables, changed: DataFrame, batch_id: int, n_users: int
+    tables: VersionedTables, rows_tables: VersionedTables, changed: DataFrame, batch_id: int,
+    n_helpful: int, n_users: int,
 ) -> None:
     prev = tables.last_committed(before=batch_id)
     users = changed.where(F.col("kind") == USER).select(F.col("key").alias("username"), "n")
@@ -77,10 +81,14 @@ def merge_changed_counts(
     tables.write("top_users", top, batch_id)
     tables.write("ratios", ratios, batch_id)
     tables.write("ratings", ratings, batch_id)
+    tables.write("report", _report_docs(tables, batch_id, rows_tables, None, n_helpful, n_users), batch_id)
     tables.commit(batch_id)
 
 
-def merge_rows(tables: VersionedTables, batch: DataFrame, batch_id: int, n_helpful: int) -> None:
+def merge_rows(
+    tables: VersionedTables, counts_tables: VersionedTables, batch: DataFrame, batch_id: int,
+    n_helpful: int, n_users: int,
+) -> None:
     prev = tables.last_committed(before=batch_id)
     batch = batch.persist()
     try:
@@ -94,16 +102,13 @@ def merge_rows(tables: VersionedTables, batch: DataFrame, batch_id: int, n_helpf
             batch.where(F.col("error").isNull()).select(*REVIEW_RECORD_FIELDS)
         )
         tables.write("helpful", ranked_top(candidates, helpful_order(), n_helpful).drop("rank"), batch_id)
+        tables.write("report", _report_docs(counts_tables, None, tables, batch_id, n_helpful, n_users), batch_id)
         tables.commit(batch_id)
     finally:
         batch.unpersist()
 
 
-def start_live_report(
-    spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None,
-    once: bool = True, n_helpful: int = 10, n_users: int = 5,
-):
-    """Starts both streams; returns them (counts stream first)."""
+def _streams(spark: SparkSession, source: str, work_dir: str, max_files_per_trigger, once, n_helpful, n_users):
     counts_tables = VersionedTables(spark, os.path.join(work_dir, "counts"))
     rows_tables = VersionedTables(spark, os.path.join(work_dir, "rows"))
     flagged = flag_reviews(read_review_stream(spark, source, max_files_per_trigger))
@@ -112,24 +117,55 @@ def start_live_report(
     def trigger(writer):
         return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
 
-    counts_query = trigger(
-        counts.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: merge_changed_counts(counts_tables, df, bid, n_users))
-        .option("checkpointLocation", os.path.join(work_dir, "checkpoint-counts"))
-    ).start()
-    rows_query = trigger(
-        flagged.writeStream.outputMode("append")
-        .foreachBatch(lambda df, bid: merge_rows(rows_tables, df, bid, n_helpful))
-        .option("checkpointLocation", os.path.join(work_dir, "checkpoint-rows"))
-    ).start()
-    return counts_query, rows_query
+    def counts_stream():
+        return trigger(
+            counts.writeStream.outputMode("update")
+            .foreachBatch(
+                lambda df, bid: merge_changed_counts(counts_tables, rows_tables, df, bid, n_helpful, n_users)
+            )
+            .option("checkpointLocation", os.path.join(work_dir, "checkpoint-counts"))
+        ).start()
 
+    def rows_stream():
+        return trigger(
+            flagged.writeStream.outputMode("append")
+            .foreachBatch(
+                lambda df, bid: merge_rows(rows_tables, counts_tables, df, bid, n_helpful, n_users)
+            )
+            .option("checkpointLocation", os.path.join(work_dir, "checkpoint-rows"))
+        ).start()
 
-def publish_report(spark: SparkSession, work_dir: str, n_helpful: int = 10, n_users: int = 5) -> DataFrame:
-    """Builds the report from the newest committed state of both streams and writes it."""
-    counts_tables = VersionedTables(spark, os.path.join(work_dir, "counts"))
-    rows_tables = VersionedTables(spark, os.path.join(work_dir, "rows"))
-    c, r = counts_tables.last_committed(), rows_tables.last_committed()
+    return counts_stream, rows_stream
+
+
+def start_live_report(
+    spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None,
+    once: bool = True, n_helpful: int = 10, n_users: int = 5,
+):
+    """Starts both streams side by side; returns them (counts stream first).
+
+    Running side by side, a stream may publish before seeing the other's
+    newest batch; the next batch of either brings the report up to date.
+    """
+    counts_stream, rows_stream = _streams(
+        spark, source, work_dir, max_files_per_trigger, once, n_helpful, n_users
+    )
+    return counts_stream(), rows_stream()
+
+
+def _report_docs(
+    counts_tables: VersionedTables, counts_version: int | None,
+    rows_tables: VersionedTables, rows_version: int | None,
+    n_helpful: int, n_users: int,
+) -> DataFrame:
+    """The report as JSON text from given state versions.
+
+    A version of None means the other stream's newest committed one; within a
+    batch the stream passes its own fresh (not yet committed) version.
+    """
+    spark = counts_tables.spark
+    c = counts_version if counts_version is not None else counts_tables.last_committed()
+    r = rows_version if rows_version is not None else rows_tables.last_committed()
     ratings = counts_tables.read("ratings", c, RATINGS_DDL)
     if c is None:
         ratings = spark.createDataFrame([(0, None, None, None)], RATINGS_DDL)
@@ -141,8 +177,33 @@ def publish_report(spark: SparkSession, work_dir: str, n_helpful: int = 10, n_us
         n_helpful,
         n_users,
     )
+    return report_json(report).coalesce(1)
+
+
+def current_report(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The report published by the most recently committed batch of either stream."""
+    newest = None
+    for name in ("counts", "rows"):
+        tables = VersionedTables(spark, os.path.join(work_dir, name))
+        version = tables.last_committed()
+        if version is None:
+            continue
+        marker = spark.read.parquet(os.path.join(work_dir, name, "_commits", f"batch_id={version}"))
+        stamp = marker.select(F.max("_metadata.file_modification_time")).collect()[0][0]
+        if newest is None or stamp > newest[0]:
+            newest = (stamp, tables, version)
+    if newest is None:
+        return publish_report(spark, work_dir)
+    return parse_report_docs(newest[1].read("report", newest[2], "value string"))
+
+
+def publish_report(spark: SparkSession, work_dir: str, n_helpful: int = 10, n_users: int = 5) -> DataFrame:
+    """Builds the report from the newest committed state of both streams and writes it."""
+    counts_tables = VersionedTables(spark, os.path.join(work_dir, "counts"))
+    rows_tables = VersionedTables(spark, os.path.join(work_dir, "rows"))
+    docs = _report_docs(counts_tables, None, rows_tables, None, n_helpful, n_users)
     path = os.path.join(work_dir, "report")
-    report_json(report).coalesce(1).write.mode("overwrite").text(path)
+    docs.write.mode("overwrite").text(path)
     return parse_report_docs(spark.read.text(path))
 
 
@@ -158,7 +219,12 @@ def live_error_log(spark: SparkSession, work_dir: str) -> DataFrame:
 def live_review_report(
     spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Runs both streams until their input is drained, then publishes the report."""
-    for query in start_live_report(spark, source, work_dir, max_files_per_trigger):
-        run_until_done(query)
+    """Drains the input through both streams, one after the other, and publishes.
+
+    The rows stream runs after the counts stream has finished, so its last
+    published report already sees both streams' final state.
+    """
+    counts_stream, rows_stream = _streams(spark, source, work_dir, max_files_per_trigger, True, 10, 5)
+    run_until_done(counts_stream())
+    run_until_done(rows_stream())
     return publish_report(spark, work_dir)

@@ -130,10 +130,13 @@ def test_delivery_stream_matches_declarative_watermark_counts(spark, sf001, scra
 
 
 def test_live_report_survives_restarts(spark, sf0001, scratch_dir):
-    from critiq.streaming.live_report import live_error_log, live_review_report
+    from critiq.streaming.live_report import current_report, live_error_log, live_review_report
 
     landing, work = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "work")
     for _ in _arrivals(spark, sf0001, landing, 3):
         report = live_review_report(spark, landing + "/*", work, max_files_per_trigger=1)
-    assert report.collect() == build_report(Q.load_valid(spark, sf0001)).collect()
+    want = build_report(Q.load_valid(spark, sf0001)).collect()
+    assert report.collect() == want
+    # Each stream published after its last batch; the newer one saw both states.
+    assert current_report(spark, work).collect() == want
     assert live_error_log(spark, work).count() == Q.error_log(spark, sf0001).count()
