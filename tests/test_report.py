@@ -124,6 +124,9 @@ def test_header_only_input_gives_empty_report(spark, scratch_dir):
     assert r.ratings_overview.data.asDict() == {"mean": None, "min": None, "max": None}
     assert r.top_helpful_reviews.data == [] and r.recommend_ratios == []
     assert r.top_users_most_reviews[0].data == []
+    raw = json.loads(_read_lines(os.path.join(scratch_dir, "o"))[0])
+    assert raw["ratings_overview"] == {"data": {"mean": None, "min": None, "max": None}, "graph_type": 0}
+    assert raw["recommend_ratios"] == [] and raw["top_helpful_reviews"]["data"] == []
 
 
 def test_report_agrees_with_flat_queries(spark, sf001):
