@@ -11,7 +11,7 @@ the number of reviews.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, HashingTF, IDF, Normalizer, RegexTokenizer
@@ -25,12 +25,30 @@ def _document(df: DataFrame) -> DataFrame:
     return df.withColumn("_doc", F.concat_ws(" ", F.col("title"), F.col("text")))
 
 
-def _featurizer(num_features: int):
-    return [
-        RegexTokenizer(inputCol="_doc", outputCol="_words", pattern=NON_WORD, toLowercase=True),
-        HashingTF(inputCol="_words", outputCol="_tf", numFeatures=num_features),
-        IDF(inputCol="_tf", outputCol="features", minDocFreq=2),
-    ]
+def _term_frequencies(num_features: int) -> PipelineModel:
+    """Words hashed into ``num_features`` counts (no fitting needed)."""
+    return PipelineModel(
+        stages=[
+            RegexTokenizer(inputCol="_doc", outputCol="_words", pattern=NON_WORD, toLowercase=True),
+            HashingTF(inputCol="_words", outputCol="_tf", numFeatures=num_features),
+        ]
+    )
+
+
+def _fit_on_terms(train: DataFrame, num_features: int, learner) -> PipelineModel:
+    """Fits IDF weights and ``learner`` on term counts computed once.
+
+    Tokenizing long texts is the costly step, so the training term vectors
+    are kept while both fits pass over them, then released.
+    """
+    terms = _term_frequencies(num_features)
+    kept = terms.transform(train).select("_tf", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        idf = IDF(inputCol="_tf", outputCol="features", minDocFreq=2).fit(kept)
+        model = learner.fit(idf.transform(kept))
+    finally:
+        kept.unpersist()
+    return PipelineModel(stages=[*terms.stages, idf, model])
 
 
 def held_out(df: DataFrame, every: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -45,10 +63,9 @@ def recommend_from_text(valid: DataFrame, num_features: int = 1 << 16) -> DataFr
         "label", F.when(F.col("doRecommend") == "TRUE", 1.0).otherwise(0.0)
     )
     train, test = held_out(labelled)
-    model = Pipeline(
-        stages=_featurizer(num_features)
-        + [LogisticRegression(maxIter=25, regParam=0.001, elasticNetParam=0.0)]
-    ).fit(train)
+    model = _fit_on_terms(
+        train, num_features, LogisticRegression(maxIter=25, regParam=0.001, elasticNetParam=0.0)
+    )
     scored = model.transform(test).withColumn("score", vector_to_array("probability")[1])
     return scored.select(
         "source_file", "source_line", F.col("doRecommend").alias("label"),
@@ -68,10 +85,9 @@ def rating_from_text(valid: DataFrame, num_features: int = 1 << 16) -> DataFrame
         "label", F.col("rating").cast("double")
     )
     train, test = held_out(labelled)
-    model = Pipeline(
-        stages=_featurizer(num_features)
-        + [LogisticRegression(maxIter=25, regParam=0.001, family="multinomial")]
-    ).fit(train)
+    model = _fit_on_terms(
+        train, num_features, LogisticRegression(maxIter=25, regParam=0.001, family="multinomial")
+    )
     scored = model.transform(test).withColumn("_p", vector_to_array("probability"))
     cumulative = F.transform(
         F.sequence(F.lit(1), F.lit(5)),
@@ -89,26 +105,29 @@ def topic_clusters(valid: DataFrame, k: int = 8, vocabulary: int = 3000, top_wor
 
     Texts become L2-normalised TF-IDF vectors over the ``vocabulary`` most
     frequent words, clustered with k-means (cosine-like on unit vectors).
-    Each review gets its topic and the topic's most weighted words. The
-    vectors are kept while k-means makes its passes over them and released
-    afterwards; the returned assignment recomputes them once when it runs.
+    Each review gets its topic and the topic's most weighted words. Texts are
+    tokenized once for all the fits and the tokens released afterwards; the
+    returned assignment tokenizes once more when it runs.
     """
     docs = valid.select("source_file", "source_line", F.col("text").alias("_doc"))
-    featurizer = Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="_doc", outputCol="_words", pattern=NON_WORD, toLowercase=True),
-            CountVectorizer(inputCol="_words", outputCol="_tf", vocabSize=vocabulary, minDF=2),
-            IDF(inputCol="_tf", outputCol="_tfidf"),
-            Normalizer(inputCol="_tfidf", outputCol="features"),
-        ]
-    ).fit(docs)
-    vectors = featurizer.transform(docs).select("source_file", "source_line", "features")
-    kept = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    tokenizer = RegexTokenizer(inputCol="_doc", outputCol="_words", pattern=NON_WORD, toLowercase=True)
+    tokens = tokenizer.transform(docs).select("_words").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        kmeans = KMeans(k=k, seed=7, maxIter=15, featuresCol="features", predictionCol="topic").fit(kept)
+        weigh = Pipeline(
+            stages=[
+                CountVectorizer(inputCol="_words", outputCol="_tf", vocabSize=vocabulary, minDF=2),
+                IDF(inputCol="_tf", outputCol="_tfidf"),
+                Normalizer(inputCol="_tfidf", outputCol="features"),
+            ]
+        ).fit(tokens)
+        kmeans = KMeans(k=k, seed=7, maxIter=15, featuresCol="features", predictionCol="topic").fit(
+            weigh.transform(tokens)
+        )
     finally:
-        kept.unpersist()
-    words = featurizer.stages[1].vocabulary
+        tokens.unpersist()
+    featurizer = PipelineModel(stages=[tokenizer, *weigh.stages])
+    vectors = featurizer.transform(docs).select("source_file", "source_line", "features")
+    words = weigh.stages[0].vocabulary
     topics = valid.sparkSession.createDataFrame(
         [
             (i, [words[j] for j in c.argsort()[::-1][:top_words] if c[j] > 0])
