@@ -202,6 +202,10 @@ def test_command_line_writes_both_outputs(spark, sf0001, scratch_dir):
     assert len(docs) == 1 and set(docs[0]) == {
         "top_helpful_reviews", "top_users_most_reviews", "ratings_overview", "recommend_ratios"}
     assert len(_read_lines(err)) == Q.error_log(spark, sf0001).count()
+    # A rerun replaces both outputs instead of adding to them.
+    main(["report", "--input", os.path.join(sf0001, "reviews.parquet"), "--output", out, "--errors", err])
+    assert len(_read_lines(out)) == 1
+    assert len(_read_lines(err)) == Q.error_log(spark, sf0001).count()
 
 
 def test_windowed_report_parts_equal_per_window_queries(spark, odd_dir):

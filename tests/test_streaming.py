@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from critiq.operators import insights as I
@@ -33,14 +34,16 @@ def _drain(start, source, work, **kw):
     run_until_done(q)
 
 
-def test_window_counts_survive_restarts(spark, sf0001, scratch_dir):
+@pytest.mark.parametrize("table_set", ["sf0001", "odd_dir"])
+def test_window_counts_survive_restarts(spark, table_set, request, scratch_dir):
+    tables_dir = request.getfixturevalue(table_set)
     landing = os.path.join(scratch_dir, "landing")
     work = os.path.join(scratch_dir, "work")
-    for _ in _arrivals(spark, sf0001, landing, 4):  # files arrive between runs; each run is a restart
+    for _ in _arrivals(spark, tables_dir, landing, 4):  # files arrive between runs; each run is a restart
         _drain(lambda **k: S.start_window_counts(spark, **k), landing + "/*", work, max_files_per_trigger=1)
     _drain(lambda **k: S.start_window_counts(spark, **k), landing + "/*", work)  # nothing new
     got = sorted(map(tuple, S.current_window_counts(spark, os.path.join(work, "out")).collect()))
-    want = sorted(map(tuple, Q.window_review_counts(spark, sf0001).select("window_start", "count").collect()))
+    want = sorted(map(tuple, Q.window_review_counts(spark, tables_dir).select("window_start", "count").collect()))
     assert got == want
 
 
