@@ -126,6 +126,9 @@ def watermarked_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     return D.watermarked_window_counts(valid, reviews, load_files(spark, tables_dir))
 
 
+WRITE_REVIEWS_CSV_SQL = f"SELECT {', '.join(CSV_FIELDS)} FROM ({VALID_REVIEWS_SQL})"
+
+
 def write_reviews_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid reviews written as headered CSV files, then read back from them."""
     path = os.path.join(new_run_dir(spark, "write_reviews_csv"), "reviews_csv")

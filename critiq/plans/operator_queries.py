@@ -33,6 +33,10 @@ from critiq.sources.tables import read_table, table_path
 V = f"({VALID_REVIEWS_SQL})"
 
 
+TEXT_SINK_SQL = f"""SELECT coalesce(date, '') || ',' || error AS value
+FROM ({FLAGGED_REVIEWS_SQL}) WHERE error IS NOT NULL"""
+
+
 def text_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error-log lines written as a text folder and read back."""
     rejected = split_rejects(load_reviews(spark, tables_dir))[1]
