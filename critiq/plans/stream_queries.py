@@ -8,12 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from critiq.plans.sql_common import VALID_REVIEWS_SQL, WINDOW_START_SQL
 from critiq.session import new_run_dir
 from critiq.sources.tables import table_path
 from critiq.streaming import review_stream as S
 from critiq.streaming.live_report import live_review_report
 
 
+STREAMING_WINDOW_COUNTS_SQL = f"""SELECT {WINDOW_START_SQL} AS window_start, count(*) AS count
+FROM ({VALID_REVIEWS_SQL}) GROUP BY ALL"""
+
+
 def streaming_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-window valid-review counts kept by a restartable stream."""
     return S.streaming_window_counts(
@@ -28,6 +33,10 @@ def streaming_review_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+REVIEWER_COUNTS_UPSERT_SQL = f"""SELECT username, count(*) AS reviews, max(timestamp) AS last_timestamp
+FROM ({VALID_REVIEWS_SQL}) GROUP BY username"""
+
+
 def reviewer_counts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-username counts and latest time, merged batch by batch into a stored table."""
     return S.reviewer_counts_upsert(

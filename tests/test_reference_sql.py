@@ -13,11 +13,14 @@ from critiq.plans import (
     insight_queries,
     operator_queries,
     review_queries,
+    stream_queries,
     transaction_queries,
 )
 from tests.compare import assert_same_bag, duck_rows
 
-MODULES = (review_queries, insight_queries, transaction_queries, file_queries, operator_queries)
+MODULES = (
+    review_queries, insight_queries, transaction_queries, file_queries, operator_queries, stream_queries,
+)
 
 
 def _pairs():
