@@ -240,17 +240,19 @@ def distinct_reviewers_approx(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
     return valid.agg(F.approx_count_distinct("username", rsd).cast("double").alias("estimate"))
 
 
-def heavy_reviewers(valid: DataFrame, share: float = 0.01) -> DataFrame:
-    """Usernames holding at least ``share`` of all valid rows, with their counts.
+def heavy_reviewers(valid: DataFrame, percent: int = 1) -> DataFrame:
+    """Usernames holding at least ``percent`` % of all valid rows, with their counts.
 
     Counts are exact (a partial then final hash aggregation), which is within
-    any error bound; the total is one aggregated row broadcast to the filter.
+    any error bound; the total is one aggregated row broadcast to the filter,
+    and the threshold is compared in integers (``100 * c >= percent * N``) so
+    a count exactly on it is never lost to rounding.
     """
     counts = valid.groupBy("username").agg(F.count(F.lit(1)).alias("c"))
     total = counts.agg(F.sum("c").alias("_n"))
     return (
         counts.crossJoin(F.broadcast(total))
-        .where(F.col("c") >= F.col("_n") * F.lit(share))
+        .where(F.col("c") * F.lit(100) >= F.col("_n") * F.lit(percent))
         .select("username", F.col("c").cast("double").alias("estimate"))
     )
 

@@ -229,9 +229,14 @@ def distinct_reviewers_approx(spark: SparkSession, tables_dir: str) -> DataFrame
     return I.distinct_reviewers_approx(load_valid(spark, tables_dir))
 
 
+TOP_REVIEWERS_APPROX_SQL = f"""SELECT username, CAST(c AS DOUBLE) AS estimate
+FROM (SELECT username, count(*) AS c, sum(count(*)) OVER () AS total FROM {V} GROUP BY username)
+WHERE c * 100 >= total"""
+
+
 def top_reviewers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviewers writing at least one percent of all valid reviews."""
-    return I.heavy_reviewers(load_valid(spark, tables_dir), 0.01)
+    return I.heavy_reviewers(load_valid(spark, tables_dir), 1)
 
 
 def helpful_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
