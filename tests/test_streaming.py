@@ -47,12 +47,14 @@ def test_window_counts_survive_restarts(spark, table_set, request, scratch_dir):
     assert got == want
 
 
-def test_upsert_survives_restarts(spark, sf0001, scratch_dir):
+@pytest.mark.parametrize("table_set", ["sf0001", "odd_dir"])
+def test_upsert_survives_restarts(spark, table_set, request, scratch_dir):
+    tables_dir = request.getfixturevalue(table_set)
     landing = os.path.join(scratch_dir, "landing")
     upsert_work = os.path.join(scratch_dir, "u")
-    for _ in _arrivals(spark, sf0001, landing, 3):
+    for _ in _arrivals(spark, tables_dir, landing, 3):
         _drain(lambda **k: S.start_reviewer_upsert(spark, **k), landing + "/*", upsert_work)
-    valid = Q.load_valid(spark, sf0001)
+    valid = Q.load_valid(spark, tables_dir)
     upserted = sorted(map(tuple, S.current_reviewers(spark, os.path.join(upsert_work, "out")).collect()))
     profiles = I.reviewer_profiles(valid).select("username", "reviews", "last_timestamp")
     assert upserted == sorted(map(tuple, profiles.collect()))
