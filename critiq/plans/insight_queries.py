@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from critiq.operators import insights as I
 from critiq.operators import reviews as R
-from critiq.operators import text_models as TM
 from critiq.plans.review_queries import HELPFUL_ORDER_SQL, load_reviews, load_valid
 from critiq.plans.sql_common import UTC_DAY_SQL, VALID_REVIEWS_SQL
 from critiq.schema import REVIEW_RECORD_FIELDS
@@ -292,16 +291,24 @@ def review_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.column_profile(load_reviews(spark, tables_dir))
 
 
+def _text_models():
+    """The model module, loaded on first use: Spark ML needs numpy, which the
+    other queries do not."""
+    from critiq.operators import text_models
+
+    return text_models
+
+
 def recommend_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out reviews scored for recommending, from their text and title."""
-    return TM.recommend_from_text(load_valid(spark, tables_dir))
+    return _text_models().recommend_from_text(load_valid(spark, tables_dir))
 
 
 def rating_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out reviews with their star rating predicted from text and title."""
-    return TM.rating_from_text(load_valid(spark, tables_dir))
+    return _text_models().rating_from_text(load_valid(spark, tables_dir))
 
 
 def review_topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid reviews grouped into topics by the words of their text."""
-    return TM.topic_clusters(load_valid(spark, tables_dir))
+    return _text_models().topic_clusters(load_valid(spark, tables_dir))
