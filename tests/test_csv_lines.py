@@ -166,3 +166,26 @@ def test_read_review_csv_types_and_flags_file_records(spark, scratch_dir):
     assert set(rows) == {2, 3}
     assert rows[2].error is None and rows[2].text == "a, b" and rows[2].numHelpful == 3
     assert rows[3].error == "bad_integer" and rows[3].file_name == "x.csv"
+
+
+def test_header_check_of_a_file_without_its_first_line(spark, scratch_dir):
+    import os
+
+    from critiq.plans.file_queries import csv_header_check
+
+    # Made-up raw lines: one canonical CRLF file with a mark, one headless file.
+    rows = [
+        ("a.csv", 1, "﻿" + ",".join(CSV_FIELDS) + "\r"),
+        ("a.csv", 2, "x"),
+        ("a.csv", 2, "x"),
+        ("b.csv", 2, "y"),
+        ("b.csv", 3, "z"),
+    ]
+    spark.createDataFrame(rows, "file_name string, line_no long, line string").write.parquet(
+        os.path.join(scratch_dir, "review_lines.parquet")
+    )
+    got = {r.file_name: r for r in csv_header_check(spark, scratch_dir).collect()}
+    assert (got["a.csv"].has_bom, got["a.csv"].crlf, got["a.csv"].canonical) == (True, True, True)
+    assert got["a.csv"].columns == list(CSV_FIELDS) and got["a.csv"].data_lines == 1
+    b = got["b.csv"]
+    assert (b.has_bom, b.crlf, b.columns, b.canonical, b.data_lines) == (None, None, None, False, 2)
