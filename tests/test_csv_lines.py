@@ -175,7 +175,7 @@ def test_header_check_of_a_file_without_its_first_line(spark, scratch_dir):
 
     # Made-up raw lines: one canonical CRLF file with a mark, one headless file.
     rows = [
-        ("a.csv", 1, "﻿" + ",".join(CSV_FIELDS) + "\r"),
+        ("a.csv", 1, "\ufeff" + ",".join(CSV_FIELDS) + "\r"),
         ("a.csv", 2, "x"),
         ("a.csv", 2, "x"),
         ("b.csv", 2, "y"),
