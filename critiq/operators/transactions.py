@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from critiq.operators.components import connected_components
 from critiq.operators.primitives import pair_with_one
-from critiq.session import shared_dir
 
 def distinct_transactions(tx: DataFrame) -> DataFrame:
     """One row per transaction id (copies of a row share its id)."""
@@ -100,41 +100,17 @@ def duplicate_transactions(tx: DataFrame) -> DataFrame:
     return counts.where(F.col("copies") > 1)
 
 
-def transfer_components(tx: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected components of the undirected payment graph.
+def transfer_components(tx: DataFrame) -> DataFrame:
+    """Every account with the smallest account it is connected to by payments.
 
-    Each account starts labelled with itself. Every round, each account takes
-    the smallest label among itself and its neighbours, then jumps to the label
-    of its label (pointer jumping), which roughly halves the distance to the
-    component's smallest account. Rounds stop when no label changes; labels are
-    checkpointed every round so the plan does not grow with the round count.
+    Accounts that only pay themselves or nobody are components of their own.
     """
-    shared_dir(tx.sparkSession)  # checkpoints below need the shared folder
-    links = tx.where(F.col("receiver").isNotNull()).select(
-        F.col("sender").alias("a"), F.col("receiver").alias("b")
+    accounts = (
+        tx.select(F.explode(F.array("sender", "receiver")).alias("account"))
+        .where(F.col("account").isNotNull())
+        .distinct()
+    )
+    found = connected_components(tx, "sender", "receiver").withColumnRenamed("node", "account")
+    return accounts.join(found, "account", "left").select(
+        "account", F.coalesce("component", "account").alias("component")
     )
-    edges = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).where(
-        F.col("a") != F.col("b")
-    ).distinct().checkpoint()
-    accounts = tx.select(F.col("sender").alias("v")).union(
-        tx.where(F.col("receiver").isNotNull()).select(F.col("receiver").alias("v"))
-    ).distinct()
-    labels = accounts.select("v", F.col("v").alias("c")).checkpoint()
-    for _ in range(max_rounds):
-        offers = edges.join(labels.withColumnRenamed("v", "b"), "b").select(
-            F.col("a").alias("v"), "c"
-        )
-        best = labels.unionByName(offers).groupBy("v").agg(F.min("c").alias("c"))
-        jumped = best.alias("x").join(
-            best.select(F.col("v").alias("c"), F.col("c").alias("cc")), "c", "left"
-        ).select("v", F.least(F.col("c"), F.coalesce(F.col("cc"), F.col("c"))).alias("c"))
-        new_labels = jumped.checkpoint()
-        changed = new_labels.join(labels.withColumnRenamed("c", "old"), "v").where(
-            F.col("c") != F.col("old")
-        ).limit(1).count()
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels.select(F.col("v").alias("account"), F.col("c").alias("component"))
