@@ -16,6 +16,7 @@ from critiq.operators.components import connected_components
 
 FANOUT = 16
 PAIRS_AT_ONCE = 1 << 20
+SIZED_FROM = 64
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -131,7 +132,8 @@ def near_codes(codes: DataFrame, distance: int = 4, group_limit: int = 200_000)
     bits agree on three whole blocks at least, so each goes to one group per choice
     of three blocks and meets all its neighbours there. Groups are then searched by
     :func:`link_codes`. One with over ``group_limit`` codes is cut into parts and every two
-    parts meet in a group of their own.
+    parts meet in a group of their own. Group sizes are estimated from one fingerprint in
+    ``SIZED_FROM``; they decide only how the work is spread, not which links are found.
     """
     ends = np.linspace(0, 64, distance + 4).astype(int).tolist()
     blocks = [((1 << high) - (1 << low)) for low, high in zip(ends, ends[1:])]
@@ -142,18 +144,15 @@ def near_codes(codes: DataFrame, distance: int = 4, group_limit: int = 200_000)
         for i, m in enumerate(signed)
     ])
     dealt = codes.select("fingerprint", F.explode(keys).alias("key")).select("fingerprint", "key.*")
-    total = codes.count()
-    if total > group_limit:  # no group can be larger otherwise
-        large = dealt.groupBy("masked", "shared").count().where(F.col("count") > group_limit)
-        parts = F.coalesce(F.ceil(F.col("count") / group_limit), F.lit(1)).cast("int")
-        dealt = dealt.join(large, ["masked", "shared"], "left").withColumn("parts", parts)
-        own = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
-        dealt = dealt.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        pair = F.least("own", "other") * F.col("parts") + F.greatest("own", "other")
-        dealt = dealt.select("fingerprint", F.xxhash64("masked", "shared", pair).alias("group"))
-    else:
-        dealt = dealt.select("fingerprint", F.xxhash64("masked", "shared").alias("group"))
-    tasks = max(codes.sparkSession.sparkContext.defaultParallelism, total * len(masks) // 2_000_000 + 1)
+    seen = dealt.where(F.pmod(F.xxhash64("fingerprint"), F.lit(SIZED_FROM)) == 0).groupBy("masked", "shared").count()
+    parts = F.ceil(F.col("count") * SIZED_FROM / group_limit).cast("int")
+    large = stored(seen.select("masked", "shared", parts.alias("parts")).where("parts > 1"), "large-groups")
+    dealt = dealt.join(large, ["masked", "shared"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    own = F.pmod(F.hash("fingerprint"), F.col("parts"))
+    dealt = dealt.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    pair = F.least("own", "other") * F.col("parts") + F.greatest("own", "other")
+    dealt = dealt.select("fingerprint", F.xxhash64("masked", "shared", pair).alias("group"))
+    tasks = max(codes.sparkSession.sparkContext.defaultParallelism, codes.count() * len(masks) // 2_000_000 + 1)
 
     def search(batches):
         held = [(b.column("fingerprint").to_numpy(), b.column("group").to_numpy()) for b in batches]

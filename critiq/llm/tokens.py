@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -35,6 +36,11 @@ class Encoder:
         plain = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.by_word = plain("a b\n") == plain("a") + plain("b")
         self.known: dict[bytes, bytes] = {}
+        letters = lambda word: [token.id for token in self.tokenizer.model.tokenize(word.lower())]
+        self.by_letters = self.by_word and all(
+            plain(word + mark) == letters(word) + plain(mark)
+            for word in ("a", "Of", "THE", "Xylophones", "zqxj") for mark in ("", ".", ",")
+        )
         self.chunk = lru_cache(CHUNKS_HELD)(self.ids)
         self.joins_cleanly = lru_cache(CHUNKS_HELD)(self._joins_cleanly)
 
@@ -58,11 +64,33 @@ class Encoder:
         except KeyError:
             if len(self.known) > WORDS_HELD:
                 self.known.clear()
-            new = [w for w in set(words) if w not in self.known]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, self.packed(e.ids)) for w, e in zip(new, found))
+            self._learn({w for w in words if w not in self.known})
             return b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, new: set[bytes]) -> None:
+        """Looks up new words.
+
+        If the tokenizer lower-cases text and separates letters from a following full stop or comma, a word is looked up
+        without its case and such marks. What is then left of a-z alone skips the tokenizer's text handling, which takes
+        most of its time, and goes to its merge model directly.
+        """
+        marked = []
+        if self.by_letters:
+            tokenize, known = self.tokenizer.model.tokenize, self.known
+            for word in list(new):
+                body = word.rstrip(b".,")
+                core = body.lower()
+                if core.isalpha() and core not in known:
+                    known[core] = array("I", [token.id for token in tokenize(core.decode())]).tobytes()
+                if core.isalpha() or body.decode()[-1:].isalpha():
+                    new.discard(word)
+                    new.update(part for part in (core, word[len(body) :]) if part and part not in known)
+                    marked.append((word, core, word[len(body) :]))
+        self.known[b""] = b""
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
+        self.known.update((word, self.known[core] + self.known[marks]) for word, core, marks in marked)
+
     def _joins_cleanly(self, before: bytes, after: bytes) -> bool:
         encode = lambda text: self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
         return encode(before + after) == encode(before) + encode(after)
