@@ -8,9 +8,10 @@ must close and be followed by a comma or the end of the line. Everything here
 runs inside the JVM (regular expressions and higher-order array functions), so
 lines are parsed where they are read, with no Python in the loop.
 
-The patterns avoid nested alternation inside repetition (``(a|b)*``), which the
-Java regex engine matches recursively and which overflows its stack on long
-quoted texts; ``[^"]*(?:""[^"]*)*`` only recurses once per doubled quote.
+All repetitions are possessive (``*+``). A field can be read in one way only, so
+nothing is lost by never stepping back, and the Java regex engine then matches
+them in a loop. Plain repetitions of groups recurse, and overflow the stack on
+lines with thousands of fields or doubled quotes.
 """
 
 from __future__ import annotations
@@ -22,12 +23,12 @@ BOM = "\ufeff"
 
 # One field: quoted (quotes doubled inside), or a possibly empty run without
 # commas that does not start with a quote (later quotes are literal).
-_QUOTED = r'"[^"]*(?:""[^"]*)*"'
-_PLAIN = r'(?:[^,"][^,]*)?'
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_PLAIN = r'(?:[^,"][^,]*+)?+'
 _FIELD = rf"(?:{_QUOTED}|{_PLAIN})"
 
 # A whole well-formed line.
-WELL_FORMED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*\z"
+WELL_FORMED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 # One field with its leading separator; group 1 is the raw field. Lines are
 # tokenized with a comma put in front, so every token starts with a comma and

@@ -124,7 +124,7 @@ def rolling_rating(valid: DataFrame, days: int = 7) -> DataFrame:
     single task has to hold the whole calendar.
     """
     daily = valid.groupBy(epoch_day("timestamp").alias("d")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("decimal(19,0)")).alias("s")
     )
     spread = daily.select(
         F.explode(F.sequence(F.col("d"), F.col("d") + F.lit(days - 1))).alias("d"), "n", "s"

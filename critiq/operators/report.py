@@ -52,7 +52,7 @@ def report_parts(
         _sorted_list("rank", F.struct("username", "numRatings"), "users")
     )
     ratings = digest.groupBy(*by).agg(
-        (F.sum(F.col("rating") * F.col("_n")).cast("double") / F.sum("_n").cast("double")).alias("mean"),
+        (F.sum(F.col("rating").cast("decimal(19,0)") * F.col("_n").cast("decimal(19,0)")).cast("double") / F.sum("_n").cast("double")).alias("mean"),
         F.min("rating").alias("min"),
         F.max("rating").alias("max"),
     )

@@ -9,14 +9,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from critiq.operators.validate import flag_reviews
 from critiq.plans.review_job import read_report, run_csv_review_job, run_review_job, write_report_outputs
 from critiq.schema import CSV_FIELDS
-from critiq.session import new_run_dir
+from critiq.session import new_run_dir, stored
 from critiq.sources.review_csv import accepted_reviews, rejected_records, scan_review_lines
 from critiq.sources.tables import read_table, table_path
 
@@ -54,16 +53,12 @@ def run_combined_report(
     Valid reviews and accepted CSV records form one bag; the rejects of both
     inputs go to one error log.
     """
-    flagged = flag_reviews(reviews).persist(StorageLevel.MEMORY_AND_DISK)
-    records = scan_review_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid = flagged.where(F.col("error").isNull()).select(*CSV_FIELDS, "timestamp")
-        bag = valid.unionByName(accepted_reviews(records))
-        rejects = [flagged.where(F.col("error").isNotNull()), rejected_records(records)]
-        write_report_outputs(bag, rejects, output_dir, error_dir)
-    finally:
-        flagged.unpersist()
-        records.unpersist()
+    flagged = flag_reviews(reviews)
+    records = stored(scan_review_lines(lines), "csv-records")
+    valid = flagged.where(F.col("error").isNull()).select(*CSV_FIELDS, "timestamp")
+    bag = valid.unionByName(accepted_reviews(records))
+    rejects = [flagged.where(F.col("error").isNotNull()), rejected_records(records)]
+    write_report_outputs(bag, rejects, output_dir, error_dir)
     return read_report(spark, output_dir)
 
 

@@ -5,16 +5,15 @@ writes the rejected rows as ``date,reason`` lines to an error-log folder, and
 writes the four-part report as one compact JSON document per line to an output
 folder. Both writes overwrite, so a rerun replaces the previous outputs.
 
-The flagged frame feeds five consumers (the error log and four analyses), so
-it is persisted once and released when both writes are done; without that,
-Spark would scan and validate the input once per consumer.
+The input is scanned once for the log and twice for the report. Nothing is cached:
+validation is cheap, and filling a cache with the input would cost more than
+reading its few columns again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from critiq.functions.dates import window_start
 from critiq.operators.report import build_report, report_json
 from critiq.operators.validate import flag_reviews
 from critiq.schema import CSV_FIELDS, REPORT_SCHEMA
+from critiq.session import stored
 from critiq.sources.review_csv import (
     accepted_reviews,
     line_sources,
@@ -77,21 +77,16 @@ def run_review_job(
     ``window_start`` key) instead of one over all rows. ``distinct_reviews``
     keeps one copy of reviews whose eight fields are equal.
     """
-    # Only the eight review fields reach the cache; outputs need nothing else.
-    reviews = spark.read.parquet(input_path).select(*CSV_FIELDS)
-    flagged = flag_reviews(reviews).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid = flagged.where(F.col("error").isNull()).drop("error")
-        rejected = flagged.where(F.col("error").isNotNull())
-        if distinct_reviews:
-            valid = valid.dropDuplicates(list(CSV_FIELDS))
-        by: list[str] = []
-        if windowed:
-            valid = valid.withColumn("window_start", window_start("timestamp"))
-            by = ["window_start"]
-        write_report_outputs(valid, [rejected], output_dir, error_dir, by, n_helpful, n_users)
-    finally:
-        flagged.unpersist()
+    flagged = flag_reviews(spark.read.parquet(input_path).select(*CSV_FIELDS))
+    valid = flagged.where(F.col("error").isNull()).drop("error")
+    rejected = flagged.where(F.col("error").isNotNull())
+    if distinct_reviews:
+        valid = valid.dropDuplicates(list(CSV_FIELDS))
+    by: list[str] = []
+    if windowed:
+        valid = valid.withColumn("window_start", window_start("timestamp"))
+        by = ["window_start"]
+    write_report_outputs(valid, [rejected], output_dir, error_dir, by, n_helpful, n_users)
     return read_report(spark, output_dir, [("window_start", "bigint")] if windowed else [])
 
 
@@ -102,27 +97,22 @@ def run_csv_review_job(
     error_dir: str,
     n_helpful: int = 10,
     n_users: int = 5,
+    windowed: bool = False,
 ) -> DataFrame:
     """Runs the job from raw CSV files and returns the written report.
 
     Every file under ``input_dir`` is read; columns bind by header name and the
     job fails if files disagree on column order. Empty fields are empty strings.
-    The files are scanned once: the scanned lines (with their scan ids) are
-    kept for line numbering and header binding, and the parsed records for
-    the two outputs.
+    The parsed records are stored once in the shared folder, and both outputs are
+    made from them. ``windowed`` writes one report per 12-hour event-time window.
     """
     scanned = line_sources(spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
                            .text(input_dir)).withColumn("_id", F.monotonically_increasing_id())
-    scanned = scanned.persist(StorageLevel.MEMORY_AND_DISK)
-    records = None
-    try:
-        records = scan_review_lines(number_scanned_lines(scanned)).persist(StorageLevel.MEMORY_AND_DISK)
-        write_report_outputs(
-            accepted_reviews(records), [rejected_records(records)], output_dir, error_dir,
-            (), n_helpful, n_users,
-        )
-    finally:
-        if records is not None:
-            records.unpersist()
-        scanned.unpersist()
-    return read_report(spark, output_dir)
+    records = stored(scan_review_lines(number_scanned_lines(scanned)), "csv-records")
+    valid = accepted_reviews(records)
+    by: list[str] = []
+    if windowed:
+        valid = valid.withColumn("window_start", window_start("timestamp"))
+        by = ["window_start"]
+    write_report_outputs(valid, [rejected_records(records)], output_dir, error_dir, by, n_helpful, n_users)
+    return read_report(spark, output_dir, [("window_start", "bigint")] if windowed else [])

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,19 +72,16 @@ def csv_lines(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _with_header(batches):
-    yield pd.DataFrame({"value": [CSV_HEADER]})
-    yield from batches
-
-
 def write_reviews_csv(reviews: DataFrame, path: str) -> None:
     """Writes the eight review fields as headered UTF-8 CSV files.
 
-    Lines are built with column functions; each output file (one per partition)
-    starts with the header, added as the partition's first batch.
+    Each partition becomes one file, whatever limit the session sets on a file's
+    rows, and its first line gets the header put in front.
     """
-    lines = csv_lines(reviews).mapInPandas(_with_header, "value string")
-    lines.write.mode("overwrite").text(path)
+    row_in_partition = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    header = F.when(row_in_partition == 0, F.lit(CSV_HEADER + "\n")).otherwise("")
+    lines = csv_lines(reviews).select(F.concat(header, "value").alias("value"))
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
 
 
 def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:

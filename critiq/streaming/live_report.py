@@ -57,7 +57,7 @@ def keyed_counts(valid: DataFrame) -> DataFrame:
     )
     exploded = valid.select(F.explode(keys).alias("k"), "rating").select("k.kind", "k.key", "rating")
     return exploded.groupBy("kind", "key").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"),
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("decimal(28,0)")).alias("s"),
         F.min("rating").alias("lo"), F.max("rating").alias("hi"),
     )
 
@@ -163,12 +163,12 @@ def _report_docs(
     A version of None means the other stream's newest committed one; within a
     batch the stream passes its own fresh (not yet committed) version.
     """
-    spark = counts_tables.spark
     c = counts_version if counts_version is not None else counts_tables.last_committed()
     r = rows_version if rows_version is not None else rows_tables.last_committed()
-    ratings = counts_tables.read("ratings", c, RATINGS_DDL)
-    if c is None:
-        ratings = spark.createDataFrame([(0, None, None, None)], RATINGS_DDL)
+    # A total over all keys always gives a row, also when no review was valid yet.
+    ratings = counts_tables.read("ratings", c, RATINGS_DDL).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.sum("s").alias("s"), F.min("lo").alias("lo"), F.max("hi").alias("hi")
+    )
     report = report_from_state(
         counts_tables.read("top_users", c, USERS_DDL),
         counts_tables.read("ratios", c, RATIOS_DDL),

@@ -102,7 +102,7 @@ def streaming_window_counts(
 
 USERS_DDL = "username string, n bigint"
 RATIOS_DDL = "doRecommend string, n bigint"
-RATINGS_DDL = "n bigint, s bigint, lo bigint, hi bigint"
+RATINGS_DDL = "n bigint, s decimal(38,0), lo bigint, hi bigint"
 HELPFUL_DDL = (
     "manufacturer string, date string, doRecommend string, numHelpful bigint, rating bigint, "
     "text string, title string, username string, timestamp bigint"

@@ -31,7 +31,9 @@ class VersionedTables:
         """The newest committed batch id (below ``before`` when given)."""
         try:
             commits = self.spark.read.parquet(self._path("_commits"))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         if before is not None:
             commits = commits.where(F.col("batch_id") < before)

@@ -69,3 +69,11 @@ def test_components_match_union_find(spark):
     tx = spark.createDataFrame(rows, SCHEMA)
     got = {r.account: r.component for r in T.transfer_components(tx).collect()}
     assert got == _components_by_union_find(rows)
+
+
+def test_components_of_a_long_valley_of_accounts(spark):
+    # Names fall to the middle and rise again, so the smallest one is far from both ends.
+    names = [f"n{abs(1500 - i):05d}{'r' if i > 1500 else 'l'}" for i in range(3001)]
+    rows = [(i, a, b, "x", 1.0) for i, (a, b) in enumerate(zip(names, names[1:]))]
+    found = T.transfer_components(spark.createDataFrame(rows, SCHEMA)).select("component").distinct().collect()
+    assert [r.component for r in found] == [min(names)]
