@@ -11,8 +11,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from critiq.llm.tables import merge_linked, stored, with_results
+from critiq.llm.tables import merge_linked, with_results
 from critiq.operators.components import connected_components
+from critiq.session import stored
 
 FANOUT = 16
 PAIRS_AT_ONCE = 1 << 20

@@ -1,4 +1,4 @@
-"""Shared steps of the corpus operators: stored tables and text columns."""
+"""Shared steps of the corpus operators: columns made in Python, joined sets."""
 
 from __future__ import annotations
 
@@ -9,20 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from critiq.session import new_run_dir
-
-
-def stored(table: DataFrame, label: str) -> DataFrame:
-    """``table`` written once to the cluster's shared folder and read back.
-
-    Later steps then agree on its rows whatever executors are lost, and read
-    only the columns they need.
-    """
-    spark = table.sparkSession
-    folder = new_run_dir(spark, label)
-    table.write.parquet(folder)
-    return spark.read.schema(table.schema).parquet(folder)
-
 
 def with_results(
     table: DataFrame,

@@ -9,8 +9,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from critiq.llm.tables import merge_linked, stored
+from critiq.llm.tables import merge_linked
 from critiq.operators.components import connected_components
+from critiq.session import stored
 
 #: Added to distance bounds, far above the rounding error of a distance between unit vectors.
 SLACK = 1e-6
