@@ -79,10 +79,10 @@ class Encoder:
             tokenize, known = self.tokenizer.model.tokenize, self.known
             for word in list(new):
                 body = word.rstrip(b".,")
-                core = body.lower()
+                core = body.lower() if body.isalpha() else body
                 if core.isalpha() and core not in known:
                     known[core] = array("I", [token.id for token in tokenize(core.decode())]).tobytes()
-                if core.isalpha() or body.decode()[-1:].isalpha():
+                if core.isalpha() or body.decode()[-1:].lower().isalpha():
                     new.discard(word)
                     new.update(part for part in (core, word[len(body) :]) if part and part not in known)
                     marked.append((word, core, word[len(body) :]))
