@@ -20,29 +20,32 @@ BOILERPLATE = [
 ]
 
 
-def repeated_window_words(words: Column, width: int = 3) -> Column:
-    """Words inside ``width``-word windows that occur twice or more in ``words``.
+def count_repeated_words(docs: DataFrame, words: str, count: str, width: int = 3) -> DataFrame:
+    """Adds how many words lie inside ``width``-word windows that occur twice or more in ``words``.
 
     Windows are compared by 64-bit hash. Sorting the hashes brings equal windows
     together; the words they cover are then counted from the sorted positions.
+    Each step is a column of its own, so that Spark computes it once per row.
     """
-    n = F.size(words)
-    windows = words
-    for ahead in range(2, width + 1):
-        windows = F.zip_with(windows, F.slice(words, F.lit(ahead), n), lambda a, b: F.xxhash64(a, b))
-    windows = F.slice(windows, F.lit(1), F.greatest(n - width + 1, F.lit(0)))
-    placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0)).otherwise(_covered(placed, width))
-
-
-def _covered(placed: Column, width: int) -> Column:
     follower = lambda items: F.slice(items, F.lit(2), F.size(items))
+    windows = F.col(words)
+    for ahead in range(2, width + 1):
+        windows = F.zip_with(windows, F.slice(words, F.lit(ahead), F.size(words)), lambda a, b: F.xxhash64(a, b))
+    complete = F.slice(windows, F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(0)))
+    placed = F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     same = F.zip_with(
-        placed, follower(placed), lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])).otherwise(F.array())
+        "_placed", follower("_placed"), lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])).otherwise(F.array())
+    )
+    steps = F.zip_with(
+        "_starts", follower("_starts"), lambda a, b: F.least(F.coalesce(b - a, F.lit(width)), F.lit(width))
+    )
+    return (
+        docs.withColumn("_windows", complete)
+        .withColumn("_placed", F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), placed))
+        .withColumn("_starts", F.sort_array(F.array_distinct(F.flatten(same))))
+        .withColumn(count, F.coalesce(F.aggregate(steps, F.lit(0), lambda total, step: total + step), F.lit(0)).cast("bigint"))
+        .drop("_windows", "_placed", "_starts")
     )
-    starts = F.sort_array(F.array_distinct(F.flatten(same)))
-    steps = F.zip_with(starts, follower(starts), lambda a, b: F.least(F.coalesce(b - a, F.lit(width)), F.lit(width)))
-    return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
 
 def line_passes(line: Column) -> Column:
@@ -82,9 +85,8 @@ def clean_lines(docs: DataFrame, text: str = "text", least_left: float = 0.5) ->
         "n_words": F.size("_words").cast("bigint"),
         "word_chars": F.length(F.array_join("_words", "")).cast("bigint"),
         "n_symbols": F.regexp_count(body, F.lit(SYMBOLS)).cast("bigint"),
-        "n_repeat_words": repeated_window_words(F.col("_words")).cast("bigint"),
     })
-    judged = counted.withColumns({
+    judged = count_repeated_words(counted, "_words", "n_repeat_words").withColumns({
         "n_dup_lines": (F.size("_worded") - F.size(F.array_distinct("_worded"))).cast("bigint"),
         "base_failed": (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50),
         "clean_text": F.array_join("_passed", "\n"),

@@ -140,32 +140,27 @@ def score_quality(
     threshold: float = 0.3,
     class_prior: float | None = None,
 ) -> DataFrame:
-    """``docs`` with ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on).
+    """``docs`` without ``text``, with ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on).
 
     Rows labelled 1 are the trusted positives; everything else counts as unlabelled. Rows whose key has a
     CRC-32 divisible by 5 are held out: neither their labels nor their texts are learned from. Without
     ``class_prior``, the share of good documents is estimated from the labels that may be used, or taken as a half
     where there are none. Texts that are NULL count as empty and get a score like any other; with several labels for
-    a key the smallest counts. Columns of the result's names in ``docs`` are replaced.
+    a key the smallest counts. Texts are read once, and all later steps use their stored traits. Columns of the result's names in ``docs`` are replaced.
     """
-    held_out = F.coalesce(F.crc32(F.col(key).cast("string")) % 5 == 0, F.lit(False))
     body = F.coalesce(F.col(text), F.lit(""))
-    kept = [c for c in docs.columns if c.lower() not in ("held_out", "score", "predicted")]
-    worded = docs.select(*kept).withColumn("_words", F.array_remove(F.split(body, r"[\x20\x09-\x0D]+"), ""))
+    kept = [c for c in docs.columns if c.lower() not in ("held_out", "score", "predicted", text.lower())]
+    worded = docs.withColumn("_words", F.array_remove(F.split(body, r"[\x20\x09-\x0D]+"), ""))
     named = {f"_{name}": value for name, value in traits(body, F.col("_words")).items()}
-    measured = stored(worded.select(F.col(key).alias("_key"), *[v.alias(k) for k, v in named.items()]), "traits")
+    held_out = F.coalesce(F.crc32(F.col(key).cast("string")) % 5 == 0, F.lit(False))
+    measured = stored(worded.select(*kept, held_out.alias("held_out"), *[v.alias(k) for k, v in named.items()]), "traits")
     usable = labels.select(F.col(key).alias("_key"), F.col(label).alias("_label")).where(
         F.col("_label").isNotNull() & (F.crc32(F.col("_key").cast("string")) % 5 != 0)
     ).groupBy("_key").agg(F.min("_label").alias("_label"))
     if class_prior is None:
         class_prior = usable.agg(F.avg((F.col("_label") == 1).cast("double"))).first()[0]
         class_prior = 0.5 if class_prior is None else class_prior
-    seen = measured.where(F.coalesce(F.crc32(F.col("_key").cast("string")) % 5 != 0, F.lit(True)))
-    model = fit(
-        seen.join(usable, "_key", "left").select(*named, F.coalesce(F.col("_label") == 1, F.lit(False)).alias("trusted")),
-        class_prior,
-    )
-    scored = worded.withColumns(named).withColumn("_place", model.place()).withColumn("score", model.score(F.col("_place")))
-    return scored.select(*kept, held_out.alias("held_out"), "score").withColumn(
-        "predicted", (F.col("score") >= threshold).cast("int")
-    )
+    seen = measured.where("not held_out").join(usable, F.col(key) == F.col("_key"), "left")
+    model = fit(seen.select(*named, F.coalesce(F.col("_label") == 1, F.lit(False)).alias("trusted")), class_prior)
+    scored = measured.withColumn("_place", model.place()).withColumn("score", model.score(F.col("_place")))
+    return scored.select(*kept, "held_out", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
