@@ -82,19 +82,26 @@ def watermarked_window_counts(
     the newest valid event time of all earlier deliveries minus ``delay``; a row
     is kept when its window ends after that watermark.
 
-    The per-delivery newest event time is an aggregate keyed by delivery; the
-    running maximum over earlier deliveries is an ordered scan over one row
-    per delivery (metadata-sized, independent of the review count).
+    The newest event time before a delivery is the larger of two: that of all
+    earlier days of arrival, found from one row per day, and that of earlier
+    deliveries of its own day. Repeated rows are recognised by a 256-bit digest,
+    so that texts are not shuffled.
     """
-    distinct_valid = valid.dropDuplicates(all_reviews.columns)
-    arriving = distinct_valid.join(
+    digest = F.sha2(F.to_json(F.struct(*all_reviews.columns)), 256)
+    distinct_valid = valid.select("source_file", "timestamp", digest.alias("_digest")).distinct()
+    arriving = distinct_valid.drop("_digest").join(
         files.select(F.col("file_name").alias("source_file"), "delivery_id", "delivered_at"),
         "source_file",
     )
     newest = arriving.groupBy("delivery_id", "delivered_at").agg(F.max("timestamp").alias("_newest"))
-    order = Window.orderBy("delivered_at", "delivery_id").rowsBetween(Window.unboundedPreceding, -1)
-    marks = newest.select(
-        "delivery_id", (F.max("_newest").over(order) - F.lit(delay)).alias("_watermark")
+    newest = newest.withColumn("_day", F.floor(instant_seconds("delivered_at") / SECONDS_PER_DAY))
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    days = newest.groupBy("_day").agg(F.max("_newest").alias("_top")).select(
+        "_day", F.max("_top").over(before(Window.orderBy("_day"))).alias("_earlier_days")
+    )
+    same_day = F.max("_newest").over(before(Window.partitionBy("_day").orderBy("delivered_at", "delivery_id")))
+    marks = newest.withColumn("_same_day", same_day).join(days, "_day").select(
+        "delivery_id", (F.greatest("_same_day", "_earlier_days") - F.lit(delay)).alias("_watermark")
     )
     # Deliveries without valid rows do not move the watermark; they have no
     # rows to classify either, so they need no mark of their own.

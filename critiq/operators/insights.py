@@ -16,6 +16,7 @@ from critiq.functions.dates import epoch_day, iso_weekday, utc_day, utc_month
 from critiq.functions.text import NON_WORD, char_length, fold_username
 from critiq.operators.reviews import percent_of, ranked_top, reviewer_order
 from critiq.schema import CSV_FIELDS, REVIEW_RECORD_FIELDS
+from critiq.session import stored
 
 def _count(alias: str = "reviews") -> Column:
     return F.count(F.lit(1)).alias(alias)
@@ -44,14 +45,21 @@ def manufacturer_overview(valid: DataFrame) -> DataFrame:
 def manufacturer_rating_rank(valid: DataFrame) -> DataFrame:
     """Makers ranked by mean rating; equal means share a rank, gaps follow.
 
-    Equal fractions give equal doubles (both are correctly rounded quotients of
-    the same exact value), so ranking by the double mean ties exactly the equal
-    fractions. The ranking window sees one row per maker, not per review.
+    Means are compared exactly, as a whole part and 36 decimal digits by long
+    division: two different means of up to 10^18 reviews each differ within
+    these. The ranking window sees one row per maker, not per review.
     """
-    makers = valid.groupBy("manufacturer").agg(_count(), _mean())
-    return makers.withColumn(
-        "rank", F.rank().over(Window.orderBy(F.col("mean").desc())).cast("int")
+    total, digits = F.sum(F.col("rating").cast("decimal(19,0)")).cast("decimal(38,0)"), F.lit(10**18).cast("decimal(19,0)")
+    exact = lambda value: value.cast("decimal(38,0)")
+    quotient = lambda dividend: exact((dividend - F.pmod(dividend, F.col("_n"))) / F.col("_n"))
+    makers = (
+        valid.groupBy("manufacturer").agg(_count(), _mean(), total.alias("_total"))
+        .withColumn("_n", F.col("reviews").cast("decimal(19,0)"))
+        .withColumn("_rest", exact(F.pmod("_total", "_n")) * digits)
+        .withColumn("_further", exact(F.pmod("_rest", "_n")) * digits)
     )
+    order = [quotient(F.col(c)).desc() for c in ("_total", "_rest", "_further")]
+    return makers.select("manufacturer", "reviews", "mean", F.rank().over(Window.orderBy(*order)).cast("int").alias("rank"))
 
 
 def manufacturer_monthly_ratings(valid: DataFrame) -> DataFrame:
@@ -167,10 +175,13 @@ def first_review_per_user(valid: DataFrame) -> DataFrame:
         F.col("text").alias("k3"), F.col("rating").alias("k4"),
         F.col("doRecommend").alias("k5"), F.col("manufacturer").alias("k6"),
         F.bitwise_not("numHelpful").alias("k7"),
-        F.struct(*REVIEW_RECORD_FIELDS).alias("r"),
     )
-    first = valid.groupBy("username").agg(F.min(key).alias("m"))
-    return first.select(*[F.col("m.r")[c].alias(c) for c in REVIEW_RECORD_FIELDS])
+    first = valid.groupBy("username").agg(F.min(key).alias("m")).select(
+        "username", F.col("m.k0").alias("timestamp"), F.col("m.k1").alias("date"), F.col("m.k2").alias("title"),
+        F.col("m.k3").alias("text"), F.col("m.k4").alias("rating"), F.col("m.k5").alias("doRecommend"),
+        F.col("m.k6").alias("manufacturer"), F.bitwise_not("m.k7").alias("numHelpful"),
+    )
+    return first.select(*REVIEW_RECORD_FIELDS)
 
 
 def reviewer_sessions(valid: DataFrame, gap: int = 30 * 86400, chunk: int = 1 << 22) -> DataFrame:
@@ -301,22 +312,34 @@ def word_frequencies(valid: DataFrame, n: int = 100) -> DataFrame:
 
 
 def duplicate_reviews(reviews: DataFrame) -> DataFrame:
-    """Sets of rows equal in all eight fields (NULL equals NULL), with sizes."""
-    groups = reviews.groupBy(*CSV_FIELDS).agg(
+    """Sets of rows equal in all eight fields (NULL equals NULL), with sizes.
+
+    Hashes that occur once are ruled out first. Those that repeat are stored, so
+    Spark knows their size and, if they are few, sends them to the rows; then only
+    rows that may have a copy are shuffled and compared.
+    """
+    hashed = reviews.withColumn("_hash", F.xxhash64(*CSV_FIELDS))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    groups = hashed.join(stored(repeated, "repeated-hashes"), "_hash", "left_semi").groupBy(*CSV_FIELDS).agg(
         F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("files")
     )
     return groups.where(F.col("copies") > 1)
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """One row per column: nulls, distinct values, empty strings, lengths, range."""
+    """One row per column: nulls, distinct values, empty strings, lengths, range.
+
+    Strings of 64 characters or more are told apart by a 256-bit digest, so that
+    long texts are not shuffled; as text the digest has 64 characters itself.
+    """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     specs = []
     for f in df.schema.fields:
         c, is_str = F.col(f"`{f.name}`"), isinstance(f.dataType, T.StringType)
         is_int = isinstance(f.dataType, (T.LongType, T.IntegerType))
         i = len(specs)
-        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), F.count_distinct(c).alias(f"d{i}")]
+        value = F.when(F.length(c) >= 64, F.sha2(c, 256)).otherwise(c) if is_str else c
+        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), F.count_distinct(value).alias(f"d{i}")]
         if is_str:
             aggs += [F.count_if(c == "").alias(f"e{i}"), F.max(char_length(c)).alias(f"x{i}")]
         if is_int:

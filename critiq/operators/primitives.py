@@ -85,6 +85,8 @@ def fixed_window(df: DataFrame, time_col: str = "event_time", seconds: int = HAL
 
 
 def reshuffle(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spreads rows evenly over partitions; the bag of rows is unchanged."""
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n)
+    """Spreads rows evenly over partitions; the bag of rows is unchanged.
+
+    Without ``partitions``, Spark chooses their number from the size of the data.
+    """
+    return df.repartition(partitions) if partitions else df.hint("rebalance")

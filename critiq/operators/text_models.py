@@ -11,15 +11,17 @@ the number of reviews.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, HashingTF, IDF, Normalizer, RegexTokenizer
+from pyspark.ml.feature import HashingTF, IDF, Normalizer, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from critiq.functions.text import NON_WORD
+from critiq.session import stored
+
 
 def _document(df: DataFrame) -> DataFrame:
     return df.withColumn("_doc", F.concat_ws(" ", F.col("title"), F.col("text")))
@@ -35,6 +37,14 @@ def _term_frequencies(num_features: int) -> PipelineModel:
     )
 
 
+def bounded_rows(train: DataFrame, most: int) -> DataFrame:
+    """``train``, or about ``most`` rows of it, chosen by a hash of file and line, if it has more."""
+    rows = train.count()
+    if rows <= most:
+        return train
+    return train.where(F.pmod(F.xxhash64("source_file", "source_line"), F.lit(rows)) < most)
+
+
 def _fit_on_terms(train: DataFrame, num_features: int, learner) -> PipelineModel:
     """Fits IDF weights and ``learner`` on term counts computed once.
 
@@ -57,14 +67,21 @@ def held_out(df: DataFrame, every: int = 5) -> tuple[DataFrame, DataFrame]:
     return df.where(~test), df.where(test)
 
 
-def recommend_from_text(valid: DataFrame, num_features: int = 1 << 16) -> DataFrame:
-    """Scores held-out reviews with P(doRecommend = 'TRUE') from a logistic model."""
+def recommend_from_text(
+    valid: DataFrame, num_features: int = 1 << 16, most_training_rows: int = 5_000_000
+) -> DataFrame:
+    """Scores held-out reviews with P(doRecommend = 'TRUE') from a logistic model.
+
+    The model learns from up to about ``most_training_rows`` labelled reviews;
+    every held-out review is scored.
+    """
     labelled = _document(valid.where(F.col("doRecommend").isin("TRUE", "FALSE"))).withColumn(
         "label", F.when(F.col("doRecommend") == "TRUE", 1.0).otherwise(0.0)
     )
     train, test = held_out(labelled)
     model = _fit_on_terms(
-        train, num_features, LogisticRegression(maxIter=25, regParam=0.001, elasticNetParam=0.0)
+        bounded_rows(train, most_training_rows), num_features,
+        LogisticRegression(maxIter=25, regParam=0.001, elasticNetParam=0.0),
     )
     scored = model.transform(test).withColumn("score", vector_to_array("probability")[1])
     return scored.select(
@@ -74,19 +91,23 @@ def recommend_from_text(valid: DataFrame, num_features: int = 1 << 16) -> DataFr
     )
 
 
-def rating_from_text(valid: DataFrame, num_features: int = 1 << 16) -> DataFrame:
+def rating_from_text(
+    valid: DataFrame, num_features: int = 1 << 16, most_training_rows: int = 5_000_000
+) -> DataFrame:
     """Predicts the star rating (1-5) of held-out reviews.
 
     A multinomial logistic model gives a distribution over the five ratings;
     the prediction is that distribution's median, the value that minimises
-    the expected absolute error.
+    the expected absolute error. The model learns from up to about
+    ``most_training_rows`` labelled reviews; every held-out review is scored.
     """
     labelled = _document(valid.where(F.col("rating").between(1, 5))).withColumn(
         "label", F.col("rating").cast("double")
     )
     train, test = held_out(labelled)
     model = _fit_on_terms(
-        train, num_features, LogisticRegression(maxIter=25, regParam=0.001, family="multinomial")
+        bounded_rows(train, most_training_rows), num_features,
+        LogisticRegression(maxIter=25, regParam=0.001, family="multinomial"),
     )
     scored = model.transform(test).withColumn("_p", vector_to_array("probability"))
     cumulative = F.transform(
@@ -100,42 +121,29 @@ def rating_from_text(valid: DataFrame, num_features: int = 1 << 16) -> DataFrame
     )
 
 
-def topic_clusters(valid: DataFrame, k: int = 8, vocabulary: int = 3000, top_words: int = 10) -> DataFrame:
+def topic_clusters(valid: DataFrame, k: int = 8, num_features: int = 1 << 16, top_words: int = 10) -> DataFrame:
     """Groups reviews into ``k`` topics by the words of their text.
 
-    Texts become L2-normalised TF-IDF vectors over the ``vocabulary`` most
-    frequent words, clustered with k-means (cosine-like on unit vectors).
-    Each review gets its topic and the topic's most weighted words. Texts are
-    tokenized once for all the fits and the tokens released afterwards; the
-    returned assignment tokenizes once more when it runs.
+    All words count: texts become L2-normalised TF-IDF vectors over hashed
+    words, clustered with k-means (cosine-like on unit vectors). Each review gets
+    its topic and the topic's top words: those in most of its reviews, weighted by
+    how rare they are elsewhere. Texts are tokenized once and their terms stored.
     """
     docs = valid.select("source_file", "source_line", F.col("text").alias("_doc"))
-    tokenizer = RegexTokenizer(inputCol="_doc", outputCol="_words", pattern=NON_WORD, toLowercase=True)
-    tokens = tokenizer.transform(docs).select("_words").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        weigh = Pipeline(
-            stages=[
-                CountVectorizer(inputCol="_words", outputCol="_tf", vocabSize=vocabulary, minDF=2),
-                IDF(inputCol="_tf", outputCol="_tfidf"),
-                Normalizer(inputCol="_tfidf", outputCol="features"),
-            ]
-        ).fit(tokens)
-        kmeans = KMeans(k=k, seed=7, maxIter=15, featuresCol="features", predictionCol="topic").fit(
-            weigh.transform(tokens)
-        )
-    finally:
-        tokens.unpersist()
-    featurizer = PipelineModel(stages=[tokenizer, *weigh.stages])
-    vectors = featurizer.transform(docs).select("source_file", "source_line", "features")
-    words = weigh.stages[0].vocabulary
-    topics = valid.sparkSession.createDataFrame(
-        [
-            (i, [words[j] for j in c.argsort()[::-1][:top_words] if c[j] > 0])
-            for i, c in enumerate(kmeans.clusterCenters())
-        ],
-        "topic int, topic_words array<string>",
+    terms = stored(_term_frequencies(num_features).transform(docs).drop("_doc"), "topic-terms")
+    idf = IDF(inputCol="_tf", outputCol="_tfidf").fit(terms)
+    vectors = Normalizer(inputCol="_tfidf", outputCol="features").transform(idf.transform(terms))
+    kmeans = KMeans(k=k, seed=7, maxIter=15, featuresCol="features", predictionCol="topic").fit(vectors)
+    assigned = stored(
+        kmeans.transform(vectors).select("source_file", "source_line", "_words", F.col("topic").cast("int")), "topics"
+    )
+    words = assigned.select("topic", F.explode(F.array_distinct("_words")).alias("word")).groupBy("topic", "word").count()
+    everywhere = F.sum("count").over(Window.partitionBy("word"))
+    weighted = words.withColumn("weight", F.col("count") * F.ln(F.lit(idf.numDocs + 1) / (everywhere + 1)))
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("weight"), "word"))
+    top = weighted.withColumn("place", place).where(F.col("place") <= top_words).groupBy("topic").agg(
+        F.array_sort(F.collect_list(F.struct("place", "word")))["word"].alias("topic_words")
     )
-    assigned = kmeans.transform(vectors).select("source_file", "source_line", F.col("topic").cast("int"))
-    return assigned.join(F.broadcast(topics), "topic").select(
-        "source_file", "source_line", "topic", "topic_words"
+    return assigned.join(F.broadcast(top), "topic", "left").select(
+        "source_file", "source_line", "topic", F.coalesce("topic_words", F.array().cast("array<string>")).alias("topic_words")
     )

@@ -26,18 +26,16 @@ def sum_per_key(pairs: DataFrame, key: str, value: str = "one", alias: str = "co
 
 
 def group_then_reduce(
-    pairs: DataFrame, key: str, value: str = "one", alias: str = "count", spread: int = 16
+    pairs: DataFrame, key: str, value: str = "one", alias: str = "count", list_bits: int = 13
 ) -> DataFrame:
     """Gathers the values of each key into lists, then reduces each list.
 
-    A key can hold a third of all rows, so values are gathered per
-    ``(key, slot)``, ``slot`` being the input partition folded into
-    ``spread`` buckets; a hot key's values are then split over up to
-    ``spread`` lists instead of one. The slot depends only on where a row was
-    read, so a recomputed task puts every row back in the same list. The
-    lists are reduced with ``aggregate`` and the per-slot results summed.
+    A key can hold a third of all rows, so its values go to many lists, each
+    made of at most ``2 ** list_bits`` neighbouring rows of one input
+    partition. The lists are reduced with ``aggregate`` and their results
+    summed.
     """
-    slot = F.pmod(F.spark_partition_id(), F.lit(spread))
+    slot = F.shiftright(F.monotonically_increasing_id(), list_bits)
     gathered = pairs.groupBy(key, slot.alias("_slot")).agg(F.collect_list(value).alias("_values"))
     reduced = gathered.select(
         key, F.aggregate("_values", F.lit(0).cast("bigint"), lambda acc, v: acc + v).alias("_part")

@@ -8,6 +8,8 @@ each time and keys are compared verbatim.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from critiq.plans.sql_common import (
     WINDOW_START_SQL,
 )
 from critiq.schema import HALF_DAY_SECONDS, REVIEW_RECORD_FIELDS
+from critiq.session import new_run_dir
+from critiq.sources.sinks import write_error_log
 from critiq.sources.tables import read_table
 
 HELPFUL_ORDER_SQL = (
@@ -57,8 +61,12 @@ FROM ({FLAGGED_REVIEWS_SQL}) WHERE error IS NOT NULL"""
 
 
 def error_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every rejected row as ``date, error, line`` plus where it came from."""
+    """Every rejected row as ``date, error, line`` plus where it came from.
+
+    The lines are also written as a text folder, the error log.
+    """
     rejected = rejected_reviews(load_reviews(spark, tables_dir))
+    write_error_log(os.path.join(new_run_dir(spark, "error_log"), "errors"), rejected)
     return error_log_rows(rejected, ("source_file", "source_line"))
 
 

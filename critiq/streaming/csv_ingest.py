@@ -1,8 +1,8 @@
 """Loading newly arrived review CSV files into a typed table, once per file name.
 
 Files land in a folder; a file stream picks up new ones. Each micro-batch
-skips file names loaded by earlier batches (and keeps one delivery of a name
-arriving twice in one batch), parses the rest as in
+skips file names loaded by earlier batches (and keeps the delivery with the
+smallest path of a name arriving twice in one batch), parses the rest as in
 :mod:`critiq.sources.review_csv`, and writes three outputs under its batch id:
 the parsed records, the ``date,reason`` lines of rejected records, and the
 file names it loaded. Later batches read the committed names to skip repeat
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from critiq.functions.formats import error_line
+from critiq.session import stored
 from critiq.sources.review_csv import (
     RECORD_COLUMNS,
     bind_header,
@@ -57,22 +58,23 @@ def _loaded_names(spark: SparkSession, tables: VersionedTables, upto: int | None
 
 def ingest_batch(spark: SparkSession, tables: VersionedTables, scanned: DataFrame, batch_id: int) -> None:
     prev = tables.last_committed(before=batch_id)
-    # Ids are taken once, on the batch's own scan, and kept with the lines.
-    scanned = scanned.withColumn("_id", F.monotonically_increasing_id()).persist()
-    try:
-        # One delivery per new file name: the first path seen for it.
-        paths = scanned.groupBy("file_name").agg(F.min("_path").alias("_path"))
-        fresh = paths.join(_loaded_names(spark, tables, prev), "file_name", "left_anti")
-        lines = number_scanned_lines(scanned.join(fresh.select("_path"), "_path", "left_semi"))
-        headers = lines.where(F.col("line_no") == 1).select(clean_header("line").alias("header"))
-        records = parse_data_lines(lines.where(F.col("line_no") > 1), bind_header(headers))
-        tables.write("records", records.select(*RECORD_COLUMNS), batch_id)
-        rejects = rejected_records(records)
-        tables.write("errors", rejects.select(error_line("date", "error").alias("value")), batch_id)
-        tables.write("loaded", fresh.select("file_name"), batch_id)
-        tables.commit(batch_id)
-    finally:
-        scanned.unpersist()
+    # Ids are taken once, on the batch's own scan, and stored with the lines.
+    scanned = stored(scanned.withColumn("_id", F.monotonically_increasing_id()), "ingest-lines")
+    # One delivery per new file name: the first path seen for it.
+    paths = scanned.groupBy("file_name").agg(F.min("_path").alias("_path"))
+    fresh = paths.join(_loaded_names(spark, tables, prev), "file_name", "left_anti")
+    lines = number_scanned_lines(scanned.join(fresh.select("_path"), "_path", "left_semi"))
+    # The header of earlier batches binds this one too: files of one table must agree on it.
+    headers = lines.where(F.col("line_no") == 1).select(clean_header("line").alias("header"))
+    headers = headers.union(tables.read("header", prev, "header string")).distinct()
+    tables.write("header", headers, batch_id)
+    columns = bind_header(tables.read("header", batch_id, "header string"))
+    records = parse_data_lines(lines.where(F.col("line_no") > 1), columns)
+    tables.write("records", records.select(*RECORD_COLUMNS), batch_id)
+    rejects = rejected_records(tables.read("records", batch_id, RECORD_DDL))
+    tables.write("errors", rejects.select(error_line("date", "error").alias("value")), batch_id)
+    tables.write("loaded", fresh.select("file_name"), batch_id)
+    tables.commit(batch_id)
 
 
 def start_csv_ingest(

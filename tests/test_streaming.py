@@ -106,7 +106,14 @@ def test_csv_ingest_loads_each_file_once_across_restarts(spark, scratch_dir):
     rows = sorted((r.file_name, r.line_no, r.error) for r in table.collect())
     assert rows == [("a.csv", 2, None), ("a.csv", 3, "bad_integer"), ("b.csv", 2, None)]
     errors = spark.read.parquet(os.path.join(work, "out", "errors")).collect()
-    assert [e.value for e in errors] == [",bad_integer".join(["2020-01-01T00:00:00.000Z", ""])]
+    assert [e.value for e in errors] == ["2020-01-01T00:00:00.000Z,bad_integer"]
+
+    # A later file with another column order would swap fields under the stored header.
+    os.makedirs(os.path.join(landing, "d4"))
+    with open(os.path.join(landing, "d4", "c.csv"), "w", encoding="utf-8") as fh:
+        fh.write("numHelpful,manufacturer,rating,text,title,username,doRecommend,date\n")
+    with pytest.raises(Exception, match="disagree on column order"):
+        ingest(spark, landing, work)
 
 
 def test_delivery_stream_matches_declarative_watermark_counts(spark, sf001, scratch_dir):
