@@ -21,6 +21,15 @@ CHUNK_BITS = 11
 GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, dtype=np.uint32)
 
 
+#: A word of Latin-1 letters in UTF-8, and the full stops and commas after it.
+LETTERS = re.compile(rb"((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([.,]*)")
+
+#: The characters that stand for bytes in byte-level vocabularies: bytes that print stand for themselves, and the others
+#: for the characters from 256 on, in order.
+PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in PRINTED)}
+
+
 class Encoder:
     """Encodes texts with a tokenizer file, as the tokenizer itself would.
 
@@ -36,10 +45,9 @@ class Encoder:
         plain = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.by_word = plain("a b\n") == plain("a") + plain("b")
         self.known: dict[bytes, bytes] = {}
-        letters = lambda word: [token.id for token in self.tokenizer.model.tokenize(word.lower())]
         self.by_letters = self.by_word and all(
-            plain(word + mark) == letters(word) + plain(mark)
-            for word in ("a", "Of", "THE", "Xylophones", "zqxj") for mark in ("", ".", ",")
+            self.packed(plain(word + mark)) == self._letter_ids(word.lower().encode()) + self.packed(plain(mark))
+            for word in ("a", "Of", "THE", "Xylophones", "zqxj", "Été", "ßÞÿ") for mark in ("", ".", ",")
         )
         self.chunk = lru_cache(CHUNKS_HELD)(self.ids)
         self.joins_cleanly = lru_cache(CHUNKS_HELD)(self._joins_cleanly)
@@ -64,32 +72,35 @@ class Encoder:
         except KeyError:
             if len(self.known) > WORDS_HELD:
                 self.known.clear()
-            self._learn({w for w in words if w not in self.known})
+            self._learn(set(words).difference(self.known))
             return b"".join(map(self.known.__getitem__, words))
 
     def _learn(self, new: set[bytes]) -> None:
         """Looks up new words.
 
-        If the tokenizer lower-cases text and separates letters from a following full stop or comma, a word is looked up
-        without its case and such marks. What is then left of a-z alone skips the tokenizer's text handling, which takes
-        most of its time, and goes to its merge model directly.
+        If the tokenizer lower-cases text and separates letters from a following full stop or comma, words of Latin
+        letters skip its text handling, which takes most of its time: their letters go to its merge model directly, once
+        for all cases and marks they come with.
         """
-        marked = []
+        known = self.known
+        known[b""] = b""
         if self.by_letters:
-            tokenize, known = self.tokenizer.model.tokenize, self.known
-            for word in list(new):
-                body = word.rstrip(b".,")
-                core = body.lower() if body.isalpha() else body
-                if core.isalpha() and core not in known:
-                    known[core] = array("I", [token.id for token in tokenize(core.decode())]).tobytes()
-                if core.isalpha() or body.decode()[-1:].lower().isalpha():
-                    new.discard(word)
-                    new.update(part for part in (core, word[len(body) :]) if part and part not in known)
-                    marked.append((word, core, word[len(body) :]))
-        self.known[b""] = b""
+            lettered = [match for match in map(LETTERS.fullmatch, new) if match]
+            new = new.difference([match[0] for match in lettered])
+            new.update({match[2] for match in lettered}.difference(known))
         found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
-        self.known.update((word, self.known[core] + self.known[marks]) for word, core, marks in marked)
+        known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
+        if self.by_letters:
+            for match in lettered:
+                core = match[1].decode().lower().encode()
+                if core not in known:
+                    known[core] = self._letter_ids(core)
+                known[match[0]] = known[core] + known[match[2]]
+
+    def _letter_ids(self, word: bytes) -> bytes:
+        """What the merge model makes of a lower-case word, whose bytes it takes as characters."""
+        characters = word.decode("latin-1").translate(BYTE_CHARACTERS)
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(characters)]).tobytes()
 
     def _joins_cleanly(self, before: bytes, after: bytes) -> bool:
         encode = lambda text: self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
