@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from array import array
 from functools import lru_cache
@@ -39,6 +40,8 @@ class Encoder:
     """
 
     def __init__(self, path: str):
+        # Spark runs a task per core already; the tokenizer's own threads would only compete with them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -88,8 +91,9 @@ class Encoder:
             lettered = [match for match in map(LETTERS.fullmatch, new) if match]
             new = new.difference([match[0] for match in lettered])
             new.update({match[2] for match in lettered}.difference(known))
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
+        if new:
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+            known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
         if self.by_letters:
             for match in lettered:
                 core = match[1].decode().lower().encode()
