@@ -95,6 +95,32 @@ def date_error(date: Column | str) -> Column:
     )
 
 
+#: A date and time that names one instant though it is not written as required: the groups are day, hour, minute,
+#: second, decimals and offset in hours.
+LOOSE_DATE = (
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[Tt ]([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9])(?:\.([0-9]+))?"
+    r"(?:[Zz]|([+-](?:0[0-9]|1[0-4])))\z"
+)
+
+
+def loose_epoch_seconds(date: Column | str) -> Column:
+    """Whole epoch seconds (UTC) of a loosely written date, NULL if it names no single instant or no real day."""
+    d = _col(date)
+    local = F.when(d.rlike(LOOSE_DATE), F.regexp_replace(d, LOOSE_DATE, "$1T$2:$3:$4Z").try_cast("timestamp"))
+    return F.unix_seconds(local) - F.coalesce(F.regexp_extract(d, LOOSE_DATE, 6).try_cast("bigint"), F.lit(0)) * 3600
+
+
+def utc_text(ts: Column | str, decimals: Column) -> Column:
+    """Epoch seconds as ``yyyy-MM-ddTHH:mm:ss.SSSZ``, with ``decimals`` cut or filled up to three digits.
+
+    NULL outside the years 0000 to 9999.
+    """
+    clock = F.pmod(_col(ts), F.lit(SECONDS_PER_DAY))
+    time = F.format_string("T%02d:%02d:%02d.", F.floor(clock / 3600), F.floor(clock / 60) % 60, clock % 60)
+    day = utc_day(ts)
+    return F.when(F.year(day).between(0, 9999), F.concat(day.cast("string"), time, F.rpad(decimals, 3, "0"), F.lit("Z")))
+
+
 def window_start(ts: Column | str, size: int = HALF_DAY_SECONDS) -> Column:
     """Start, in epoch seconds, of the epoch-aligned window holding ``ts``."""
     t = _col(ts).cast("bigint")

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from critiq.functions.dates import epoch_day, iso_weekday, utc_day, utc_month
 from critiq.functions.text import NON_WORD, char_length, fold_username
+from critiq.operators.primitives import attach_scalar
 from critiq.operators.reviews import percent_of, ranked_top, reviewer_order
 from critiq.schema import CSV_FIELDS, REVIEW_RECORD_FIELDS
 from critiq.session import stored
@@ -308,6 +309,76 @@ def word_frequencies(valid: DataFrame, n: int = 100) -> DataFrame:
     return ranked_top(counts, order, n).select(F.col("rank").cast("int"), "word", "count")
 
 
+def complaint_words(valid: DataFrame, n: int = 50) -> DataFrame:
+    """The ``n`` words that set reviews advising against a product apart, ranked.
+
+    ``gap`` is the share of such reviews that use the word minus the share of
+    recommending ones, in percentage points. Ranks compare exact fractions.
+    """
+    told = valid.where(F.col("doRecommend").isin("FALSE", "TRUE")).withColumn("no", F.col("doRecommend") == "FALSE")
+    totals = told.agg(F.count_if("no").alias("_no"), F.count_if(~F.col("no")).alias("_yes"))
+    words = F.array_distinct(F.transform(F.split("text", NON_WORD), F.lower))
+    used = told.select("no", F.explode(words).alias("word")).where(F.col("word") != "")
+    counts = used.groupBy("word").agg(F.count_if("no").alias("against"), F.count_if(~F.col("no")).alias("in_favour"))
+    whole = lambda c: F.col(c).cast("decimal(18,0)")
+    lead = whole("against") * whole("_yes") - whole("in_favour") * whole("_no")
+    ahead = attach_scalar(counts, totals).where("_no > 0 and _yes > 0").withColumn("_lead", lead).where("_lead > 0")
+    gap = (F.col("against") / F.col("_no") - F.col("in_favour") / F.col("_yes")) * 100
+    return ranked_top(ahead, [F.col("_lead").desc(), F.col("word").asc()], n).select(
+        F.col("rank").cast("int"), "word", "against", "in_favour", gap.alias("gap")
+    )
+
+
+def manufacturers_reviewed_together(valid: DataFrame) -> DataFrame:
+    """For each pair of makers, how many usernames reviewed both, and each of them.
+
+    A username that many people share adds one row per maker at most.
+    """
+    wrote = valid.select("username", F.col("manufacturer").alias("manufacturer_a")).distinct()
+    also = wrote.withColumnRenamed("manufacturer_a", "manufacturer_b")
+    pairs = wrote.join(also, "username").where("manufacturer_a < manufacturer_b")
+    reviewers = wrote.groupBy("manufacturer_a").agg(_count("reviewers_a"))
+    others = reviewers.toDF("manufacturer_b", "reviewers_b")
+    shared = pairs.groupBy("manufacturer_a", "manufacturer_b").agg(_count("shared"))
+    return shared.join(reviewers, "manufacturer_a").join(others, "manufacturer_b").select(
+        "manufacturer_a", "manufacturer_b", "shared", "reviewers_a", "reviewers_b"
+    )
+
+
+def manufacturer_rating_shifts(valid: DataFrame) -> DataFrame:
+    """The day that best splits each maker's ratings into two levels.
+
+    The best split leaves the least squared difference from the mean of either
+    side. Days whose result is within a billionth of the maker's whole squared
+    difference count as equal, and the earliest wins. Reviews are summed up per
+    maker and day first, so a maker's history is at most one row per day.
+    """
+    days = valid.groupBy("manufacturer", utc_day("timestamp").alias("shift_day")).agg(
+        _count("n"), F.sum(F.col("rating").cast("decimal(38,0)")).alias("total"),
+        (F.var_pop("rating") * F.count(F.lit(1))).alias("spread"), F.min("rating").alias("low"), F.max("rating").alias("high"),
+    )
+    maker = Window.partitionBy("manufacturer")
+    earlier = maker.orderBy("shift_day").rowsBetween(Window.unboundedPreceding, -1)
+    mean = lambda total, n: F.col(total).cast("double") / F.col(n)
+    splits = days.withColumns({
+        "reviews_before": F.sum("n").over(earlier), "total_before": F.sum("total").over(earlier),
+        "all_n": F.sum("n").over(maker), "all_total": F.sum("total").over(maker),
+        "varies": F.min("low").over(maker) < F.max("high").over(maker),
+    }).withColumns({
+        "reviews_after": F.col("all_n") - F.col("reviews_before"), "total_after": F.col("all_total") - F.col("total_before"),
+    }).withColumns({
+        "mean_before": mean("total_before", "reviews_before"), "mean_after": mean("total_after", "reviews_after"),
+        "whole": F.sum(F.col("spread") + F.col("n") * F.pow(mean("total", "n") - mean("all_total", "all_n"), F.lit(2))).over(maker),
+    })
+    # What a split takes off the whole squared difference.
+    gain = F.pow(F.col("mean_before") - F.col("mean_after"), F.lit(2)) * F.col("reviews_before") / F.col("all_n") * F.col("reviews_after")
+    best = splits.withColumn("gain", gain).withColumn("best", F.max("gain").over(maker)).where(
+        F.col("varies") & (F.col("best") - F.col("gain") < F.col("whole") * 1e-9)
+    )
+    found = ["shift_day", "reviews_before", "reviews_after", "mean_before", "mean_after"]
+    return best.groupBy("manufacturer").agg(F.min_by(F.struct(*found), "shift_day").alias("s")).select("manufacturer", "s.*")
+
+
 # -- all rows -------------------------------------------------------------------
 
 

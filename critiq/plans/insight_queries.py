@@ -312,3 +312,51 @@ def rating_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def review_topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid reviews grouped into topics by the words of their text."""
     return _text_models().topic_clusters(load_valid(spark, tables_dir))
+
+
+COMPLAINT_WORDS_SQL = f"""WITH told AS (SELECT doRecommend = 'FALSE' AS no, text FROM {V} WHERE doRecommend IN ('FALSE', 'TRUE')),
+  totals AS (SELECT count(*) FILTER (WHERE no) AS f, count(*) FILTER (WHERE NOT no) AS t FROM told),
+  used AS (SELECT no, unnest(list_distinct(list_transform(
+             regexp_split_to_array(text, '[^\\p{{L}}\\p{{Nd}}]+'), lambda w: lower(w)))) AS word FROM told),
+  counts AS (SELECT word, count(*) FILTER (WHERE no) AS against, count(*) FILTER (WHERE NOT no) AS in_favour
+             FROM used WHERE word <> '' GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY against * t - in_favour * f DESC, word) AS INTEGER) AS rank, word, against, in_favour,
+       100 * (against / f - in_favour / t) AS gap
+FROM counts, totals WHERE f > 0 AND t > 0 AND against * t > in_favour * f ORDER BY rank LIMIT 50"""
+
+
+def complaint_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty words most typical of reviews that advise against a product."""
+    return I.complaint_words(load_valid(spark, tables_dir))
+
+
+MANUFACTURERS_REVIEWED_TOGETHER_SQL = f"""WITH wrote AS (SELECT DISTINCT username, manufacturer FROM {V}),
+  sizes AS (SELECT manufacturer, count(*) AS reviewers FROM wrote GROUP BY manufacturer)
+SELECT a.manufacturer AS manufacturer_a, b.manufacturer AS manufacturer_b, count(*) AS shared,
+       any_value(sa.reviewers) AS reviewers_a, any_value(sb.reviewers) AS reviewers_b
+FROM wrote a JOIN wrote b ON a.username = b.username AND a.manufacturer < b.manufacturer
+JOIN sizes sa ON sa.manufacturer = a.manufacturer JOIN sizes sb ON sb.manufacturer = b.manufacturer
+GROUP BY ALL"""
+
+
+def manufacturers_reviewed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of makers with the reviewers they share."""
+    return I.manufacturers_reviewed_together(load_valid(spark, tables_dir))
+
+
+MANUFACTURER_RATING_SHIFTS_SQL = f"""WITH v AS (SELECT manufacturer, rating, {UTC_DAY_SQL} AS day FROM {V}),
+  splits AS (SELECT d.manufacturer, d.day AS shift_day,
+               count(*) FILTER (WHERE v.day < d.day) AS reviews_before, count(*) FILTER (WHERE v.day >= d.day) AS reviews_after,
+               avg(rating) FILTER (WHERE v.day < d.day) AS mean_before, avg(rating) FILTER (WHERE v.day >= d.day) AS mean_after,
+               var_pop(rating) FILTER (WHERE v.day < d.day) * reviews_before
+                 + var_pop(rating) FILTER (WHERE v.day >= d.day) * reviews_after AS rest,
+               var_pop(rating) * count(*) AS whole
+             FROM (SELECT DISTINCT manufacturer, day FROM v) d JOIN v ON v.manufacturer = d.manufacturer GROUP BY ALL),
+  least AS (SELECT *, min(rest) OVER (PARTITION BY manufacturer) AS best FROM splits WHERE reviews_before > 0 AND whole > 0)
+SELECT manufacturer, shift_day, reviews_before, reviews_after, mean_before, mean_after FROM least
+WHERE rest - best < whole * 1e-9 QUALIFY row_number() OVER (PARTITION BY manufacturer ORDER BY shift_day) = 1"""
+
+
+def manufacturer_rating_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each maker, the day on which its ratings changed most."""
+    return I.manufacturer_rating_shifts(load_valid(spark, tables_dir))

@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -40,16 +41,16 @@ class VersionedTables:
         row = commits.agg(F.max("batch_id")).collect()[0][0]
         return None if row is None else int(row)
 
-    def read(self, name: str, version: int | None, schema: str) -> DataFrame:
+    def read(self, name: str, version: int | None, schema: str | StructType) -> DataFrame:
         """Version ``version`` of table ``name``; an empty frame when None."""
         if version is None:
             return self.spark.createDataFrame([], schema)
         path = os.path.join(self._path(name), f"batch_id={version}")
         return self.spark.read.schema(schema).parquet(path)
 
-    def write(self, name: str, df: DataFrame, batch_id: int) -> None:
+    def write(self, name: str, df: DataFrame, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
         path = os.path.join(self._path(name), f"batch_id={batch_id}")
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
     def commit(self, batch_id: int) -> None:
         marker = self.spark.range(1).select(F.lit(batch_id).cast("bigint").alias("committed"))
