@@ -24,11 +24,16 @@ INLINE = {
 #: Elements whose end tag may be missing; they never hold the page's layout.
 LOOSE = {"p", "li", "dt", "dd", "tr", "td", "th", "thead", "tbody", "tfoot", "option", "html", "body", "head"}
 FURNITURE = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu"}
-#: Words in an element's class, id or role that mark it as page furniture.
-FURNITURE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|menu|modal|nav\w*|"
-    r"newsletter|notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|"
-    r"widget|complementary|contentinfo)(?:$|[\s_-])", re.I,
+PLACES = (
+    r"(?:site|page|main|global|top|bottom|left|right|primary|secondary|mobile|post|list|area|bar|box|body|block|section|"
+    r"inner|outer|wrap|wrapper|container|links?|buttons?|icons?|items?|posts|form|[0-9]+)"
+)
+#: Classes, ids and roles that mark an element as page furniture. The whole name must say so: "site-footer" does, while
+#: "no-sidebar" and "social-sciences" do not.
+FURNITURE_NAME = re.compile(
+    rf"(?:{PLACES}[_-]+)*(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|menu|modal|nav|"
+    r"navbar|navigation|newsletter|notices?|pagination|popup|promo|promotions?|related|replies|share|sharing|sidebar|"
+    rf"social|sponsor(?:s|ed)?|subscribe|widget|complementary|contentinfo)(?:[_-]+{PLACES})*", re.I,
 )
 NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -37,11 +42,14 @@ def page_blocks(html: str | None) -> list[tuple[str, str, bool]]:
     """A page's text blocks in order, as ``(path, text, furniture)``.
 
     A block ends at every tag that is not inline. ``path`` names the layout elements around it, with their classes; a
-    ``furniture`` block stands in an element that is by its name or class not part of an article.
+    ``furniture`` block stands in an element that is by its name or class not part of an article. Elements around the
+    page's first article or main element are never furniture.
     """
     html = html or ""
-    blocks: list[tuple[str, str, bool]] = []
-    stack: list[tuple[str, str, bool]] = []
+    blocks: list[tuple[str, str, tuple[int, ...]]] = []
+    stack: list[tuple[str, str, tuple[int, ...]]] = []
+    framed: set[str] = set()
+    around: set[int] = set()
     parts: list[str] = []
     at = 0
 
@@ -49,7 +57,7 @@ def page_blocks(html: str | None) -> list[tuple[str, str, bool]]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            path, furniture = (stack[-1][1], stack[-1][2]) if stack else ("", False)
+            path, furniture = (stack[-1][1], stack[-1][2]) if stack else ("", ())
             blocks.append((path, text, furniture))
 
     while tag := MARKUP.search(html, at):
@@ -71,12 +79,16 @@ def page_blocks(html: str | None) -> list[tuple[str, str, bool]]:
             at = end.end() if end else len(html)
         elif name not in VOID and name not in LOOSE and name not in INLINE and not tag[3].endswith("/"):
             named = " ".join(next(filter(None, m.groups()[1:]), "") for m in NAMES.finditer(tag[3]))
-            above, inside = (stack[-1][1], stack[-1][2]) if stack else ("", False)
+            above, marks = (stack[-1][1], stack[-1][2]) if stack else ("", ())
             label = name + "".join(f".{word}" for word in named.split() if not re.search(r"\d", word))
-            stack.append((name, f"{above}/{label}", inside or name in FURNITURE or bool(FURNITURE_WORDS.search(named))))
+            furniture = name in FURNITURE or any(map(FURNITURE_NAME.fullmatch, named.split()))
+            if name in ("article", "main") and not furniture and name not in framed:
+                framed.add(name)
+                around.update(marks)
+            stack.append((name, f"{above}/{label}", (*marks, at) if furniture else marks))
     parts.append(html[at:])
     close_block()
-    return blocks
+    return [(path, text, not around.issuperset(marks)) for path, text, marks in blocks]
 
 
 def host_templates(blocks: DataFrame, least_pages: int = 10) -> DataFrame:
