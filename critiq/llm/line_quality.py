@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 
-#: Phrases of site furniture; a short line with one of them is not prose.
+#: Phrases of site furniture; a short line that consists of them for the most part is not prose.
 BOILERPLATE = [
     "all rights reserved", "privacy policy", "terms of use", "terms of service", "cookie policy",
     "accept cookies", "enable javascript", "sign up", "log in", "subscribe to our newsletter",
     "click here", "read more", "share this", "skip to content", "back to top", "lorem ipsum",
 ]
+PHRASE = r"(?<![\p{L}\p{N}])(?:" + "|".join(BOILERPLATE) + r")(?![\p{L}\p{N}])"
+LETTERS = r"[\p{L}\p{M}'’]+"
 
 
 def count_repeated_words(docs: DataFrame, words: str, count: str, width: int = 3) -> DataFrame:
@@ -52,15 +54,21 @@ def line_passes(line: Column) -> Column:
     """Whether a line reads as prose by the punctuation, navigation and boilerplate rules.
 
     * punctuation: under 5 % of its characters are symbols, and it has no more
-      than two doubled exclamation or question marks;
-    * navigation: it has fewer than two ``|`` or ``»`` separators;
-    * boilerplate: it is longer than 200 characters or has no phrase of site furniture.
+      than two doubled exclamation or question marks, or fewer than one in ten words;
+    * navigation: it has fewer than two ``|`` or ``»`` separators, or fewer than
+      one in ten words; a ``»`` that pairs with a ``«`` is a quotation mark;
+    * boilerplate: it is longer than 200 characters, or phrases of site furniture
+      make up less than half of its words.
     """
+    count = lambda pattern: F.regexp_count(line, F.lit(pattern))
+    many = lambda marks, least: (marks >= least) & (marks * 10 >= count(r"[^\x20\x09-\x0D]+"))
     symbols = F.regexp_count(line, F.lit(SYMBOLS))
     shouts = F.regexp_count(line, F.lit(r"[!?]{2,}"))
-    separators = F.regexp_count(line, F.lit(r"[|»]"))
-    furniture = (F.length(line) <= 200) & F.lower(line).rlike("|".join(BOILERPLATE))
-    return (symbols * 20 <= F.length(line)) & (shouts <= 2) & (separators < 2) & ~furniture
+    separators = count("[|]") + F.greatest(count("»") - count("«"), F.lit(0))
+    navigation = (count("[|»]") >= 2) & many(separators, 2)
+    others = F.regexp_count(F.regexp_replace(F.lower(line), PHRASE, " "), F.lit(LETTERS))
+    furniture = (F.length(line) <= 200) & F.lower(line).rlike("|".join(BOILERPLATE)) & (others * 2 <= count(LETTERS))
+    return (symbols * 20 <= F.length(line)) & ~many(shouts, 3) & ~navigation & ~furniture
 
 
 def clean_lines(docs: DataFrame, text: str = "text", least_left: float = 0.5) -> DataFrame:
