@@ -25,7 +25,13 @@ HINTS = {
     "access": re.compile("AKIA"),
     "hex": re.compile(r"[0-9a-f]{32}"),
 }
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
+#: A run with letters and digits that a learned format may fit. ``=`` counts only as padding at its end, so that the
+#: value in ``name=value`` stands alone.
+CANDIDATE = (
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{%d,}"
+    r"(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
+)
+RUNS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 LEARNED = "format"
 
 
@@ -59,6 +65,7 @@ class FormatAutomaton:
         self._merge_states()
         scores = sorted(map(self.score, examples))
         self.least = scores[len(scores) // 50]
+        self.shortest = min(20, *map(len, examples))
 
     def _add(self, example: str) -> None:
         state = 0
@@ -124,8 +131,11 @@ class FormatAutomaton:
         return total / max(len(text), 1) if self.ends[state] else -math.inf
 
     def accepts(self, text: str) -> bool:
-        """Whether ``text`` is as likely as all but the least likely fiftieth of the examples."""
-        return self.score(text) >= self.least
+        """Whether ``text`` is as likely as all but the least likely fiftieth of the examples.
+
+        It must have 20 characters, or as many as the shortest example if that has fewer.
+        """
+        return len(text) >= self.shortest and self.score(text) >= self.least
 
 
 def learn_formats(docs: DataFrame, text: str, examples: int, per_task: int) -> list[FormatAutomaton]:
@@ -159,13 +169,26 @@ def learn_formats(docs: DataFrame, text: str, examples: int, per_task: int) -> l
     return [FormatAutomaton(found) for _, found in sorted(by_kind.items()) if len(found) >= 10]
 
 
+def reads_as_words(text: str) -> bool:
+    """Whether a short text is words and numbers, such as ``covid2019``: its runs of one kind have three characters or more.
+
+    A format of random letters and digits cannot tell these from short credentials.
+    """
+    runs = RUNS.findall(text)
+    return len(text) < 20 and sum(map(len, runs)) >= 3 * len(runs)
+
+
 def all_spans(text: str, formats: list[FormatAutomaton]) -> tuple[list, list]:
     """The spans ``(start, end, kind)`` of known patterns, and those with the learned formats' added."""
     base = [(start, end, kind) for start, end, kind, _ in pattern_matches(text)]
+    if not formats:
+        return base, base
+    candidates = re.compile(CANDIDATE % max(1, min(f.shortest for f in formats) - 2))
     added = [
-        (m.start(), m.end(), LEARNED) for m in CANDIDATE.finditer(text)
-        if not any(start < m.end() and m.start() < end for start, end, _ in base) and any(f.accepts(m[0]) for f in formats)
-    ] if formats else []
+        (m.start(), m.end(), LEARNED) for m in candidates.finditer(text)
+        if not any(start < m.end() and m.start() < end for start, end, _ in base)
+        and not reads_as_words(m[0]) and any(f.accepts(m[0]) for f in formats)
+    ]
     return base, sorted(base + added, key=lambda span: span[0]) if added else base
 
 
