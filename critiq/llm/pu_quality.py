@@ -144,8 +144,8 @@ def score_quality(
 
     Rows labelled 1 are the trusted positives; everything else counts as unlabelled. Rows whose key has a
     CRC-32 divisible by 5 are held out: neither their labels nor their texts are learned from. Without
-    ``class_prior``, the share of good documents is estimated from the labels that may be used, or taken as a half
-    where there are none. Texts that are NULL count as empty and get a score like any other; with several labels for
+    ``class_prior``, the share of good documents is estimated from those rows of ``docs`` that have a usable label, or
+    taken as a half where there are none. Texts that are NULL count as empty and get a score like any other; with several labels for
     a key the smallest counts. Texts are read once, and all later steps use their stored traits. Columns of the result's names in ``docs`` are replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
@@ -157,10 +157,10 @@ def score_quality(
     usable = labels.select(F.col(key).alias("_key"), F.col(label).alias("_label")).where(
         F.col("_label").isNotNull() & (F.crc32(F.col("_key").cast("string")) % 5 != 0)
     ).groupBy("_key").agg(F.min("_label").alias("_label"))
+    seen = measured.where("not held_out").join(usable, F.col(key) == F.col("_key"), "left")
     if class_prior is None:
-        class_prior = usable.agg(F.avg((F.col("_label") == 1).cast("double"))).first()[0]
+        class_prior = seen.agg(F.avg((F.col("_label") == 1).cast("double"))).first()[0]
         class_prior = 0.5 if class_prior is None else class_prior
-    seen = measured.where("not held_out").join(usable, F.col(key) == F.col("_key"), "left")
     model = fit(seen.select(*named, F.coalesce(F.col("_label") == 1, F.lit(False)).alias("trusted")), class_prior)
     scored = measured.withColumn("_place", model.place()).withColumn("score", model.score(F.col("_place")))
     return scored.select(*kept, "held_out", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
