@@ -7,7 +7,7 @@ import math
 import re
 from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from critiq.llm.tables import with_results
@@ -141,8 +141,8 @@ class FormatAutomaton:
 def learn_formats(docs: DataFrame, text: str, examples: int, per_task: int) -> list[FormatAutomaton]:
     """One automaton per kind, from credentials that the known patterns label.
 
-    Each task offers its first ``per_task`` different credentials of a kind, and ``examples`` of all offers, in
-    hash order, are learned from.
+    Each task offers its first ``per_task`` different credentials of a kind, and ``examples`` of each kind's offers, in
+    hash order, are learned from. A frequent kind takes no places from a rare one.
     """
 
     def start():
@@ -162,7 +162,8 @@ def learn_formats(docs: DataFrame, text: str, examples: int, per_task: int) -> l
         return offer
 
     offers = with_results(docs.select(text), text, "offers array<string>", start).select(F.explode("offers").alias("offer"))
-    chosen = offers.distinct().orderBy(F.xxhash64("offer"), "offer").limit(examples).collect()
+    order = Window.partitionBy(F.substring_index("offer", ":", 1)).orderBy(F.xxhash64("offer"), "offer")
+    chosen = offers.distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= examples).collect()
     by_kind: dict[str, list[str]] = {}
     for kind, secret in (row["offer"].split(":", 1) for row in chosen):
         by_kind.setdefault(kind, []).append(secret)

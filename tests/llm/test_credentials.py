@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from critiq.llm.credentials import FormatAutomaton, all_spans
+from critiq.llm.credentials import FormatAutomaton, all_spans, learn_formats
 
 
 def _format(length: int, seed: int = 3):
@@ -32,3 +32,11 @@ def test_short_words_with_numbers_are_no_credentials():
     learned = FormatAutomaton(["".join(rng.choice(signs) for _ in range(rng.randrange(8, 24))) for _ in range(1000)])
     text = "version2 of covid2019 in the 19th-century, an mp3player, html5-video and a 30-year-old iphone12pro"
     assert all_spans(text, [learned])[1] == []
+
+
+def test_a_rare_kind_keeps_its_examples_beside_a_frequent_one(spark):
+    rng = random.Random(5)
+    sign = lambda signs, n: "".join(rng.choice(signs) for _ in range(n))
+    rows = [(sign("0123456789abcdef", 40),) for _ in range(400)] + [(f"secret={sign('GHJKLM789', 16)}",) for _ in range(12)]
+    learned = learn_formats(spark.createDataFrame(rows, "text string"), "text", examples=50, per_task=200)
+    assert len(learned) == 2
