@@ -65,26 +65,28 @@ class NoticeIndex:
             for place, word in enumerate(ordered[: len(ordered) - need + 1]):
                 self.lookup.setdefault(word, []).append((n, place))
 
-    def find(self, words: list[bytes]) -> dict[str, float]:
-        """The labels of all notices found, with the largest share of the notice's words in a block."""
+    def find(self, words: list[bytes]) -> list[tuple[str, int, int, float]]:
+        """All matching blocks, as ``(label, first word, end, share of the notice's words)`` in order of their start."""
         if self.lookup.keys().isdisjoint(words):
-            return {}
+            return []
         earliest: dict[tuple[int, int], int] = {}
         for at, word in enumerate(words):
             for n, place in self.lookup.get(word, ()):
                 block = at // self.notices[n][3]
                 for key in ((n, block), (n, block - 1)):
                     earliest[key] = min(place, earliest.get(key, place))
-        found: dict[str, float] = {}
+        found = []
         for (n, block), place in earliest.items():
             label, notice, need, length = self.notices[n]
-            start = max(block, 0) * length
+            if block < 0:
+                continue
+            start = block * length
             if min(len(words) - start, 2 * length) < need or len(notice) - place < need:
                 continue
             common = len(notice.intersection(words[start : start + 2 * length]))
             if common >= need:
-                found[label] = max(found.get(label, 0.0), common / len(notice))
-        return found
+                found.append((label, start, min(start + 2 * length, len(words)), common / len(notice)))
+        return sorted(found, key=lambda block: (block[1], block[2], block[0]))
 
 
 def phrase_places(words: list[bytes], phrases: dict[bytes, str]) -> list[tuple[int, str]]:
@@ -121,8 +123,10 @@ def scan_licenses(
 
     Adds ``n_words``; ``n_base``, ``first_word`` and ``last_word`` (number, smallest and largest start of the
     places with a licence phrase, NULL where there is none); ``base_labels`` from the phrases; ``labels`` from phrases
-    and notices; and ``score``, 1 for a phrase and else the best containment of a notice found, 0 without any. Label
-    lists are sorted and comma-joined. A NULL text counts as empty. Columns of these names are replaced.
+    and notices; ``score``, 1 for a phrase and else the best containment of a notice found, 0 without any; and
+    ``blocks``, every block of words that matches a notice: its label, first word, end (exclusive) and containment.
+    Blocks overlap by half, so two neighbours may hold the same notice. Label lists are sorted and comma-joined. A NULL
+    text counts as empty. Columns of these names are replaced.
     """
     index = NoticeIndex(notices, notice_word_counts(docs, text, notices), containment)
     wanted = {b" " + b" ".join(words_of(phrase)) + b" ": label for phrase, label in phrases.items()}
@@ -132,14 +136,17 @@ def scan_licenses(
         places = phrase_places(words, wanted)
         starts = [at for at, _ in places]
         base = {label for _, label in places}
-        found = index.find(words)
+        blocks = index.find(words)
+        labels = base | {label for label, *_ in blocks}
         return (
             len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)),
-            ",".join(sorted(base | found.keys())), 1.0 if base else max(found.values(), default=0.0),
+            ",".join(sorted(labels)), 1.0 if base else max((share for *_, share in blocks), default=0.0),
+            [dict(zip(("label", "first_word", "end", "share"), block)) for block in blocks],
         )
 
     columns = (
         "n_words bigint, n_base bigint, first_word bigint, last_word bigint, "
-        "base_labels string, labels string, score double"
+        "base_labels string, labels string, score double, "
+        "blocks array<struct<label: string, first_word: bigint, end: bigint, share: double>>"
     )
-    return with_results(docs, text, columns, lambda: lambda texts: list(zip(*map(scan, texts))) or [[]] * 7)
+    return with_results(docs, text, columns, lambda: lambda texts: list(zip(*map(scan, texts))) or [[]] * 8)

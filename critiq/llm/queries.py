@@ -45,7 +45,7 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that every document names or quotes."""
     from critiq.llm.licenses import scan_licenses
 
-    return scan_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+    return scan_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text", "blocks")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
