@@ -15,6 +15,11 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def byte_ranks_path() -> str:
+    """The byte-level BPE ranks in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's shard out of 40 and its place there; shards follow from ``doc_id`` alone."""
     from critiq.llm.sharding import shard_records
@@ -93,3 +98,11 @@ def document_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return round_trip_digests(docs, tokenizer_path()).drop("text")
+
+
+def document_byte_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the bytes they decode to."""
+    from critiq.llm.byte_bpe import byte_round_trip_digests
+
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return byte_round_trip_digests(docs, byte_ranks_path()).drop("text")
