@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 KEEP, REASSIGN, DELETE, INSERT = "K", "R", "D", "I"
-COSTS = {KEEP: 0, REASSIGN: 1, DELETE: 2, INSERT: 5}
-TRUNCATED_COST = 5
+#: What each edit costs, and what a truncated turn costs on top where it stays. Insertions must cost something.
+COSTS = {KEEP: 0, REASSIGN: 1, DELETE: 2, INSERT: 5, "truncated": 5}
 
 #: Who may speak after a speaker, by the first letters of their roles; "" stands for the start.
 FOLLOWS = {"": "su", "s": "u", "u": "a", "a": "u"}
@@ -39,7 +39,7 @@ def _next(speaker: str) -> str:
     return FOLLOWS[speaker][-1]
 
 
-def _search(turns: list[tuple[str, str | None]], starts: dict[str, tuple[int, str]], last: bool):
+def _search(turns: list[tuple[str, str | None]], starts: dict[str, tuple[int, str]], last: bool, costs: dict[str, int]):
     """The best (cost, audit) for each speaker after ``turns``, or only for the best complete end if ``last``."""
     agenda = [(cost, audit, 0, speaker) for speaker, (cost, audit) in starts.items()]
     heapq.heapify(agenda)
@@ -60,16 +60,18 @@ def _search(turns: list[tuple[str, str | None]], starts: dict[str, tuple[int, st
             initial, fault = turns[at]
             following.append((DELETE, 0, at + 1, speaker))
             if fault not in ("blank", "duplicate"):
-                more = TRUNCATED_COST if fault == "truncated" else 0
+                more = costs["truncated"] if fault == "truncated" else 0
                 following.append((REASSIGN, more, at + 1, _next(speaker)))
                 if initial and initial in FOLLOWS[speaker]:
                     following.append((KEEP, more, at + 1, initial))
         for edit, more, place, spoken in following:
-            heapq.heappush(agenda, (cost + COSTS[edit] + more, audit + edit, place, spoken))
+            heapq.heappush(agenda, (cost + costs[edit] + more, audit + edit, place, spoken))
     return ends
 
 
-def cheapest_edits(turns: list[tuple[str, str | None]], at_once: int = TURNS_A_SEARCH) -> str:
+def cheapest_edits(
+    turns: list[tuple[str, str | None]], costs: dict[str, int] = COSTS, at_once: int = TURNS_A_SEARCH
+) -> str:
     """The audit of the cheapest repair, the alphabetically first of several.
 
     ``turns`` holds each turn's first letter of the role and its fault. Long conversations are searched
@@ -79,7 +81,7 @@ def cheapest_edits(turns: list[tuple[str, str | None]], at_once: int = TURNS_A_S
     starts, path = {"": (0, chr(0))}, {"": None}
     for first in range(0, len(turns) + 1, at_once):
         part = turns[first : first + at_once]
-        ends = _search(part, starts, last=len(part) < at_once)
+        ends = _search(part, starts, len(part) < at_once, costs)
         origin = sorted(starts, key=lambda speaker: starts[speaker][1])
         path = {speaker: (path[origin[ord(audit[0])]], audit[1:]) for speaker, (_, audit) in ends.items()}
         ranked = sorted(ends, key=lambda speaker: ends[speaker][1])
@@ -91,7 +93,7 @@ def cheapest_edits(turns: list[tuple[str, str | None]], at_once: int = TURNS_A_S
     return "".join(reversed(parts))
 
 
-def _edits(batches):
+def _edits(batches, costs):
     """Batches of turns with the edits that apply to them: row numbers, edits, new roles and places.
 
     Each conversation arrives as its turns without texts and then once more with them, so that edits are
@@ -107,7 +109,7 @@ def _edits(batches):
                 turns.append((initial, fault))
                 continue
             if position == 1:
-                by_turn = iter(EDITS_OF_A_TURN.findall(cheapest_edits(turns)))
+                by_turn = iter(EDITS_OF_A_TURN.findall(cheapest_edits(turns, costs)))
                 turns, place, speaker = [], 0, ""
             for edit in next(by_turn):
                 given = _next(speaker) if edit in (INSERT, REASSIGN) else None
@@ -120,7 +122,12 @@ def _edits(batches):
 
 
 def repair_conversations(
-    rows: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text"
+    rows: DataFrame,
+    conversation: str = "conv_id",
+    turn: str = "turn",
+    role: str = "role",
+    text: str = "text",
+    costs: dict[str, int] = COSTS,
 ) -> DataFrame:
     """Every turn of each conversation with its fault and its edit, and the turns to insert.
 
@@ -133,7 +140,7 @@ def repair_conversations(
     * ``out_of_order``: whether its speaker may not follow the one before;
     * ``edit``: K (keep), R (reassign to the user or assistant; ``role`` is the new one), D (delete) or I
       (insert; a row with an empty text and no ``turn``);
-    * ``cost``: 0, 1, 2 or 5 by edit, and 5 more for a truncated turn that stays.
+    * ``cost``: what the edit costs by ``costs``, with the price of a truncated turn that stays.
 
     Rows without D are the repaired conversation. A NULL conversation is one like any other; further
     columns are left out. One shuffle brings each conversation together; its texts stream by in order.
@@ -168,12 +175,12 @@ def repair_conversations(
                ("out_of_order", T.BooleanType()), ("edit", T.StringType()), ("cost", T.LongType())]
 
     def run(batches):
-        for batch, rows, edits, new_roles, places in _edits(batches):
+        for batch, rows, edits, new_roles, places in _edits(batches, costs):
             old = {name: batch.column(name).take(pa.array(rows)) for name in batch.schema.names}
             inserted = pa.array([edit == INSERT for edit in edits])
             without = lambda name, value=None: pc.if_else(inserted, pa.scalar(value, old[name].type), old[name])
             cost = [
-                COSTS[edit] + (TRUNCATED_COST if fault == "truncated" and edit in (KEEP, REASSIGN) else 0)
+                costs[edit] + (costs["truncated"] if fault == "truncated" and edit in (KEEP, REASSIGN) else 0)
                 for edit, fault in zip(edits, old["fault"].to_pylist())
             ]
             yield pa.RecordBatch.from_arrays([

@@ -30,7 +30,7 @@ def test_edits_are_the_cheapest_however_the_search_is_cut():
         turns = [(rng.choice(["s", "u", "a", "u", "a", "t", ""]),
                   rng.choice([None, None, None, "blank", "duplicate", "truncated"])) for _ in range(rng.randint(0, 5))]
         best = min(every_repair(turns))[1]
-        assert [cheapest_edits(turns, at_once) for at_once in (64, 1, 2, 3)] == [best] * 4
+        assert [cheapest_edits(turns, at_once=at_once) for at_once in (64, 1, 2, 3)] == [best] * 4
 
 
 def test_long_conversations_take_time_in_proportion():
@@ -63,12 +63,12 @@ def test_turns_with_faults_edits_and_insertions(spark):
 
 
 def test_an_inserted_turn_has_no_number_and_an_empty_text(spark):
-    rows = [(7, t, role, f"Turn {t}.") for t, role in enumerate(["user", "assistant"] * 4)]
-    del rows[3]
-    rows[2:3] = [(7, 2, "user", "Turn two!")]
-    got = repair_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
-    edits = "".join(r.edit for r in got.orderBy("place").collect())
-    assert edits == "KKDKKKK"
-    cut = [(8, 0, "system", "Start.")] + [(8, 1, "user", f"Number {i}.") for i in range(1)]
-    again = repair_conversations(spark.createDataFrame(cut, "conv_id long, turn long, role string, text string"))
-    assert "".join(r.edit for r in again.orderBy("place").collect()) == "DD"
+    rows = [(7, 0, "user", "One."), (7, 1, "user", "Two."), (7, 2, "assistant", "Three."), (7, 3, "user", "Four.")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    dear = {"K": 0, "R": 9, "D": 9, "I": 1, "truncated": 5}
+    got = repair_conversations(table, costs=dear).orderBy("place").drop("conv_id", "place").collect()
+    empty = (None, "assistant", "", None, 0, False, "I", 1)
+    assert [tuple(r) for r in got] == [
+        (0, "user", "One.", None, 0, False, "K", 0), empty, (1, "user", "Two.", None, 0, True, "K", 0),
+        (2, "assistant", "Three.", None, 0, False, "K", 0), (3, "user", "Four.", None, 0, False, "K", 0), empty,
+    ]
