@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +35,7 @@ CANDIDATE = (
 )
 RUNS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 LEARNED = "format"
+LONGEST_EXAMPLE = 256
 
 
 def pattern_matches(text: str) -> list[tuple[int, int, str, str]]:
@@ -138,34 +141,28 @@ class FormatAutomaton:
         return len(text) >= self.shortest and self.score(text) >= self.least
 
 
-def learn_formats(docs: DataFrame, text: str, examples: int, per_task: int) -> list[FormatAutomaton]:
+def learn_formats(docs: DataFrame, text: str, examples: int) -> list[FormatAutomaton]:
     """One automaton per kind, from credentials that the known patterns label.
 
-    Each task offers its first ``per_task`` different credentials of a kind, and ``examples`` of each kind's offers, in
-    hash order, are learned from. A frequent kind takes no places from a rare one.
+    Up to ``examples`` different credentials of each kind are learned from, those that come first in hash order, so
+    that the choice does not depend on how the table is dealt out. Longer ones than ``LONGEST_EXAMPLE`` are left out.
     """
 
-    def start():
-        offered: dict[str, set] = {kind: set() for kind, *_ in PATTERNS}
-
-        def offer(texts):
-            out = []
-            for value in texts:
-                new = []
-                for _, _, kind, secret in pattern_matches(value or ""):
-                    if len(offered[kind]) < per_task and len(secret) <= 256 and secret not in offered[kind]:
-                        offered[kind].add(secret)
-                        new.append(f"{kind}:{secret}")
-                out.append(new)
-            return [out]
-
-        return offer
-
-    offers = with_results(docs.select(text), text, "offers array<string>", start).select(F.explode("offers").alias("offer"))
-    order = Window.partitionBy(F.substring_index("offer", ":", 1)).orderBy(F.xxhash64("offer"), "offer")
-    chosen = offers.distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= examples).collect()
+    def offer(texts):
+        found = [{f"{kind}:{secret}" for _, _, kind, secret in pattern_matches(value or "")
+                  if len(secret) <= LONGEST_EXAMPLE} for value in texts]
+        return [list(map(list, found))]
+
+    offers = with_results(docs.select(text), text, "offers array<string>", lambda: offer).select(
+        F.explode("offers").alias("offer")).distinct()
+    ranked = offers.withColumns({"kind": F.substring_index("offer", ":", 1), "hash": F.xxhash64("offer")})
+    # The first ones of every part hold the first ones of all.
+    for keys in (["kind", F.col("hash") % 64], ["kind"]):
+        order = Window.partitionBy(*keys).orderBy("hash", "offer")
+        ranked = ranked.withColumn("place", F.row_number().over(order)).where(F.col("place") <= examples)
     by_kind: dict[str, list[str]] = {}
-    for kind, secret in (row["offer"].split(":", 1) for row in chosen):
+    for row in ranked.orderBy("kind", "place").select("offer").collect():
+        kind, secret = row["offer"].split(":", 1)
         by_kind.setdefault(kind, []).append(secret)
     return [FormatAutomaton(found) for _, found in sorted(by_kind.items()) if len(found) >= 10]
 
@@ -185,9 +182,11 @@ def all_spans(text: str, formats: list[FormatAutomaton]) -> tuple[list, list]:
     if not formats:
         return base, base
     candidates = re.compile(CANDIDATE % max(1, min(f.shortest for f in formats) - 2))
+    starts = [start for start, _, _ in base]
+    reached = [0, *accumulate((end for _, end, _ in base), max)]
     added = [
         (m.start(), m.end(), LEARNED) for m in candidates.finditer(text)
-        if not any(start < m.end() and m.start() < end for start, end, _ in base)
+        if reached[bisect_left(starts, m.end())] <= m.start()
         and not reads_as_words(m[0]) and any(f.accepts(m[0]) for f in formats)
     ]
     return base, sorted(base + added, key=lambda span: span[0]) if added else base
@@ -209,7 +208,7 @@ def redacted(text: str, spans: list[tuple[int, int, str]], mark: str) -> str:
 
 
 def scan_credentials(
-    docs: DataFrame, text: str = "text", examples: int = 1500, per_task: int = 200, mark: str = "[credential]"
+    docs: DataFrame, text: str = "text", examples: int = 1500, mark: str = "[credential]"
 ) -> DataFrame:
     """``docs`` with the credentials found in their texts.
 
@@ -218,7 +217,7 @@ def scan_credentials(
     spans replaced by ``mark``). Spans count code points, end exclusive. A NULL text counts as empty; its
     ``safe_text`` is NULL. Columns of these names are replaced.
     """
-    formats = learn_formats(docs, text, examples, per_task)
+    formats = learn_formats(docs, text, examples)
 
     def scan(value: str | None) -> tuple:
         base, spans = all_spans(value or "", formats)

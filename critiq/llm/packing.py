@@ -13,6 +13,9 @@ from critiq.llm.tokens import Encoder
 from critiq.session import stored
 
 
+RESULTS = ["piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+
+
 class OpenBins:
     """Best fit over a fixed number of open bins.
 
@@ -99,10 +102,10 @@ def pack_sequences(
     about ``group_pieces`` rows, and each group is packed by :class:`OpenBins`.
     Pieces in a sequence do not overlap and leave no gap between them. A NULL
     text counts as empty and gives one piece holding ``end_id`` alone; repeated
-    rows are packed once each. Other columns of ``docs`` are kept.
+    rows are packed once each. Other columns of ``docs`` are kept, but for those with a result's name.
     """
     pieces = stored(
-        token_pieces(docs.drop("sequence_id", "offset"), tokenizer, text, length, end_id)
+        token_pieces(docs.drop(*RESULTS), tokenizer, text, length, end_id)
         .withColumn("_row", F.monotonically_increasing_id()),
         "pieces",
     )

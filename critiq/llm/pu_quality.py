@@ -157,7 +157,8 @@ def score_quality(
     usable = labels.select(F.col(key).alias("_key"), F.col(label).alias("_label")).where(
         F.col("_label").isNotNull() & (F.crc32(F.col("_key").cast("string")) % 5 != 0)
     ).groupBy("_key").agg(F.min("_label").alias("_label"))
-    seen = measured.where("not held_out").join(usable, F.col(key) == F.col("_key"), "left")
+    learned_from = measured.where("not held_out").select(F.col(key).alias("_doc"), *named)
+    seen = learned_from.join(usable, F.col("_doc") == F.col("_key"), "left")
     if class_prior is None:
         class_prior = seen.agg(F.avg((F.col("_label") == 1).cast("double"))).first()[0]
         class_prior = 0.5 if class_prior is None else class_prior

@@ -6,9 +6,13 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from critiq.session import stored
+
 
 def with_results(
     table: DataFrame,
@@ -38,6 +42,20 @@ def with_results(
     return table.mapInArrow(run, T.StructType([*kept, *fields]))
 
 
+def with_places(table: DataFrame) -> DataFrame:
+    """Each row as the struct ``row``, with the file it stands in and its ``place`` there.
+
+    These stay the same however a later scan deals files out to tasks, unlike numbers given while reading. A
+    table that is not read from files is written to the shared folder first.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in table.columns]).alias("row")
+    where = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")]
+    try:
+        return table.select(row, *where)
+    except AnalysisException:
+        return stored(table, "rows").select(row, *where)
+
+
 def _arrow(kind: T.DataType) -> pa.DataType:
     if isinstance(kind, T.ArrayType):
         return pa.list_(_arrow(kind.elementType))

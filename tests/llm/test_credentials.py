@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from critiq.llm.credentials import FormatAutomaton, all_spans, learn_formats
+from critiq.llm.credentials import FormatAutomaton, all_spans, learn_formats, scan_credentials
 
 
 def _format(length: int, seed: int = 3):
@@ -38,5 +38,27 @@ def test_a_rare_kind_keeps_its_examples_beside_a_frequent_one(spark):
     rng = random.Random(5)
     sign = lambda signs, n: "".join(rng.choice(signs) for _ in range(n))
     rows = [(sign("0123456789abcdef", 40),) for _ in range(400)] + [(f"secret={sign('GHJKLM789', 16)}",) for _ in range(12)]
-    learned = learn_formats(spark.createDataFrame(rows, "text string"), "text", examples=50, per_task=200)
+    learned = learn_formats(spark.createDataFrame(rows, "text string"), "text", examples=50)
     assert len(learned) == 2
+
+
+def test_spans_do_not_depend_on_how_rows_are_dealt_out(spark):
+    rng = random.Random(6)
+    key = lambda: "tk9" + "".join(rng.choice("QRSTUV234567") for _ in range(25))
+    rows = [(i, f"token={key()} and later {key()}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [
+        sorted((r.doc_id, r.spans) for r in scan_credentials(docs.repartition(n), examples=100).collect())
+        for n in (1, 8)
+    ]
+    assert found[0] == found[1]
+    assert sum("format:" in spans for _, spans in found[0]) > 350
+
+
+def test_added_spans_keep_clear_of_known_ones():
+    learned, key = _format(24)
+    text = " ".join(f"{key()} {'0a' * 20}{i}z password={key()}" for i in range(50))
+    base, spans = all_spans(text, [learned])
+    added = [s for s in spans if s not in base]
+    assert len(added) > 40
+    assert not any(a < end and start < b for a, b, _ in added for start, end, _ in base)
