@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from critiq.schema import HALF_DAY_SECONDS
+from critiq.session import stored
+
+#: The longest list that may be attached to every row of a table.
+ATTACHED_LIST_BYTES = 16 << 20
 
 
 def project_field(df: DataFrame, field: str) -> DataFrame:
@@ -41,17 +45,22 @@ def attach_scalar(main: DataFrame, one_row: DataFrame) -> DataFrame:
 
 
 def attach_list(
-    main: DataFrame, side: DataFrame, alias: str, order_by: Sequence[str]
+    main: DataFrame, side: DataFrame, alias: str, order_by: Sequence[str], limit_bytes: int = ATTACHED_LIST_BYTES
 ) -> DataFrame:
     """Every main row with the whole ``side`` as a sorted array column.
 
-    Meant for sides already cut to a bounded size (a top-n, a handful of
-    keys); the list is built once as a single row and broadcast.
+    Meant for short sides (a top-n, a handful of keys): the list is built once as
+    a single row and broadcast. The side is stored and measured first. One of more
+    than ``limit_bytes`` as JSON is refused with a ``ValueError``, since every row
+    would carry all of it; such tables call for a join on a key.
     """
-    cols = list(side.columns)
+    side = stored(side, "attached-list")
+    size = side.agg(F.sum(F.octet_length(F.to_json(F.struct(*side.columns))))).first()[0] or 0
+    if size > limit_bytes:
+        raise ValueError(f"the list {alias!r} has {size} bytes, more than the {limit_bytes} that every row may carry")
     keys = [F.col(c).alias(f"_k{i}") for i, c in enumerate(order_by)]
     packed = side.agg(
-        F.array_sort(F.collect_list(F.struct(*keys, F.struct(*cols).alias("_v")))).alias("_l")
+        F.array_sort(F.collect_list(F.struct(*keys, F.struct(*side.columns).alias("_v")))).alias("_l")
     ).select(F.transform("_l", lambda x: x["_v"]).alias(alias))
     return main.crossJoin(F.broadcast(packed))
 

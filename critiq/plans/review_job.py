@@ -22,13 +22,7 @@ from critiq.operators.report import build_report, report_json
 from critiq.operators.validate import flag_reviews
 from critiq.schema import CSV_FIELDS, REPORT_SCHEMA
 from critiq.session import stored
-from critiq.sources.review_csv import (
-    accepted_reviews,
-    line_sources,
-    number_scanned_lines,
-    rejected_records,
-    scan_review_lines,
-)
+from critiq.sources.review_csv import accepted_reviews, read_review_csv, rejected_records
 from critiq.sources.sinks import write_error_log, write_json_lines
 
 
@@ -106,9 +100,7 @@ def run_csv_review_job(
     The parsed records are stored once in the shared folder, and both outputs are
     made from them. ``windowed`` writes one report per 12-hour event-time window.
     """
-    scanned = line_sources(spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
-                           .text(input_dir)).withColumn("_id", F.monotonically_increasing_id())
-    records = stored(scan_review_lines(number_scanned_lines(scanned)), "csv-records")
+    records = stored(read_review_csv(spark, input_dir), "csv-records")
     valid = accepted_reviews(records)
     by: list[str] = []
     if windowed:

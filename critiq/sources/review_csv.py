@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from critiq.functions.csvline import parse_integer, raw_fields, strip_bom, strip_line_end, unquote
 from critiq.functions.dates import date_error, epoch_seconds
 from critiq.schema import BAD_INTEGER, CSV_FIELDS, INTEGER_FIELDS, MALFORMED_ROW
+from critiq.session import stored
 
 RECORD_COLUMNS = ("file_name", "line_no", *CSV_FIELDS, "timestamp", "error")
 
@@ -98,16 +99,18 @@ def scan_review_lines(lines: DataFrame) -> DataFrame:
 def number_lines(raw: DataFrame) -> DataFrame:
     """``file_name, line_no, line`` for rows of a text file scan, with exact numbers.
 
-    ``raw`` is ``spark.read.text(...)`` (or one micro-batch of such a stream)
-    with its ``_metadata``. Spark's line reader hands every line to exactly
-    one file split, in file order, and ids from ``monotonically_increasing_id``
-    are consecutive within a scan partition. So a line's number is its id
-    minus the first id of its split, plus the lines of the file's earlier
-    splits. Only one row per split is aggregated; the lines themselves are
-    never sorted or shuffled for numbering.
+    ``raw`` is ``spark.read.text(...)`` with its ``_metadata``. Spark's line
+    reader hands every line to exactly one file split, in file order, and ids
+    from ``monotonically_increasing_id`` are consecutive within a scan
+    partition. So a line's number is its id minus the first id of its split,
+    plus the lines of the file's earlier splits. Only one row per split is
+    aggregated; the lines themselves are never sorted or shuffled for numbering.
+
+    Splits and ids follow from how the cluster deals out files at that moment,
+    so the lines are stored with them first and never scanned a second time.
     """
     rows = line_sources(raw).withColumn("_id", F.monotonically_increasing_id())
-    return number_scanned_lines(rows)
+    return number_scanned_lines(stored(rows, "csv-lines"))
 
 
 def line_sources(raw: DataFrame) -> DataFrame:
@@ -126,7 +129,7 @@ BROADCAST_SPLITS_LIMIT = 2_000_000
 
 
 def number_scanned_lines(rows: DataFrame) -> DataFrame:
-    """Line numbers for :func:`line_sources` rows carrying scan-order ids (``_id``).
+    """Line numbers for stored :func:`line_sources` rows carrying scan-order ids (``_id``).
 
     The per-split table has one row per file split, so it is counted first
     and broadcast when that count is within :data:`BROADCAST_SPLITS_LIMIT`;

@@ -150,6 +150,26 @@ def test_line_numbers_are_exact_across_file_splits(spark, scratch_dir):
     assert len(rows) == len(want) and {(r.file_name, r.line_no, r.line) for r in rows} == want
 
 
+def test_line_numbers_stay_when_files_are_dealt_anew(spark, scratch_dir):
+    from critiq.sources.review_csv import read_review_lines
+
+    folder = f"{scratch_dir}/dealt"
+    spark.range(3000).selectExpr("concat('line ', id, ' ', repeat('x', int(id % 50))) AS value").coalesce(1).write.text(folder)
+    settings = {"spark.sql.files.maxPartitionBytes": ("2048", "700"), "spark.sql.files.minPartitionNum": ("1", "64")}
+    old = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, (before, _) in settings.items():
+            spark.conf.set(key, before)
+        lines = read_review_lines(spark, folder)
+        for key, (_, after) in settings.items():
+            spark.conf.set(key, after)
+        got = sorted((r.line_no, r.line.split()[1]) for r in lines.collect())
+    finally:
+        for key, value in old.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert got == [(i + 1, str(i)) for i in range(3000)]
+
+
 def test_read_review_csv_types_and_flags_file_records(spark, scratch_dir):
     import os
 

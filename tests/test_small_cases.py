@@ -24,6 +24,14 @@ def test_attach_list_gives_every_row_the_sorted_list(spark):
     assert {r.k: [s.name for s in r.names] for r in got} == {"x": ["a", "b"], "y": ["a", "b"]}
 
 
+def test_attach_list_refuses_a_side_that_is_too_long_for_every_row(spark):
+    main = spark.createDataFrame([("x",)], "k string")
+    side = spark.range(1000).select(F.col("id").alias("rank"), F.repeat(F.lit("n"), 100).alias("name"))
+    with pytest.raises(ValueError, match="more than the 50000"):
+        P.attach_list(main, side, "names", ["rank"], limit_bytes=50_000)
+    assert len(P.attach_list(main, side, "names", ["rank"], limit_bytes=200_000).first().names) == 1000
+
+
 def test_union_keeps_repeated_rows(spark):
     a, b = spark.createDataFrame([(1,), (2,)], "n int"), spark.createDataFrame([(2,)], "n int")
     assert sorted(r.n for r in union_all(a, b).collect()) == [1, 2, 2]
