@@ -9,6 +9,7 @@ from __future__ import annotations
 import pytest
 
 from critiq.plans import (
+    discovery_queries,
     file_queries,
     insight_queries,
     operator_queries,
@@ -19,7 +20,7 @@ from critiq.plans import (
 from tests.compare import assert_same_bag, duck_rows
 
 MODULES = (
-    review_queries, insight_queries, transaction_queries, file_queries, operator_queries, stream_queries,
+    discovery_queries, review_queries, insight_queries, transaction_queries, file_queries, operator_queries, stream_queries,
 )
 
 
