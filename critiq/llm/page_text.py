@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
+from typing import NamedTuple
+from zlib import crc32
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,8 +14,9 @@ from pyspark.sql import functions as F
 from critiq.llm.tables import with_results
 from critiq.session import stored
 
+#: A comment, or a tag with its attributes. Quotes matter only right after ``=``; elsewhere they are ordinary characters.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S
+    r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?>=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>|<[!?][^>]*>""", re.S
 )
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -35,19 +39,33 @@ FURNITURE_NAME = re.compile(
     r"navbar|navigation|newsletter|notices?|pagination|popup|promo|promotions?|related|replies|share|sharing|sidebar|"
     rf"social|sponsor(?:s|ed)?|subscribe|widget|complementary|contentinfo)(?:[_-]+{PLACES})*", re.I,
 )
+INSIDE = re.compile(r"/(?:article|main)[.\[]")
 NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-def page_blocks(html: str | None) -> list[tuple[str, str, bool]]:
-    """A page's text blocks in order, as ``(path, text, furniture)``.
+class Block(NamedTuple):
+    """A piece of text without line breaks. ``path`` names the layout elements around it.
 
-    A block ends at every tag that is not inline. ``path`` names the layout elements around it, with their classes; a
-    ``furniture`` block stands in an element that is by its name or class not part of an article. Elements around the
-    page's first article or main element are never furniture.
+    ``named`` is the length of the path of the innermost one that is furniture by its own name. ``aside`` tells
+    whether the block is furniture by names alone, going by the page's first article or main element.
+    """
+
+    path: str
+    text: str
+    named: int
+    aside: bool
+
+
+def page_blocks(html: str | None) -> list[Block]:
+    """A page's text blocks in order. A block ends at every tag that is not inline.
+
+    Elements in a path carry their classes without numbers, and their place among siblings of the same name, so that a
+    path stands for one element of a page. Elements around the first article or main element are never furniture.
     """
     html = html or ""
-    blocks: list[tuple[str, str, tuple[int, ...]]] = []
-    stack: list[tuple[str, str, tuple[int, ...]]] = []
+    blocks: list[tuple[str, str, tuple[int, ...], int]] = []
+    # Per open element: its name, its path, the furniture around it, the same by path length, and its children so far.
+    stack: list[tuple[str, str, tuple[int, ...], int, Counter]] = [("", "", (), 0, Counter())]
     framed: set[str] = set()
     around: set[int] = set()
     parts: list[str] = []
@@ -57,8 +75,8 @@ def page_blocks(html: str | None) -> list[tuple[str, str, bool]]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            path, furniture = (stack[-1][1], stack[-1][2]) if stack else ("", ())
-            blocks.append((path, text, furniture))
+            _, path, marks, named, _ = stack[-1]
+            blocks.append((path, text, marks, named))
 
     while tag := MARKUP.search(html, at):
         parts.append(html[at : tag.start()])
@@ -78,79 +96,115 @@ def page_blocks(html: str | None) -> list[tuple[str, str, bool]]:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
         elif name not in VOID and name not in LOOSE and name not in INLINE and not tag[3].endswith("/"):
-            named = " ".join(next(filter(None, m.groups()[1:]), "") for m in NAMES.finditer(tag[3]))
-            above, marks = (stack[-1][1], stack[-1][2]) if stack else ("", ())
-            label = name + "".join(f".{word}" for word in named.split() if not re.search(r"\d", word))
-            furniture = name in FURNITURE or any(map(FURNITURE_NAME.fullmatch, named.split()))
+            names = " ".join(next(filter(None, m.groups()[1:]), "") for m in NAMES.finditer(tag[3])).split()
+            _, above, marks, named, children = stack[-1]
+            label = name + "".join(f".{word}" for word in names if not re.search(r"[\d/]", word))
+            children[label] += 1
+            path = f"{above}/{label}[{children[label]}]"
+            furniture = name in FURNITURE or any(map(FURNITURE_NAME.fullmatch, names))
             if name in ("article", "main") and not furniture and name not in framed:
                 framed.add(name)
                 around.update(marks)
-            stack.append((name, f"{above}/{label}", (*marks, at) if furniture else marks))
+            stack.append((
+                name, path, (*marks, at) if furniture else marks, len(path) if furniture else named, Counter()))
     parts.append(html[at:])
     close_block()
-    return [(path, text, not around.issuperset(marks)) for path, text, marks in blocks]
+    article = any(INSIDE.search(path) for path, _, marks, _ in blocks if around.issuperset(marks))
+    return [
+        Block(path, text, named, not around.issuperset(marks) or (article and not INSIDE.search(path)))
+        for path, text, marks, named in blocks
+    ]
 
 
-def host_templates(blocks: DataFrame, least_pages: int = 10) -> DataFrame:
-    """What the pages of each host have in common: ``(_host, _fixed, _framed)``.
+def page_slots(blocks: list[Block]) -> list[tuple[str, int, int, int]]:
+    """``(path, blocks, words, text)`` of every element with text in it: what stands right in it, not further down.
 
-    A slot is a path that holds text. Its occurrence vector says how many blocks it has on each page of the host. Slots
-    with equal vectors form a class; one that spans at least half of the host's pages is part of the host's template. The
-    vectors are compared by a weighted sum with one random weight per page, so that they add up in any order and are never
-    gathered. ``_fixed`` lists template slots with the same text on every page, on hosts with ``least_pages`` pages or more;
-    ``_framed`` tells whether the template has an article or main element.
+    ``text`` is a checksum of those blocks.
     """
-    slots = blocks.select(
-        "_host", F.xxhash64("page_id", "url").cast("decimal(38,0)").alias("weight"),
-        F.explode(F.arrays_zip("_paths", "_texts")).alias("block"),
-    ).select("_host", "weight", F.col("block._paths").alias("path"), F.xxhash64("block._texts").alias("text"))
-    found = slots.groupBy("_host", "path").agg(
-        F.sum("weight").alias("vector"), F.count(F.lit(1)).alias("blocks"),
-        F.min("text").alias("low"), F.max("text").alias("high"),
-    )
-    pages = blocks.groupBy(F.col("_host").alias("host")).agg(F.count(F.lit(1)).alias("pages"))
-    classes = found.groupBy("_host", "vector").agg(
-        F.max("blocks").alias("blocks"),
-        F.collect_set(F.when(F.col("low") == F.col("high"), F.col("path"))).alias("same"),
-        F.max(F.col("path").rlike("/(article|main)(/|[.]|$)")).alias("framed"),
-    )
-    common = classes.join(pages, F.col("_host") == F.col("host")).where(F.col("blocks") * 2 >= F.col("pages"))
-    return common.groupBy("_host").agg(
-        F.flatten(F.collect_list(F.when(F.col("pages") >= least_pages, F.col("same")))).alias("_fixed"),
-        F.max("framed").alias("_framed"),
-    )
+    slots: dict[str, list[int]] = {}
+    for block in blocks:
+        path = block.path
+        while path and path not in slots:
+            slots[path] = [0, 0, 0]
+            path = path[: path.rfind("/")]
+        if block.path:
+            own = slots[block.path]
+            own[:] = own[0] + 1, own[1] + block.text.count(" ") + 1, crc32(block.text.encode(), own[2])
+    return [(path, *found) for path, found in slots.items()]
+
+
+def host_templates(pages: DataFrame, least_pages: int = 5) -> DataFrame:
+    """What the pages of each host have in common: ``(_host, _region, _fixed)``.
+
+    A page's tokens are its elements. Each has an occurrence vector, which says on which pages of the host it occurs. Tokens
+    with equal vectors form a class; one of two tokens or more that spans half of the pages is valid, and valid classes nest
+    along their elements' paths into the host's template. Vectors are compared by a sum with one random weight per page, so
+    that they add up in any order and are never gathered.
+
+    What the template leaves open are slots for text. Those with more blocks on some pages than on others hold the articles:
+    ``_region`` is the innermost element of the template around nine tenths of their words (or of all words, if no slot is
+    like that). ``_fixed`` lists elements of the template with the same text everywhere. Hosts with fewer than
+    ``least_pages`` pages, and those whose pages are all alike, have no template.
+    """
+    slots = pages.select("_host", F.xxhash64("page_id", "url").cast("decimal(38,0)").alias("weight"), F.inline("_slots"))
+    host, same_vector = Window.partitionBy("_host"), Window.partitionBy("_host", "vector")
+    sizes = pages.groupBy("_host").agg(F.count(F.lit(1)).alias("of")).where(F.col("of") >= least_pages)
+    tokens = slots.groupBy("_host", "path").agg(
+        F.sum("weight").alias("vector"), F.count(F.lit(1)).alias("pages"), F.sum("words").alias("words"),
+        (F.min("blocks") < F.max("blocks")).alias("grows"), (F.min("text") == F.max("text")).alias("same"),
+    ).join(sizes, "_host").withColumns({
+        "valid": (F.col("pages") * 2 >= F.col("of")) & (F.count(F.lit(1)).over(same_vector) >= 2),
+        "any_grows": F.max("grows").over(host),
+    }).withColumn("open_words", F.when(F.col("grows") | ~F.col("any_grows"), F.col("words")).otherwise(0))
+    upwards = F.expr("transform(sequence(2, size(split(path, '/'))), n -> substring_index(path, '/', n))")
+    held = tokens.where("open_words > 0").select("_host", "open_words", F.explode(upwards).alias("path")).groupBy(
+        "_host", "path").agg(F.sum("open_words").alias("held"))
+    judged = tokens.join(held, ["_host", "path"], "left").withColumn("all_words", F.sum("open_words").over(host))
+    around = F.col("valid") & (F.col("held") * 10 >= F.col("all_words") * 9) & ~F.col("path").rlike(r"/h[1-6][^/]*$")
+    return judged.groupBy("_host").agg(
+        F.max_by(F.when(around, F.col("path")), F.when(around, F.length("path"))).alias("_region"),
+        F.collect_list(F.when(F.col("valid") & F.col("same") & (F.col("words") > 0), F.col("path"))).alias("_fixed"),
+        F.min("same").alias("alike"),
+    ).where("NOT alike").drop("alike")
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """The main text of every page: ``key``, ``url``, ``text`` and ``n_chars``.
 
-    Takes the blocks that fill the open slots of the host's template: those outside page furniture, without
-    slots that read the same on all pages, and only inside the article or main element if both template and page have one. Blocks
-    are joined by an empty line, with single spaces and decoded character references. A page without any has an empty text; so has
-    one whose ``html`` is NULL. Pages without a valid URL count as one host.
+    Takes the blocks that fill the open slots of the host's template: those in its article region, and a main heading just
+    outside, without text that is the same on all pages. Within the region, elements that are page furniture by their
+    names are left out, such as forms and comments. Pages of hosts without a template, or without text in its region, go by
+    names alone. Blocks are joined by an empty line, with single spaces and decoded character references. A page without
+    any has an empty text; so has one whose ``html`` is NULL. Pages without a valid URL count as one host.
     """
+
     def start():
         def split(sources):
-            found = [[block for block in page_blocks(source) if not block[2]] for source in sources]
-            return [[b[0] for b in page] for page in found], [[b[1] for b in page] for page in found]
+            found = [page_blocks(source) for source in sources]
+            return found, [page_slots(page) for page in found]
 
         return split
 
     source = pages.select(F.col(key).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("_html"))
+    kinds = (
+        "_blocks array<struct<path:string,text:string,named:int,aside:boolean>>, "
+        "_slots array<struct<path:string,blocks:bigint,words:bigint,text:bigint>>"
+    )
     blocks = stored(
-        with_results(source, "_html", "_paths array<string>, _texts array<string>", start).drop("_html")
+        with_results(source, "_html", kinds, start).drop("_html")
         .withColumn("_host", F.lower(F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit("")))),
         "page-blocks",
     )
     templates = stored(host_templates(blocks), "page-templates")
-    inside = lambda block: block["_paths"].rlike("/(article|main)(/|[.]|$)")
-    judged = blocks.join(templates, "_host", "left").withColumn("_blocks", F.arrays_zip("_paths", "_texts"))
-    judged = judged.withColumn("_framed", F.coalesce("_framed", F.lit(False)) & F.exists("_blocks", inside))
-    open_slots = F.filter(
-        "_blocks",
-        lambda b: (~F.col("_framed") | inside(b)) & (inside(b) | ~F.coalesce(F.array_contains("_fixed", b["_paths"]), F.lit(False))),
-    )
-    text = F.array_join(F.transform(open_slots, lambda b: b["_texts"]), "\n\n")
+    region = F.col("_region")
+    inside = lambda b: F.startswith(F.concat(b["path"], F.lit("/")), F.concat(region, F.lit("/")))
+    heading = lambda b: b["path"].rlike(r"/h1[^/]*$") & F.startswith(region, F.regexp_replace(b["path"], r"h1[^/]*$", ""))
+    judged = blocks.drop("_slots").join(templates, "_host", "left").withColumn(
+        "_deduced", F.coalesce(F.exists("_blocks", inside), F.lit(False)))
+    fixed = lambda b: F.coalesce(F.array_contains("_fixed", b["path"]), F.lit(False))
+    by_template = lambda b: (inside(b) & (b["named"] <= F.length(region))) | heading(b)
+    taken = F.filter("_blocks", lambda b: F.when(F.col("_deduced"), by_template(b)).otherwise(~b["aside"]) & ~fixed(b))
+    text = F.array_join(F.transform(taken, lambda b: b["text"]), "\n\n")
     return judged.select(F.col("page_id").alias(key), F.col("url").alias(url), text.alias("text")).withColumn(
         "n_chars", F.length("text").cast("bigint")
     )

@@ -61,7 +61,7 @@ def _arrow(kind: T.DataType) -> pa.DataType:
         return pa.list_(_arrow(kind.elementType))
     if isinstance(kind, T.StructType):
         return pa.struct([(f.name, _arrow(f.dataType)) for f in kind.fields])
-    plain = {"string": pa.string(), "binary": pa.binary(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64()}
+    plain = {"string": pa.string(), "binary": pa.binary(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_()}
     return plain[kind.simpleString()]
 
 
