@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,47 +48,71 @@ def words_of(text: str | None) -> list[bytes]:
 class NoticeIndex:
     """Finds every block of words that contains a notice's words to a given share.
 
-    A block matches a notice of ``t`` different words if it has at least ``need = ceil(containment * t)`` of them.
-    Words are ordered from rare to frequent by ``frequency``. A matching block must then have one of the notice's
-    first ``t - need + 1`` words (prefix filter), at least ``need`` words at all (length filter), and its first common
-    word must stand early enough for ``need`` words to follow (position filter). Blocks passing all three are compared
-    in full. Blocks are twice as long as the notice and overlap by half, so each passage as long as the notice lies
-    whole in a block.
+    A block is any stretch of up to twice the notice's length, wherever it starts. It matches a notice of ``t``
+    different words if it has at least ``need = ceil(containment * t)`` of them.
+
+    A notice's words are ordered from rare to frequent by ``frequency``. The rarest word that a matching block shares
+    with the notice is one of the notice's first ``t - need + 1`` (prefix filter), so the search starts from those. All
+    other shared words come later in the order; where fewer than ``need`` different ones stand near enough, no block
+    can match (position filter). Texts with fewer than ``need`` words are passed over (length filter).
     """
 
     def __init__(self, notices: list[tuple[str, str]], frequency: dict[bytes, int], containment: float):
         self.notices = []
         self.lookup: dict[bytes, list[tuple[int, int]]] = {}
+        self.rare: set[bytes] = set()
         for n, (label, text) in enumerate(notices):
             words = words_of(text)
             ordered = sorted(set(words), key=lambda w: (frequency.get(w, 0), w))
-            need = math.ceil(containment * len(ordered))
-            self.notices.append((label, frozenset(ordered), need, len(words)))
-            for place, word in enumerate(ordered[: len(ordered) - need + 1]):
+            need = max(1, math.ceil(containment * len(ordered)))
+            self.notices.append((label, len(ordered), need, 2 * len(words)))
+            self.rare.update(ordered[: len(ordered) - need + 1])
+            for place, word in enumerate(ordered):
                 self.lookup.setdefault(word, []).append((n, place))
 
     def find(self, words: list[bytes]) -> list[tuple[str, int, int, float]]:
-        """All matching blocks, as ``(label, first word, end, share of the notice's words)`` in order of their start."""
-        if self.lookup.keys().isdisjoint(words):
+        """Matching blocks as ``(label, first word, end, share of the notice's words)``, in order of their start.
+
+        Of blocks of one notice that overlap, the one with most of its words counts, or else the shortest.
+        """
+        if self.rare.isdisjoint(words):
             return []
-        earliest: dict[tuple[int, int], int] = {}
+        hits: dict[int, list[tuple[int, int]]] = {}
         for at, word in enumerate(words):
             for n, place in self.lookup.get(word, ()):
-                block = at // self.notices[n][3]
-                for key in ((n, block), (n, block - 1)):
-                    earliest[key] = min(place, earliest.get(key, place))
+                hits.setdefault(n, []).append((at, place))
         found = []
-        for (n, block), place in earliest.items():
-            label, notice, need, length = self.notices[n]
-            if block < 0:
+        for n, shared in hits.items():
+            label, size, need, width = self.notices[n]
+            taken: list[tuple[int, int]] = []
+            for count, length, first in sorted(self._matches(shared, size, need, width)) if len(words) >= need else ():
+                if all(first + length <= a or b <= first for a, b in taken):
+                    taken.append((first, first + length))
+                    found.append((label, first, first + length, -count / size))
+        return sorted(found, key=lambda block: (block[1], block[2], block[0]))
+
+    @staticmethod
+    def _matches(shared: list[tuple[int, int]], size: int, need: int, width: int) -> set[tuple[int, int, int]]:
+        """``(-different words, length, first word)`` of the matching blocks around each rare word."""
+        matches = set()
+        for at, rarest in shared:
+            if rarest > size - need:
                 continue
-            start = block * length
-            if min(len(words) - start, 2 * length) < need or len(notice) - place < need:
+            low, high = bisect_left(shared, (at - width + 1, 0)), bisect_left(shared, (at + width, 0))
+            near = shared[low:high]
+            if len({place for _, place in near if place >= rarest}) < need:
                 continue
-            common = len(notice.intersection(words[start : start + 2 * length]))
-            if common >= need:
-                found.append((label, start, min(start + 2 * length, len(words)), common / len(notice)))
-        return sorted(found, key=lambda block: (block[1], block[2], block[0]))
+            inside: Counter = Counter()
+            left = 0
+            for last, place in near:
+                inside[place] += 1
+                while last - near[left][0] >= width or inside[near[left][1]] > 1:
+                    inside[near[left][1]] -= 1
+                    inside += Counter()
+                    left += 1
+                if len(inside) >= need:
+                    matches.add((-len(inside), last + 1 - near[left][0], near[left][0]))
+        return matches
 
 
 def phrase_places(words: list[bytes], phrases: dict[bytes, str]) -> list[tuple[int, str]]:
@@ -125,7 +151,7 @@ def scan_licenses(
     places with a licence phrase, NULL where there is none); ``base_labels`` from the phrases; ``labels`` from phrases
     and notices; ``score``, 1 for a phrase and else the best containment of a notice found, 0 without any; and
     ``blocks``, every block of words that matches a notice: its label, first word, end (exclusive) and containment.
-    Blocks overlap by half, so two neighbours may hold the same notice. Label lists are sorted and comma-joined. A NULL
+    ``notices`` may hold whole licence texts of any length. Label lists are sorted and comma-joined. A NULL
     text counts as empty. Columns of these names are replaced.
     """
     index = NoticeIndex(notices, notice_word_counts(docs, text, notices), containment)
