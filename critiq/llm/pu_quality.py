@@ -67,30 +67,61 @@ def bins(edges: dict[str, list[float]]) -> Column:
     return F.array(*found)
 
 
-def non_negative_fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """Weights with the least positive-unlabelled risk that is not negative, under the squared loss.
+def non_negative_fit(
+    positive: np.ndarray, unlabelled: np.ndarray, prior: float, ridge: float
+) -> np.ndarray:
+    """Weights with the least non-negative positive-unlabelled risk, under the squared loss.
 
     Both arguments are second-moment matrices of the inputs, whose first input is always 1. With
-    ``l(z, y) = (z - y)^2 / 4`` the unbiased risk is ``prior * E_p l(z, 1) + (E_u l(z, -1) - prior * E_p l(z, -1))``.
-    Its second part estimates the loss on bad documents, which cannot be below zero: weights that make it so have
-    fitted noise. For a given ridge penalty the minimum has a closed form, so the penalty is raised from near zero
-    until that part is no longer negative. It never is for weights that are all zero but the first.
+    ``l(z, y) = (z - y)^2 / 4`` the risk is ``prior * E_p l(z, 1) + max(0, bad)``, and
+    ``bad = E_u l(z, -1) - prior * E_p l(z, -1)`` estimates the loss on bad documents, which cannot be below zero. Where
+    the minimum without the bound has ``bad < 0``, the least risk lies on the boundary ``bad = 0``. There the weights
+    minimise the first part plus ``share`` times the second for some share from 0 to 1, which bisection finds.
     """
-    loss = lambda w, moments, y: (w @ moments @ w - 2 * y * w @ moments[0] + 1) / 4
-    free = np.eye(len(unlabelled))
-    free[0, 0] = 0
-    for ridge in 1e-5 * 2.0 ** np.arange(40):
-        w = np.linalg.solve(unlabelled + ridge * free + 1e-9 * np.eye(len(free)), 2 * prior * positive[0] - unlabelled[0])
-        if loss(w, unlabelled, -1) >= prior * loss(w, positive, -1):
-            break
-    return w
+    free = ridge * np.eye(len(unlabelled))
+    free[0, 0] = 1e-9
 
+    def weights(share: float) -> np.ndarray:
+        moments = share * unlabelled + (1 - share) * prior * positive
+        return np.linalg.solve(moments + free, (1 + share) * prior * positive[0] - share * unlabelled[0])
 
-def fit(seen: DataFrame, class_prior: float) -> QualityModel:
+    def bad(w: np.ndarray) -> float:
+        loss = lambda moments: (w @ moments @ w + 2 * w @ moments[0] + 1) / 4
+        return loss(unlabelled) - prior * loss(positive)
+
+    if bad(weights(1.0)) >= 0:
+        return weights(1.0)
+    low, high = 0.0, 1.0
+    for _ in range(50):
+        middle = (low + high) / 2
+        low, high = (middle, high) if bad(weights(middle)) >= 0 else (low, middle)
+    return weights(low)
+
+
+def estimated_prior(counts: dict[int, tuple[int, int]], least: float = 0.5) -> float:
+    """The share of good documents, from trusted and unlabelled ones at each place of the curve.
+
+    Good documents lie among the unlabelled ones as the trusted ones lie, so no part of the curve can hold fewer
+    unlabelled documents than ``prior`` times the trusted share of that part. The upper part in which bad documents are
+    rarest therefore gives the prior. Parts with under ``least`` of the trusted documents are too small to tell.
+    """
+    trusted, unlabelled = (sum(c[k] for c in counts.values()) for k in (0, 1))
+    shares, p, u = [1.0], 0, 0
+    for place in sorted(counts, reverse=True):
+        p, u = p + counts[place][0], u + counts[place][1]
+        if p >= least * trusted:
+            shares.append((u / unlabelled) / (p / trusted))
+    return min(shares)
+
+
+def fit(seen: DataFrame, class_prior: float | None) -> QualityModel:
     """Learns from rows with traits and the flag ``trusted``; all rows serve as unlabelled text.
 
     Cut points and moments are taken over all rows. Inputs are 0 or 1, so the moments are counts of bins
-    that occur together, and the driver gets as many numbers as there are pairs of bins.
+    that occur together, and the driver gets as many numbers as there are pairs of bins. Without a
+    ``class_prior``, a first fit that takes half of the documents as good puts them in order, the prior is estimated from
+    that order, and the model is fitted again with it. Few trusted documents call for smaller weights: the ridge penalty
+    falls with their number.
     """
     names = [c for c in seen.columns if c != "trusted"]
     shares = [i / BINS for i in range(1, BINS)]
@@ -107,13 +138,20 @@ def fit(seen: DataFrame, class_prior: float) -> QualityModel:
         at = divmod(row["pair"], 10_000)
         positive[at], unlabelled[at] = row["p"], row["u"]
     if not positive[0, 0]:
-        return QualityModel(edges, [2 * class_prior - 1] + [0.0] * (size - 1))
-    w = non_negative_fit(positive / positive[0, 0], unlabelled / unlabelled[0, 0], class_prior)
-    model = QualityModel(edges, w.tolist())
-    placed = seen.groupBy(F.round(model.place()).cast("int").alias("place")).agg(
-        F.count_if("trusted").alias("p"), F.count(F.lit(1)).alias("u")
-    )
-    return replace(model, curve=rising_curve({r["place"]: (r["p"], r["u"]) for r in placed.collect()}, class_prior))
+        return QualityModel(edges, [2 * (0.5 if class_prior is None else class_prior) - 1] + [0.0] * (size - 1))
+    ridge = size / (10 * positive[0, 0])
+    positive, unlabelled = positive / positive[0, 0], unlabelled / unlabelled[0, 0]
+
+    def placed(prior: float) -> tuple[QualityModel, dict[int, tuple[int, int]]]:
+        model = QualityModel(edges, non_negative_fit(positive, unlabelled, prior, ridge).tolist())
+        found = seen.groupBy(F.round(model.place()).cast("int").alias("place")).agg(
+            F.count_if("trusted").alias("p"), F.count(F.lit(1)).alias("u"))
+        return model, {r["place"]: (r["p"], r["u"]) for r in found.collect()}
+
+    if class_prior is None:
+        class_prior = estimated_prior(placed(0.5)[1])
+    model, at_place = placed(class_prior)
+    return replace(model, curve=rising_curve(at_place, class_prior))
 
 
 def rising_curve(counts: dict[int, tuple[int, int]], prior: float) -> list[float]:
@@ -144,8 +182,8 @@ def score_quality(
 
     Rows labelled 1 are the trusted positives; everything else counts as unlabelled. Rows whose key has a
     CRC-32 divisible by 5 are held out: neither their labels nor their texts are learned from. Without
-    ``class_prior``, the share of good documents is estimated from those rows of ``docs`` that have a usable label, or
-    taken as a half where there are none. Texts that are NULL count as empty and get a score like any other; with several labels for
+    ``class_prior``, the share of good documents in ``docs`` is estimated from the trusted and the unlabelled ones; bad
+    documents need no labels. It is taken as a half where nothing is trusted. Texts that are NULL count as empty and get a score like any other; with several labels for
     a key the smallest counts. Texts are read once, and all later steps use their stored traits. Columns of the result's names in ``docs`` are replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
@@ -159,9 +197,6 @@ def score_quality(
     ).groupBy("_key").agg(F.min("_label").alias("_label"))
     learned_from = measured.where("not held_out").select(F.col(key).alias("_doc"), *named)
     seen = learned_from.join(usable, F.col("_doc") == F.col("_key"), "left")
-    if class_prior is None:
-        class_prior = seen.agg(F.avg((F.col("_label") == 1).cast("double"))).first()[0]
-        class_prior = 0.5 if class_prior is None else class_prior
     model = fit(seen.select(*named, F.coalesce(F.col("_label") == 1, F.lit(False)).alias("trusted")), class_prior)
     scored = measured.withColumn("_place", model.place()).withColumn("score", model.score(F.col("_place")))
     return scored.select(*kept, "held_out", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
