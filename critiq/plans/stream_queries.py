@@ -12,6 +12,7 @@ from critiq.plans.sql_common import VALID_REVIEWS_SQL, WINDOW_START_SQL
 from critiq.session import new_run_dir
 from critiq.sources.tables import table_path
 from critiq.streaming import review_stream as S
+from critiq.streaming import revisions
 from critiq.streaming.live_report import live_review_report
 
 
@@ -33,6 +34,13 @@ def streaming_review_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def revised_review_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report over each reviewer's newest opinion of each maker, kept right by a restartable stream."""
+    return revisions.revised_review_report(
+        spark, table_path(tables_dir, "reviews"), new_run_dir(spark, "revised_review_report")
+    )
+
+
 REVIEWER_COUNTS_UPSERT_SQL = f"""SELECT username, count(*) AS reviews, max(timestamp) AS last_timestamp
 FROM ({VALID_REVIEWS_SQL}) GROUP BY username"""
 

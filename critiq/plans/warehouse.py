@@ -15,7 +15,7 @@ from critiq.operators.report import build_report
 from critiq.operators.validate import rejected_reviews, valid_reviews
 from critiq.plans.review_queries import load_reviews
 from critiq.schema import BAD_DATE_FORMAT, CSV_FIELDS, REVIEW_RECORD_FIELDS
-from critiq.session import new_run_dir
+from critiq.session import new_run_dir, stored
 from critiq.streaming.versioned import VersionedTables
 
 
@@ -63,16 +63,17 @@ def repair_rejects(reviews: DataFrame) -> DataFrame:
 
 
 def recover_reviews(spark: SparkSession, reviews: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Stores valid and repaired reviews as ``accepted``, and the others whole with their reason as ``rejects``."""
-    rejects = repair_rejects(reviews)
+    """Stores valid and repaired reviews as ``accepted``, and the others whole with their reason as ``rejects``.
+
+    ``examined`` has every rejected row with its repaired date, if it has one. Rejects are examined once.
+    """
+    rejects = stored(repair_rejects(reviews), "examined-rejects")
     repaired = rejects.where(F.col("repaired_date").isNotNull()).withColumn("date", F.col("repaired_date"))
     left = rejects.where(F.col("repaired_date").isNull()).drop("repaired_date", "timestamp")
     accepted = valid_reviews(reviews).unionByName(repaired.drop("error", "repaired_date"))
-    return _load(spark, folder, {"accepted": accepted, "rejects": left})
+    return _load(spark, folder, {"accepted": accepted, "rejects": left}) | {"examined": rejects}
 
 
 def recover_rejected_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rejected review with its repaired date, if it has one; accepted and remaining rows are stored."""
-    reviews = load_reviews(spark, tables_dir)
-    recover_reviews(spark, reviews, new_run_dir(spark, "recovered"))
-    return repair_rejects(reviews)
+    return recover_reviews(spark, load_reviews(spark, tables_dir), new_run_dir(spark, "recovered"))["examined"]

@@ -11,6 +11,7 @@ from critiq.operators import insights as I
 from critiq.operators import reviews as R
 from critiq.operators.report import build_report
 from critiq.plans import review_queries as Q
+from critiq.schema import CSV_FIELDS
 from critiq.streaming import review_stream as S
 from critiq.streaming.versioned import run_until_done
 
@@ -152,3 +153,24 @@ def test_live_report_survives_restarts(spark, sf0001, scratch_dir):
     # Each stream published after its last batch; the newer one saw both states.
     assert current_report(spark, work).collect() == want
     assert live_error_log(spark, work).count() == Q.error_log(spark, sf0001).count()
+
+
+@pytest.mark.parametrize("table_set", ["sf0001", "odd_dir"])
+def test_revised_report_counts_newest_opinions_in_any_order_of_arrival(spark, table_set, request, scratch_dir):
+    from critiq.streaming import revisions
+
+    tables_dir = request.getfixturevalue(table_set)
+    landing, work = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "work")
+    for _ in _arrivals(spark, tables_dir, landing, 3):  # each run is a restart
+        _drain(lambda **k: revisions.start_revisions(spark, **k), landing + "/*", work)
+    rows = [r.asDict() for r in Q.load_valid(spark, tables_dir).select(*CSV_FIELDS, "timestamp").collect()]
+    order = lambda r: (-r["timestamp"], -r["numHelpful"], r["date"], r["username"], r["title"], r["text"], r["rating"],
+                       r["doRecommend"], r["manufacturer"])
+    newest = {}
+    for row in sorted(rows, key=order):
+        newest.setdefault((row["username"], row["manufacturer"]), row)
+    fields = "manufacturer string, numHelpful bigint, rating bigint, text string, title string, username string, "
+    counted = spark.createDataFrame(list(newest.values()), fields + "doRecommend string, date string, timestamp bigint")
+    got = revisions.revised_report(spark, os.path.join(work, "out")).collect()
+    assert got == build_report(counted).collect()
+    assert sum(r.data.numVotes for r in got[0].recommend_ratios) == len(newest)
