@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from critiq.llm.tables import merge_linked
@@ -57,6 +57,18 @@ def cover_tree(vectors: np.ndarray, rows: np.ndarray, radius: float = 1.0) -> No
     return node
 
 
+def nested_order(node: Node) -> list[int]:
+    """All rows of a tree, those of the same child next to each other on every level."""
+    parts = [nested_order(node.below[k]) if k in node.below else [row] for k, row in enumerate(node.centers)]
+    return [row for part in parts for row in part]
+
+
+def unit_vectors(vectors: pd.Series) -> np.ndarray:
+    """The vectors as rows of a matrix, each divided by its length."""
+    rows = np.stack(vectors.to_numpy()).astype(np.float64)
+    return rows / np.sqrt((rows * rows).sum(axis=1))[:, None]
+
+
 def distances(cosines: np.ndarray) -> np.ndarray:
     """Euclidean distances of unit vectors with these cosines."""
     return np.sqrt(np.maximum(0.0, 2.0 - 2.0 * cosines))
@@ -90,20 +102,22 @@ def linked_pairs(vectors: np.ndarray, a: Node, b: Node, cosine: float):
             work.append((a.below.get(i) or alone(a, i), b.below.get(j) or alone(b, j)))
 
 
-def block_links(rows: pd.DataFrame, crossing: bool, cosine: float) -> pd.DataFrame:
-    """Links within one block of vectors, or between its two parts if ``crossing``.
+def pair_links(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
+    """Links among the residents of a region, and between them and its guests.
 
-    Returns for each linked vector how many vectors it is linked to here and one
-    vector of its group, which together join all linked vectors.
+    Residents marked ``counted`` are linked with each other here; where a region meets several sets of guests, that
+    is so for one set only. Returns for each linked vector how many vectors it is linked to here and one vector of
+    its group, which together join all linked vectors.
     """
-    vectors = np.stack(rows["vector"].to_numpy()).astype(np.float64)
-    vectors /= np.sqrt((vectors * vectors).sum(axis=1))[:, None]
-    copies, part = rows["copies"].to_numpy(), rows["part"].to_numpy()
+    vectors, copies = unit_vectors(rows["vector"]), rows["copies"].to_numpy()
     links, labels = np.zeros(len(rows), np.int64), np.arange(len(rows))
-    sides = [np.flatnonzero(part == p) for p in np.unique(part)]
-    if not crossing or len(sides) == 2:
-        trees = [cover_tree(vectors, side) for side in sides]
-        for i, j in linked_pairs(vectors, trees[0], trees[-1], cosine):
+    residents, guests = np.flatnonzero(~rows["guest"]), np.flatnonzero(rows["guest"])
+    meetings = []
+    if len(residents):
+        tree = cover_tree(vectors, residents)
+        meetings = ([tree] if rows["counted"].any() else []) + ([cover_tree(vectors, guests)] if len(guests) else [])
+    for other in meetings:
+        for i, j in linked_pairs(vectors, tree, other, cosine):
             np.add.at(links, i, copies[j])
             np.add.at(links, j, copies[i])
             labels = merge_linked(labels, i, j)
@@ -112,6 +126,91 @@ def block_links(rows: pd.DataFrame, crossing: bool, cosine: float) -> pd.DataFra
     return pd.DataFrame({"class_id": ids[linked], "links": links[linked], "joined": ids[labels[linked]]})
 
 
+def regions_in_reach(vectors: np.ndarray, ball: np.ndarray, balls: pd.DataFrame, cosine: float) -> np.ndarray:
+    """For each vector and ball, whether the ball may hold vectors with at least this cosine to the vector.
+
+    A linked vector lies within the ball's radius of its center, and no closer to the center of the vector's own
+    ball than to that of its own.
+    """
+    reach = distances(np.array(cosine)) + SLACK
+    gaps = distances(vectors @ unit_vectors(balls["center"]).T)
+    place = np.searchsorted(balls["ball"].to_numpy(), ball)
+    own = gaps[np.arange(len(gaps)), place]
+    return gaps <= np.minimum(balls["radius"].to_numpy()[None, :], own[:, None] + reach) + reach
+
+
+def place_vectors(classes: DataFrame, cosine: float, block: int, centers: int) -> DataFrame:
+    """The region where each vector lives and the ``guest_of`` regions before it that may hold vectors linked to it.
+
+    ``classes`` holds vectors with their ``kind``. A kind of up to ``block`` vectors is one region. In a larger kind,
+    a cover tree over one vector in 16, and at most ``centers``, gives balls in nested order. Every vector joins the
+    ball with the nearest center, and the balls' exact radii are measured. Regions of ``block`` vectors then follow
+    that order; a ball may span several. All steps work on chunks of a kind, so a large one is spread over tasks.
+    """
+    numbers = classes.schema["vector"].dataType.simpleString()
+    kinds = classes.groupBy("kind").agg(F.count(F.lit(1)).alias("members")).checkpoint()
+    sized = classes.join(kinds, "kind")
+    whole = sized.where(F.col("members") <= block).drop("members")
+    chunks = F.ceil(F.col("members") / (4 * block)).cast("int")
+    crowd = sized.where(F.col("members") > block).withColumn("chunk", F.pmod(F.xxhash64("class_id"), chunks).cast("int"))
+
+    first = Window.partitionBy("kind").orderBy(F.xxhash64("class_id", F.lit("center")), "class_id")
+    sample = crowd.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= centers)
+    sample = sample.where(F.col("rank") <= F.ceil(F.col("members") / 16))
+
+    def order_centers(rows: pd.DataFrame) -> pd.DataFrame:
+        vectors = unit_vectors(rows["vector"])
+        ordered = rows.iloc[nested_order(cover_tree(vectors, np.arange(len(rows))))]
+        return pd.DataFrame({
+            "kind": ordered["kind"], "ball": np.arange(len(rows)), "center": ordered["vector"], "members": ordered["members"],
+        })
+
+    balls = stored(
+        sample.select("kind", "vector", "members").groupBy("kind")
+        .applyInPandas(order_centers, f"kind bigint, ball int, center {numbers}, members bigint"),
+        "vector-balls",
+    )
+    spread = lambda found: found.withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1))).groupBy("kind", "chunk")
+
+    def nearest(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        cosines = unit_vectors(rows["vector"]) @ unit_vectors(found["center"]).T
+        best = cosines.argmax(axis=1)
+        return rows.drop(columns="members").assign(
+            ball=found["ball"].to_numpy()[best], gap=distances(cosines[np.arange(len(rows)), best])
+        )
+
+    columns = f"kind bigint, class_id bigint, vector {numbers}, copies bigint"
+    joined = stored(
+        crowd.select("kind", "class_id", "vector", "copies", "chunk", "members").groupBy("kind", "chunk")
+        .cogroup(spread(balls)).applyInPandas(nearest, f"{columns}, chunk int, ball int, gap double"),
+        "vectors-in-balls",
+    )
+    filled = joined.groupBy("kind", "ball").agg(F.max("gap").alias("radius"), F.count(F.lit(1)).alias("size"))
+    before = Window.partitionBy("kind").orderBy("ball")
+    filled = balls.join(filled, ["kind", "ball"]).withColumn("end", F.sum("size").over(before)).checkpoint()
+
+    def visit(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        found = found.sort_values("ball")
+        ball, ids = rows["ball"].to_numpy(), rows["class_id"].to_numpy()
+        sizes, ends = found["size"].to_numpy(), found["end"].to_numpy()
+        starts = np.arange(0, ends[-1], block)
+        place = np.searchsorted(found["ball"].to_numpy(), ball)
+        region = (ends[place] - 1 - ids % sizes[place]) // block
+        near = regions_in_reach(unit_vectors(rows["vector"]), ball, found, cosine)
+        seen = np.pad(near.cumsum(axis=1, dtype=np.int32), ((0, 0), (1, 0)))
+        first, last = np.searchsorted(ends, starts, "right"), np.searchsorted(ends - sizes, starts + block)
+        guest_of = [np.flatnonzero(seen[i, last[:r]] > seen[i, first[:r]]) for i, r in enumerate(region)]
+        return rows[["kind", "class_id", "vector", "copies"]].assign(region=region, guest_of=guest_of)
+
+    placed = joined.groupBy("kind", "chunk").cogroup(spread(filled)).applyInPandas(
+        visit, f"{columns}, region int, guest_of array<int>"
+    )
+    alone = whole.select(
+        "kind", "class_id", "vector", "copies", F.lit(0).alias("region"), F.array().cast("array<int>").alias("guest_of")
+    )
+    return stored(placed.unionByName(alone), "vector-regions")
+
+
 def link_vectors(
     table: DataFrame,
     key: str = "vec_id",
@@ -119,6 +218,7 @@ def link_vectors(
     label: str = "label",
     cosine: float = 0.93,
     block: int = 2048,
+    centers: int = 1024,
 ) -> DataFrame:
     """Every vector's number of links and its group among the vectors of its label.
 
@@ -127,8 +227,10 @@ def link_vectors(
     is the own key). Vectors that are NULL, all zero or hold a NULL or non-finite number, and those without a label,
     have no links; vectors of different lengths are never linked.
 
-    Equal vectors are compared once and counted as often as they occur. The rest of a label is dealt into parts of
-    about ``block`` vectors, and every two parts meet in one task, which never holds more than two parts.
+    Equal vectors are compared once and counted as often as they occur. A large label is cut into regions of about
+    ``block`` vectors along the upper levels of a cover tree, which are built from at most ``centers`` vectors. A
+    vector is sent only to regions that can hold a vector linked to it. A task holds one region and about as many of
+    its guests, and walks the lower levels of both.
     """
     usable = F.col("label").isNotNull() & F.coalesce(
         F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -142,23 +244,27 @@ def link_vectors(
         .withColumn("class_id", F.monotonically_increasing_id()),
         "vector-classes",
     )
-    kind = ["label", F.size("vector").alias("width")]
-    sizes = classes.groupBy(*kind).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("parts")).checkpoint()
-    dealt = (
-        classes.withColumn("width", F.size("vector")).join(F.broadcast(sizes) if sizes.count() < 10_000 else sizes, ["label", "width"])
-        .withColumn("part", F.pmod(F.xxhash64("class_id"), F.col("parts")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select(
-            "label", "width", "class_id", "vector", "copies", "part",
-            F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-        )
+    same_kind = ["label", F.size("vector").alias("width")]
+    kinds = classes.groupBy(*same_kind).agg(F.min("class_id").alias("kind")).checkpoint()
+    placed = place_vectors(
+        classes.withColumn("width", F.size("vector")).join(kinds, ["label", "width"]).select("kind", "class_id", "vector", "copies"),
+        cosine, block, centers,
     )
-
-    def search(group: tuple, found: pd.DataFrame) -> pd.DataFrame:
-        return block_links(found, crossing=group[2] != group[3], cosine=cosine)
-
+    guests = placed.withColumn("region", F.explode("guest_of")).select(
+        "kind", "region", "class_id", "vector", "copies", F.lit(True).alias("guest")
+    )
+    sets = guests.groupBy("kind", "region").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("sets")).checkpoint()
+    sets = F.broadcast(sets) if sets.count() < 100_000 else sets
+    guests = guests.join(sets, ["kind", "region"]).withColumn("set", F.pmod(F.xxhash64("class_id"), "sets").cast("int"))
+    residents = placed.join(sets, ["kind", "region"], "left").select(
+        "kind", "region", "class_id", "vector", "copies", F.lit(False).alias("guest"),
+        F.explode(F.sequence(F.lit(0), F.coalesce("sets", F.lit(1)) - 1)).alias("set"),
+    )
+    meetings = residents.unionByName(guests.drop("sets")).withColumn("counted", F.col("set") == 0)
     found = stored(
-        dealt.groupBy("label", "width", "low", "high").applyInPandas(search, "class_id bigint, links bigint, joined bigint"),
+        meetings.groupBy("kind", "region", "set").applyInPandas(
+            lambda group: pair_links(group, cosine), "class_id bigint, links bigint, joined bigint"
+        ),
         "vector-links",
     )
     totals = found.groupBy("class_id").agg(F.sum("links").alias("links"))
