@@ -207,16 +207,24 @@ def reviewer_sessions(valid: DataFrame, gap: int = 30 * 86400, chunk: int = 1 <<
         )
         .withColumn("_local", F.sum("_new").over(w1.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("username", "_piece", "_local")
-        .agg(F.min("timestamp").alias("s"), F.max("timestamp").alias("e"), F.sum("n").alias("n"))
+        .agg(
+            F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"), F.sum("n").alias("reviews")
+        )
+    )
+    return merge_sessions(local.drop("_piece", "_local"), gap)
+
+
+def merge_sessions(sessions: DataFrame, gap: int) -> DataFrame:
+    """Sessions of each username joined where they overlap or pause for no longer than ``gap`` seconds."""
+    by_start = Window.partitionBy("username").orderBy("session_start", "session_end")
+    ended = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = sessions.withColumn("_new", F.when(F.col("session_start") - ended > gap, 1).otherwise(0)).withColumn(
+        "_session", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, 0))
     )
-    w2 = Window.partitionBy("username").orderBy("s")
-    stitched = local.withColumn(
-        "_new", F.when(F.col("s") - F.lag("e").over(w2) > gap, 1).otherwise(0)
-    ).withColumn("_session", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
-    return stitched.groupBy("username", "_session").agg(
-        F.min("s").alias("session_start"),
-        F.max("e").alias("session_end"),
-        F.sum("n").cast("bigint").alias("reviews"),
+    return numbered.groupBy("username", "_session").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("reviews").cast("bigint").alias("reviews"),
     ).drop("_session")
 
 

@@ -12,7 +12,7 @@ from critiq.plans.sql_common import VALID_REVIEWS_SQL, WINDOW_START_SQL
 from critiq.session import new_run_dir
 from critiq.sources.tables import table_path
 from critiq.streaming import review_stream as S
-from critiq.streaming import revisions
+from critiq.streaming import live_sessions, revisions
 from critiq.streaming.live_report import live_review_report
 
 
@@ -41,6 +41,13 @@ def revised_review_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def live_reviewer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reviewer's sessions of activity, kept current by a restartable stream that takes in late reviews."""
+    return live_sessions.live_reviewer_sessions(
+        spark, table_path(tables_dir, "reviews"), new_run_dir(spark, "live_reviewer_sessions")
+    )
+
+
 REVIEWER_COUNTS_UPSERT_SQL = f"""SELECT username, count(*) AS reviews, max(timestamp) AS last_timestamp
 FROM ({VALID_REVIEWS_SQL}) GROUP BY username"""
 

@@ -24,6 +24,7 @@ from critiq.operators.report import _sorted_list, merge_report
 from critiq.operators.reviews import helpful_order, percent_of, ranked_top, reviewer_order
 from critiq.operators.validate import flag_reviews
 from critiq.schema import REVIEW_RECORD_FIELDS
+from critiq.streaming.buckets import BucketedTable
 from critiq.streaming.versioned import VersionedTables, run_until_done
 
 REVIEW_TABLE_DDL = (
@@ -49,7 +50,8 @@ def read_review_stream(
     return reader.parquet(source)
 
 
-def _start(df, checkpoint_dir, handler, output_mode="append", once=True):
+def start_batches(df, checkpoint_dir, handler, output_mode="append", once=True):
+    """Hands every batch of a stream to ``handler``, until the input is drained or, unless ``once``, for good."""
     writer = (
         df.writeStream.outputMode(output_mode)
         .foreachBatch(handler)
@@ -78,7 +80,7 @@ def start_window_counts(
         tables.write("counts", batch, batch_id)
         tables.commit(batch_id)
 
-    return _start(counts, checkpoint_dir, publish, "complete", once)
+    return start_batches(counts, checkpoint_dir, publish, "complete", once)
 
 
 def current_window_counts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -136,12 +138,13 @@ def report_from_state(
 REVIEWER_TABLE_DDL = "username string, reviews bigint, last_timestamp bigint"
 
 
-def merge_reviewer_counts(prev: DataFrame, valid_batch: DataFrame) -> DataFrame:
-    """Stored per-username rows updated and extended by one batch of valid rows."""
-    fresh = valid_batch.groupBy("username").agg(
-        F.count(F.lit(1)).alias("reviews"), F.max("timestamp").alias("last_timestamp")
-    )
-    return prev.unionByName(fresh).groupBy("username").agg(
+def _reviewers(tables: VersionedTables) -> BucketedTable:
+    return BucketedTable(tables, "reviewers", REVIEWER_TABLE_DDL, ["username"])
+
+
+def merge_reviewer_counts(counts: DataFrame) -> DataFrame:
+    """One row per username from the stored and the new counts."""
+    return counts.groupBy("username").agg(
         F.sum("reviews").cast("bigint").alias("reviews"),
         F.max("last_timestamp").alias("last_timestamp"),
     )
@@ -156,16 +159,18 @@ def start_reviewer_upsert(
     tables = VersionedTables(spark, output_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = tables.read("reviewers", tables.last_committed(before=batch_id), REVIEWER_TABLE_DDL)
-        tables.write("reviewers", merge_reviewer_counts(prev, batch), batch_id)
+        fresh = batch.groupBy("username").agg(
+            F.count(F.lit(1)).alias("reviews"), F.max("timestamp").alias("last_timestamp")
+        )
+        _reviewers(tables).merge(fresh, merge_reviewer_counts, batch_id)
         tables.commit(batch_id)
 
-    return _start(valid, checkpoint_dir, merge, "append", once)
+    return start_batches(valid, checkpoint_dir, merge, "append", once)
 
 
 def current_reviewers(spark: SparkSession, output_dir: str) -> DataFrame:
     tables = VersionedTables(spark, output_dir)
-    return tables.read("reviewers", tables.last_committed(), REVIEWER_TABLE_DDL)
+    return _reviewers(tables).read(tables.last_committed())
 
 
 def reviewer_counts_upsert(

@@ -1,16 +1,14 @@
 """The review report while reviewers revise their opinions.
 
 A newer review of a manufacturer replaces the same reviewer's older one, in whatever order they arrive.
-The job keeps the reviews that count, spread over buckets by reviewer and manufacturer. A batch rewrites
-only the buckets that it touches; a small table says in which batch's version each bucket stands. The
-report is made from the kept reviews after each batch, so a replaced one leaves every figure, the
-smallest and largest ratings and the top lists included.
+The job keeps the reviews that count, spread over buckets by reviewer and manufacturer, of which a batch
+rewrites only those that it touches. The report is made from the kept reviews after each batch, so a replaced
+one leaves every figure, the smallest and largest ratings and the top lists included.
 """
 
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +18,14 @@ from critiq.operators.reviews import helpful_order, ranked_top
 from critiq.operators.validate import valid_reviews
 from critiq.plans.review_job import parse_report_docs
 from critiq.schema import CSV_FIELDS
-from critiq.session import stored
+from critiq.streaming.buckets import BucketedTable
 from critiq.streaming.review_stream import read_review_stream
 from critiq.streaming.versioned import VersionedTables, run_until_done
 
-BUCKETS = 64
 OPINIONS = (
     "manufacturer string, numHelpful bigint, rating bigint, text string, title string, username string, "
-    "doRecommend string, date string, timestamp bigint, bucket int"
+    "doRecommend string, date string, timestamp bigint"
 )
-PLACES = "bucket int, version bigint"
 
 
 def newest_opinions(valid: DataFrame) -> DataFrame:
@@ -38,31 +34,15 @@ def newest_opinions(valid: DataFrame) -> DataFrame:
     return ranked_top(valid, order, 1, by=["username", "manufacturer"]).drop("rank")
 
 
-def _opinions(tables: VersionedTables, places: dict[int, int]) -> DataFrame:
-    """The stored reviews of the given buckets, each in its own version."""
-    if not places:
-        return tables.spark.createDataFrame([], OPINIONS)
-    rows = tables.spark.read.schema(f"{OPINIONS}, batch_id bigint").parquet(os.path.join(tables.root, "opinions"))
-    by_version: dict[int, list[int]] = {}
-    for bucket, version in places.items():
-        by_version.setdefault(version, []).append(bucket)
-    wanted = [(F.col("batch_id") == v) & F.col("bucket").isin(buckets) for v, buckets in by_version.items()]
-    return rows.where(reduce(lambda a, b: a | b, wanted)).drop("batch_id")
+def _opinions(tables: VersionedTables) -> BucketedTable:
+    return BucketedTable(tables, "opinions", OPINIONS, ["username", "manufacturer"])
 
 
 def revise(tables: VersionedTables, batch: DataFrame, batch_id: int) -> None:
     """Takes in one batch of review rows and publishes the corrected report. May be repeated after a failure."""
-    before = tables.last_committed(before=batch_id)
-    places = {r.bucket: r.version for r in tables.read("places", before, PLACES).collect()}
-    bucket = F.pmod(F.xxhash64("username", "manufacturer"), F.lit(BUCKETS)).cast("int").alias("bucket")
-    fresh = stored(newest_opinions(valid_reviews(batch)).select(*CSV_FIELDS, "timestamp", bucket), "opinions")
-    touched = {r.bucket for r in fresh.select("bucket").distinct().collect()}
-    kept = _opinions(tables, {b: v for b, v in places.items() if b in touched})
-    if touched:
-        tables.write("opinions", newest_opinions(kept.unionByName(fresh)), batch_id, partition_by=("bucket",))
-    places |= dict.fromkeys(touched, batch_id)
-    tables.write("places", tables.spark.createDataFrame(list(places.items()), PLACES), batch_id)
-    report = build_report(_opinions(tables, places).drop("bucket"))
+    fresh = newest_opinions(valid_reviews(batch)).select(*CSV_FIELDS, "timestamp")
+    _opinions(tables).merge(fresh, newest_opinions, batch_id)
+    report = build_report(_opinions(tables).read(batch_id))
     tables.write("report", report_json(report).coalesce(1), batch_id)
     tables.commit(batch_id)
 

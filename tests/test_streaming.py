@@ -61,6 +61,37 @@ def test_upsert_survives_restarts(spark, table_set, request, scratch_dir):
     assert upserted == sorted(map(tuple, profiles.collect()))
 
 
+@pytest.mark.parametrize("table_set", ["sf0001", "odd_dir"])
+def test_live_sessions_take_in_late_reviews(spark, table_set, request, scratch_dir):
+    from critiq.streaming import live_sessions
+
+    tables_dir = request.getfixturevalue(table_set)
+    landing, work = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "work")
+    for _ in _arrivals(spark, tables_dir, landing, 3):  # slices mix all dates, so later ones join earlier sessions
+        _drain(lambda **k: live_sessions.start_sessions(spark, **k), landing + "/*", work)
+    got = live_sessions.current_sessions(spark, os.path.join(work, "out")).collect()
+    want = I.reviewer_sessions(Q.load_valid(spark, tables_dir)).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_bucketed_table_rewrites_only_touched_buckets(spark, scratch_dir):
+    from critiq.streaming.buckets import BucketedTable
+    from critiq.streaming.versioned import VersionedTables
+
+    tables = VersionedTables(spark, scratch_dir)
+    table = BucketedTable(tables, "sums", "name string, n bigint", ["name"], buckets=16)
+    total = lambda rows: rows.groupBy("name").agg(F.sum("n").alias("n"))
+    names = [f"user {i}" for i in range(40)] + [None]
+    batches = [[(name, 1) for name in names], [("user 3", 5)], [], [(None, 2), ("new", 1)]]
+    for batch_id, rows in enumerate(batches):
+        for _ in range(2):  # the same batch twice, as after a failure
+            table.merge(spark.createDataFrame(rows, "name string, n bigint"), total, batch_id)
+        tables.commit(batch_id)
+    assert len([d for d in os.listdir(os.path.join(scratch_dir, "sums", "batch_id=1")) if d.startswith("bucket=")]) == 1
+    want = dict.fromkeys(names, 1) | {"user 3": 6, None: 3, "new": 1}
+    assert {r.name: r.n for r in table.read(tables.last_committed()).collect()} == want
+
+
 def test_replayed_batch_overwrites_its_own_version(spark, scratch_dir):
     from critiq.streaming.versioned import VersionedTables
 
