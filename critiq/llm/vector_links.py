@@ -142,17 +142,16 @@ def regions_in_reach(vectors: np.ndarray, ball: np.ndarray, balls: pd.DataFrame,
 def place_vectors(classes: DataFrame, cosine: float, block: int, centers: int) -> DataFrame:
     """The region where each vector lives and the ``guest_of`` regions before it that may hold vectors linked to it.
 
-    ``classes`` holds vectors with their ``kind``. A kind of up to ``block`` vectors is one region. In a larger kind,
-    a cover tree over one vector in 16, and at most ``centers``, gives balls in nested order. Every vector joins the
-    ball with the nearest center, and the balls' exact radii are measured. Regions of ``block`` vectors then follow
-    that order; a ball may span several. All steps work on chunks of a kind, so a large one is spread over tasks.
+    ``classes`` holds vectors with their ``kind`` and its number of ``members``. A kind of up to ``block`` vectors is
+    one region. In a larger kind, a cover tree over one vector in 16, and at most ``centers``, gives balls in nested
+    order. Every vector joins the ball with the nearest center, and the balls' exact radii are measured. Regions of
+    ``block`` vectors then follow that order; a ball may span several. All steps work on chunks of a kind, so a large
+    one is spread over tasks.
     """
     numbers = classes.schema["vector"].dataType.simpleString()
-    kinds = classes.groupBy("kind").agg(F.count(F.lit(1)).alias("members")).checkpoint()
-    sized = classes.join(kinds, "kind")
-    whole = sized.where(F.col("members") <= block).drop("members")
+    whole = classes.where(F.col("members") <= block)
     chunks = F.ceil(F.col("members") / (4 * block)).cast("int")
-    crowd = sized.where(F.col("members") > block).withColumn("chunk", F.pmod(F.xxhash64("class_id"), chunks).cast("int"))
+    crowd = classes.where(F.col("members") > block).withColumn("chunk", F.pmod(F.xxhash64("class_id"), chunks).cast("int"))
 
     first = Window.partitionBy("kind").orderBy(F.xxhash64("class_id", F.lit("center")), "class_id")
     sample = crowd.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= centers)
@@ -245,9 +244,10 @@ def link_vectors(
         "vector-classes",
     )
     same_kind = ["label", F.size("vector").alias("width")]
-    kinds = classes.groupBy(*same_kind).agg(F.min("class_id").alias("kind")).checkpoint()
+    kinds = classes.groupBy(*same_kind).agg(F.min("class_id").alias("kind"), F.count(F.lit(1)).alias("members")).checkpoint()
+    kinds = F.broadcast(kinds) if kinds.count() < 10_000 else kinds
     placed = place_vectors(
-        classes.withColumn("width", F.size("vector")).join(kinds, ["label", "width"]).select("kind", "class_id", "vector", "copies"),
+        classes.withColumn("width", F.size("vector")).join(kinds, ["label", "width"]).drop("label", "width", "first_key"),
         cosine, block, centers,
     )
     guests = placed.withColumn("region", F.explode("guest_of")).select(

@@ -17,7 +17,8 @@ def _clustered(spark, clusters: int, each: int = 40):
 
 def _compared(table) -> int:
     """Pairs of vectors that meet in a task: those of a region, and its residents with its guests."""
-    placed = place_vectors(table.withColumns({"kind": F.lit(0).cast("bigint"), "copies": F.lit(1).cast("bigint")}), 0.93, 50, 1024)
+    known = {"kind": 0, "copies": 1, "members": table.count()}
+    placed = place_vectors(table.withColumns({k: F.lit(v).cast("bigint") for k, v in known.items()}), 0.93, 50, 1024)
     homes = placed.groupBy("region").agg(F.count(F.lit(1)).alias("n"))
     guests = placed.select(F.explode("guest_of").alias("region")).groupBy("region").agg(F.count(F.lit(1)).alias("g"))
     return homes.join(guests, "region", "left").agg(F.sum(F.col("n") * (F.col("n") + F.coalesce("g", F.lit(0))))).first()[0]
