@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from critiq.llm.tokens import Encoder
 from critiq.session import stored
 
 
-RESULTS = ["piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+RESULTS = ["piece", "start", "length", "ids", "ids_crc32", "sequence_id", "offset"]
 
 
 class OpenBins:
@@ -59,10 +60,12 @@ class OpenBins:
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, text: str, length: int, end_id: int) -> DataFrame:
-    """``docs`` with one row per piece instead of its text: ``piece``, ``start``, ``length``, ``ids_crc32``.
+    """``docs`` with one row per piece instead of its text: ``piece``, ``start``, ``length``, ``ids``, ``ids_crc32``.
 
     A document's tokens are its text's ids followed by ``end_id``; only
-    documents of over ``length`` tokens have more than one piece.
+    documents of over ``length`` tokens have more than one piece. ``ids`` are the
+    piece's own tokens, and ``ids_crc32`` is their checksum as little-endian
+    unsigned 32-bit integers.
     """
 
     def start():
@@ -70,21 +73,22 @@ def token_pieces(docs: DataFrame, tokenizer: str, text: str, length: int, end_id
         end = encoder.packed([end_id])
 
         def cut(texts):
-            counts, sums = [], []
+            pieces, sums = [], []
             for value in texts:
                 ids = encoder.ids((value or "").encode()) + end
-                counts.append(len(ids) // 4)
-                sums.append([zlib.crc32(ids[i : i + 4 * length]) for i in range(0, len(ids), 4 * length)])
-            return counts, sums
+                parts = [ids[i : i + 4 * length] for i in range(0, len(ids), 4 * length)]
+                pieces.append([np.frombuffer(part, "<i4") for part in parts])
+                sums.append([zlib.crc32(part) for part in parts])
+            return pieces, sums
 
         return cut
 
-    cut = with_results(docs, text, "_count bigint, _sums array<bigint>", start).drop(text)
-    pieces = cut.select("*", F.posexplode("_sums").alias("piece", "ids_crc32"))
-    begin = F.col("piece").cast("bigint") * length
+    cut = with_results(docs, text, "_ids array<array<int>>, _sums array<bigint>", start).drop(text)
+    pieces = cut.select("*", F.posexplode("_ids").alias("piece", "ids"))
     return pieces.withColumns({
-        "start": begin, "length": F.least(F.lit(length), F.col("_count") - begin).cast("bigint"),
-    }).drop("_count", "_sums")
+        "start": F.col("piece").cast("bigint") * length, "length": F.size("ids").cast("bigint"),
+        "ids_crc32": F.col("_sums")[F.col("piece")],
+    }).drop("_ids", "_sums")
 
 
 def pack_sequences(
@@ -96,8 +100,9 @@ def pack_sequences(
     most_open: int = 1024,
     group_pieces: int = 50_000,
 ) -> DataFrame:
-    """Every piece of every document with its ``sequence_id`` and ``offset`` there.
+    """Every piece of every document with its token ``ids``, its ``sequence_id`` and its ``offset`` there.
 
+    The ``ids`` of a sequence's pieces in order of ``offset`` are the training sequence.
     Pieces are tokenized once and stored, then dealt at random into groups of
     about ``group_pieces`` rows, and each group is packed by :class:`OpenBins`.
     Pieces in a sequence do not overlap and leave no gap between them. A NULL

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import pytest
 
 import corpus_pipeline
+from critiq.llm.queries import tokenizer_path
+from critiq.llm.tokens import Encoder
 
 STAGES = dict(corpus_pipeline.STAGES)
 SCHEMA = "doc_id long, text string, kept string, spans string, _row int, _label int, place string, n_chars long"
@@ -87,3 +90,17 @@ def test_packing_places_every_document_once(spark, stored_docs):
         assert r.offset == ends.get(r.sequence_id, 0)
         ends[r.sequence_id] = r.offset + r.length
     assert max(ends.values()) <= 2048
+
+
+def test_packed_sequences_hold_the_tokens_of_every_text(spark, stored_docs):
+    texts = [prose(i, 900 * i) for i in range(5)] + [None, "One more."]
+    packed = STAGES["packing"](spark, stored_docs(texts), "").collect()
+    encoder = Encoder(tokenizer_path())
+    found = {}
+    for r in sorted(packed, key=lambda r: (r.doc_id, r.piece)):
+        assert r.start == len(found.setdefault(r.doc_id, [])) and r.length == len(r.ids)
+        assert r.ids_crc32 == zlib.crc32(encoder.packed(r.ids))
+        found[r.doc_id] += r.ids
+    assert max(r.piece for r in packed) > 0
+    plain = lambda text: encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+    assert found == {i: [*plain(text), 0] for i, text in enumerate(texts)}
