@@ -14,6 +14,7 @@ import regex
 from critiq.operators import campaigns, history, reach, search, standing
 from critiq.plans import discovery_queries as Q
 from critiq.plans.review_queries import load_valid
+from critiq.session import stored
 from critiq.streaming.versioned import VersionedTables
 
 DAY = 86400
@@ -149,3 +150,19 @@ def test_a_maker_with_a_long_history_is_carried_across_pieces(spark):
         last = [x[2] for x in before if x[3] == max(b[3] for b in before)]
         assert r.manufacturer_reviews == len(before)
         assert r.manufacturer_latest == (pytest.approx(sum(last) / len(last)) if last else None)
+
+
+def test_phrases_go_to_the_reviews_instead_of_shuffling_all_words(spark, monkeypatch):
+    reviews = spark.createDataFrame(
+        [(f"Title {i}", f"red words and more of number {i}") for i in range(20)], "title string, text string")
+    plans = []
+
+    def noted(table, label):
+        plans.append((label, table._jdf.queryExecution().executedPlan().toString()))
+        return stored(table, label)
+
+    monkeypatch.setattr(search, "stored", noted)
+    phrases = spark.createDataFrame([("RED number",)], "phrase string")
+    assert search.search_reviews(reviews, phrases).count() == 10
+    matches = dict(plans)["matches"]
+    assert "BroadcastHashJoin [word" in matches and "SortMergeJoin [word" not in matches
