@@ -1,16 +1,17 @@
 """Standings that follow from each other: fair maker scores, and the importance of accounts.
 
 Both are the solution of a large sparse set of equations. A step is a few joins and sums over tables;
-results are checkpointed, and the driver sees only totals.
+results are stored, and the driver sees only totals.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from critiq.operators.transactions import distinct_transactions
-from critiq.session import shared_dir
+from critiq.session import shared_dir, stored
 
 
 def fair_manufacturer_scores(valid: DataFrame, penalty: float = 5.0, tolerance: float = 1e-9) -> DataFrame:
@@ -60,30 +61,40 @@ def account_importance(tx: DataFrame, follow: float = 0.85, tolerance: float = 1
     Accounts that pay nobody pass their importance on to all alike, as does the share ``1 - follow`` of every
     other. An account's importance is therefore what it receives plus one ``base`` that is the same for all and
     brings the sum to one. Steps end when no importance changes by more than ``tolerance`` of itself.
+
+    Accounts go by numbers. Who pays whom is kept dealt out by payer, so that a step moves only importances.
     """
-    shared_dir(tx.sparkSession)  # checkpoints need the shared folder
+    spark = tx.sparkSession
     accounts = tx.select(F.explode(F.array("sender", "receiver")).alias("account")).where("account IS NOT NULL").distinct()
+    accounts = stored(accounts.withColumn("id", F.monotonically_increasing_id()), "accounts")
     paid = distinct_transactions(tx).where(
         (F.col("receiver") != F.col("sender")) & (F.col("amount") > 0) & (F.col("amount") < float("inf")))
-    # Amounts are compared with the sender's largest, so that their sum cannot overflow.
-    most = paid.groupBy("sender").agg(F.max("amount").alias("most"))
-    parts = paid.join(most, "sender").groupBy("sender", "receiver").agg(F.sum(F.col("amount") / F.col("most")).alias("part"))
-    totals = parts.groupBy("sender").agg(F.sum("part").alias("all_parts"))
-    shares = parts.join(totals, "sender").select(
-        "sender", "receiver", (follow * F.col("part") / F.col("all_parts")).alias("share")).checkpoint()
+    for name, number in (("sender", "payer"), ("receiver", "payee")):
+        paid = paid.join(accounts.select(F.col("account").alias(name), F.col("id").alias(number)), name).drop(name)
+    paid = stored(paid.select("payer", "payee", "amount"), "payments")
+    # Amounts are compared with the payer's largest, so that their sum cannot overflow.
+    most = paid.groupBy("payer").agg(F.max("amount").alias("most"))
+    parts = paid.join(most, "payer").groupBy("payer", "payee").agg(F.sum(F.col("amount") / F.col("most")).alias("part"))
+    totals = parts.groupBy("payer").agg(F.sum("part").alias("all_parts"))
+    shares = parts.join(totals, "payer").select("payer", "payee", (follow * F.col("part") / F.col("all_parts")).alias("share"))
+    slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = shares.repartition(slots, "payer").sortWithinPartitions("payer").persist(StorageLevel.MEMORY_AND_DISK)
 
-    standing = accounts.withColumn("received", F.lit(0.0)).checkpoint()
+    standing = accounts.select("id", F.lit(0.0).alias("received"))
     many = standing.count()
     base, change = 1 / max(many, 1), 1.0
-    while change > tolerance:
-        weights = standing.select("account", (F.col("received") + base).alias("weight"))
-        passed = shares.join(weights, F.col("sender") == F.col("account")).groupBy("receiver").agg(
-            F.sum(F.col("share") * F.col("weight")).alias("received"))
-        moved = weights.join(passed, F.col("account") == F.col("receiver"), "left").select(
-            "account", "weight", F.coalesce("received", F.lit(0.0)).alias("received")).checkpoint()
-        changed = F.max(F.abs((F.col("received") + base) / F.col("weight") - 1))
-        total, change = moved.agg(F.coalesce(F.sum("received"), F.lit(0.0)), F.coalesce(changed, F.lit(0.0))).first()
-        before, base = base, (1 - total) / max(many, 1)
-        change = max(change, abs(base / before - 1)) if many else 0.0
-        standing = moved.select("account", "received")
-    return standing.select("account", (F.col("received") + base).alias("importance"))
+    try:
+        while change > tolerance:
+            weights = standing.select("id", (F.col("received") + base).alias("weight"))
+            passed = shares.join(weights.withColumnRenamed("id", "payer"), "payer").groupBy(F.col("payee").alias("id")).agg(
+                F.sum(F.col("share") * F.col("weight")).alias("received"))
+            moved = stored(weights.join(passed, "id", "left").select(
+                "id", "weight", F.coalesce("received", F.lit(0.0)).alias("received")), "standing")
+            changed = F.max(F.abs((F.col("received") + base) / F.col("weight") - 1))
+            total, change = moved.agg(F.coalesce(F.sum("received"), F.lit(0.0)), F.coalesce(changed, F.lit(0.0))).first()
+            before, base = base, (1 - total) / max(many, 1)
+            change = max(change, abs(base / before - 1)) if many else 0.0
+            standing = moved.select("id", "received")
+    finally:
+        shares.unpersist()
+    return accounts.join(standing, "id").select("account", (F.col("received") + base).alias("importance"))

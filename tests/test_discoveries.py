@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -166,3 +167,25 @@ def test_phrases_go_to_the_reviews_instead_of_shuffling_all_words(spark, monkeyp
     assert search.search_reviews(reviews, phrases).count() == 10
     matches = dict(plans)["matches"]
     assert "BroadcastHashJoin [word" in matches and "SortMergeJoin [word" not in matches
+
+
+def test_steps_of_importance_move_no_payments(spark, monkeypatch):
+    steps = []
+
+    def noted(table, label):
+        if label == "standing":
+            steps.append(table._jdf.queryExecution().executedPlan().toString())
+        return stored(table, label)
+
+    monkeypatch.setattr(standing, "stored", noted)
+    tx = spark.createDataFrame(
+        [(i, f"a{i % 7}", f"a{i % 5}", 1.0 + i) for i in range(60)], "id bigint, sender string, receiver string, amount double")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")
+    try:
+        assert standing.account_importance(tx).count() == 7
+    finally:
+        spark.conf.unset(threshold)
+    # Once the first step has made them, nothing but a filter stands between the kept payments and the importances they meet.
+    kept = re.compile(r"SortMergeJoin \[payer[^\n]*\n[ :]*:- (Filter[^\n]*\n[ :]*\+- )?InMemoryTableScan")
+    assert len(steps) > 2 and all(map(kept.search, steps[1:]))
