@@ -121,21 +121,35 @@ def rating_from_text(
     )
 
 
-def topic_clusters(valid: DataFrame, k: int = 8, num_features: int = 1 << 16, top_words: int = 10) -> DataFrame:
+def in_small_parts(terms: DataFrame, most_words: int) -> DataFrame:
+    """The term vectors of ``terms``, dealt out anew if its parts hold more than about ``most_words`` words each.
+
+    Stored terms are read in parts of a fixed size on disk, which take up many times that size as vectors.
+    """
+    parts = (terms.agg(F.sum(F.size("_words"))).first()[0] or 0) // most_words + 1
+    vectors = terms.select("_tf")
+    return vectors.repartition(parts) if parts > vectors.rdd.getNumPartitions() else vectors
+
+
+def topic_clusters(
+    valid: DataFrame, k: int = 8, num_features: int = 1 << 16, top_words: int = 10, words_a_task: int = 5_000_000
+) -> DataFrame:
     """Groups reviews into ``k`` topics by the words of their text.
 
     All words count: texts become L2-normalised TF-IDF vectors over hashed
     words, clustered with k-means (cosine-like on unit vectors). Each review gets
     its topic and the topic's top words: those in most of its reviews, weighted by
     how rare they are elsewhere. Texts are tokenized once and their terms stored.
+    A task of the clustering holds the vectors of about ``words_a_task`` words at most.
     """
     docs = valid.select("source_file", "source_line", F.col("text").alias("_doc"))
     terms = stored(_term_frequencies(num_features).transform(docs).drop("_doc"), "topic-terms")
     idf = IDF(inputCol="_tf", outputCol="_tfidf").fit(terms)
-    vectors = Normalizer(inputCol="_tfidf", outputCol="features").transform(idf.transform(terms))
-    kmeans = KMeans(k=k, seed=7, maxIter=15, featuresCol="features", predictionCol="topic").fit(vectors)
+    vectors = PipelineModel(stages=[idf, Normalizer(inputCol="_tfidf", outputCol="features")])
+    kmeans = KMeans(k=k, seed=7, maxIter=15, featuresCol="features", predictionCol="topic").fit(
+        vectors.transform(in_small_parts(terms, words_a_task)))
     assigned = stored(
-        kmeans.transform(vectors).select("source_file", "source_line", "_words", F.col("topic").cast("int")), "topics"
+        kmeans.transform(vectors.transform(terms)).select("source_file", "source_line", "_words", F.col("topic").cast("int")), "topics"
     )
     words = assigned.select("topic", F.explode(F.array_distinct("_words")).alias("word")).groupBy("topic", "word").count()
     everywhere = F.sum("count").over(Window.partitionBy("word"))

@@ -6,6 +6,7 @@ from collections import Counter
 
 import regex
 
+from critiq.operators import text_models
 from critiq.plans import insight_queries as IQ
 from critiq.plans import review_queries as Q
 
@@ -58,3 +59,20 @@ def test_word_frequencies_match_brute_force(spark, odd_dir):
     got = IQ.review_word_frequencies(spark, odd_dir).orderBy("rank").collect()
     assert [(r.word, r["count"]) for r in got] == want
     assert [r.rank for r in got] == list(range(1, len(got) + 1))
+
+
+def test_clustering_deals_many_words_out_to_more_tasks(spark, monkeypatch):
+    rows = [("f", i, " ".join(f"{kind}{(i + j) % 9}" for j in range(10))) for i in range(200) for kind in ("red", "blue")]
+    valid = spark.createDataFrame(rows, "source_file string, source_line bigint, text string").coalesce(1)
+    parts = []
+
+    class Noted(text_models.KMeans):
+        def fit(self, vectors):
+            parts.append(vectors.rdd.getNumPartitions())
+            return super().fit(vectors)
+
+    monkeypatch.setattr(text_models, "KMeans", Noted)
+    for most in (5_000_000, 250):
+        topics = text_models.topic_clusters(valid, k=2, num_features=256, words_a_task=most)
+        assert topics.count() == len(rows) and topics.select("topic").distinct().count() == 2
+    assert parts[0] < 16 < parts[1] == 17
