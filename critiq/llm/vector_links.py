@@ -19,53 +19,75 @@ SLACK = 1e-6
 
 @dataclass
 class Node:
-    """The rows of a cover-tree node; ``centers[k]`` stands for child ``k``, whose rows lie within ``radii[k]``.
+    """A ball of a cover tree: ``rows`` lie within ``radius`` of the row ``center``.
 
-    A child that is a single row has no node of its own.
+    ``below`` has the parts that the next level cuts the ball into. A ball without them is compared as a whole.
     """
 
-    centers: np.ndarray
-    radii: np.ndarray
-    below: dict[int, Node] = field(default_factory=dict)
+    rows: np.ndarray
+    center: int
+    radius: float
+    below: list[Node] = field(default_factory=list)
 
 
-def cover_tree(vectors: np.ndarray, rows: np.ndarray, radius: float = 1.0) -> Node:
-    """A tree over unit vectors: each level covers a node's rows by balls of half the radius of the level above.
+def cover(vectors: np.ndarray, rows: np.ndarray, radius: float, least: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The rows by the first center within ``radius``, and those whose center has fewer than ``least`` rows.
 
-    Every row goes to the first center within ``radius``, so centers lie further apart than that. A node whose rows
-    all lie in one ball goes on with a smaller radius. Below a radius of 0.001 all rows are children of their own.
+    Centers are picked in row order among the rows that no center before holds, so they lie further apart than
+    ``radius``. Single precision will do, since radii are measured afterwards.
     """
-    while True:
-        if radius < 1e-3:
-            return Node(rows, np.zeros(len(rows)))
-        centers, radii, members, left = [], [], [], rows
-        while len(left):
-            gaps = distances(vectors[left] @ vectors[left[0]])
-            near = gaps <= radius
-            near[0] = True
-            centers.append(left[0])
-            radii.append(gaps[near][1:].max(initial=0.0))
-            members.append(left[near])
-            left = left[~near]
+    closest = 1 - radius * radius / 2
+    left, balls, loose = vectors[rows].astype(np.float32), [], []
+    while len(rows):
+        near = left[:256] @ left.T >= closest
+        np.fill_diagonal(near, True)
+        free, centers = np.ones(len(near), bool), []
+        for k in range(len(near)):
+            if free[k]:
+                centers.append(k)
+                free &= ~near[k, : len(free)]
+        ball, row = np.divmod(np.flatnonzero(near[centers]), len(rows))
+        home = np.full(len(rows), len(centers))
+        np.minimum.at(home, row, ball)
+        held = home < len(centers)
+        sizes = np.bincount(home[held], minlength=len(centers))
+        balls += [rows[held & (home == k)] for k in np.flatnonzero(sizes >= least)]
+        loose.append(rows[np.append(sizes, least)[home] < least])
+        rows, left = rows[~held], left[~held]
+    return balls, np.concatenate(loose)
+
+
+def cover_tree(vectors: np.ndarray, rows: np.ndarray, least: int = 2, radius: float = 1.0) -> Node:
+    """A tree over unit vectors: each level covers a ball's rows by balls of half the radius of the level above.
+
+    A ball whose rows all lie in one smaller ball goes on with that one's radius. Rows that share a ball with fewer
+    than ``least`` rows form one part without balls of its own, as do balls with a radius below 0.001.
+    """
+    node = Node(rows, rows[0], distances(vectors[rows] @ vectors[rows[0]]).max())
+    while len(rows) > least and radius >= 1e-3:
+        balls, loose = cover(vectors, rows, radius, least)
         radius /= 2
-        if len(centers) > 1 or len(rows) == 1:
+        if not balls:
+            break
+        if len(balls) > 1 or len(loose):
+            node.below = [cover_tree(vectors, ball, least, radius) for ball in balls]
+            node.below += [cover_tree(vectors, loose, least, 0.0)] if len(loose) else []
             break
-    node = Node(np.array(centers), np.array(radii))
-    for k, inside in enumerate(members):
-        if len(inside) > 1:
-            node.below[k] = cover_tree(vectors, inside, radius)
     return node
 
 
 def nested_order(node: Node) -> list[int]:
-    """All rows of a tree, those of the same child next to each other on every level."""
-    parts = [nested_order(node.below[k]) if k in node.below else [row] for k, row in enumerate(node.centers)]
-    return [row for part in parts for row in part]
+    """All rows of a tree, those of the same ball next to each other on every level."""
+    return [row for part in node.below for row in nested_order(part)] if node.below else node.rows.tolist()
 
 
 def unit_vectors(vectors: pd.Series) -> np.ndarray:
-    """The vectors as rows of a matrix, each divided by its length."""
+    """The vectors as rows of a matrix, each divided by its length.
+
+    They are brought near 1 by a power of two before, which rounds nothing, so that no square is too large or small.
+    """
     rows = np.stack(vectors.to_numpy()).astype(np.float64)
+    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1))[1][:, None])
     return rows / np.sqrt((rows * rows).sum(axis=1))[:, None]
 
 
@@ -74,32 +96,48 @@ def distances(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0.0, 2.0 - 2.0 * cosines))
 
 
-def linked_pairs(vectors: np.ndarray, a: Node, b: Node, cosine: float):
-    """Yields arrays ``(i, j)`` of all row pairs with at least this cosine, one from each tree.
+def balls_in_reach(vectors: np.ndarray, a: Node, b: Node, cosine: float):
+    """Yields the pairs of balls, one from each tree, that hold all row pairs with at least this cosine.
 
-    Both trees are walked together. Two children are followed only if their centers are no further apart than both
-    radii and the distance that belongs to ``cosine``. Two single rows are compared by their cosine. For
-    ``a is b``, each pair of different rows comes once.
+    With each pair comes whether all its rows are linked for certain. Both trees are walked together. Two balls are
+    followed only if their centers are no further apart than both radii and the distance that belongs to ``cosine``,
+    and no further down than to where that distance spans both. For ``a is b``, each pair of balls comes once.
     """
-    reach = distances(np.array(cosine)) + SLACK
-    work = [(a, b)]
+    reach = distances(np.array(cosine))
+    top = [a]
+    work = [(top, top if a is b else [b])]
     while work:
-        a, b = work.pop()
-        cosines = vectors[a.centers] @ vectors[b.centers].T
-        follow = distances(cosines) <= a.radii[:, None] + b.radii[None, :] + reach
-        if a is b:
-            follow = np.triu(follow)
-        single_a = np.array([k not in a.below for k in range(len(a.centers))])
-        single_b = np.array([k not in b.below for k in range(len(b.centers))])
-        both = single_a[:, None] & single_b[None, :]
-        i, j = np.nonzero(follow & both & (cosines >= cosine))
-        if a is b:
-            i, j = i[i != j], j[i != j]
-        if len(i):
-            yield a.centers[i], b.centers[j]
-        for i, j in zip(*np.nonzero(follow & ~both)):
-            alone = lambda node, k: Node(node.centers[k : k + 1], np.zeros(1))
-            work.append((a.below.get(i) or alone(a, i), b.below.get(j) or alone(b, j)))
+        left, right = work.pop()
+        gaps = distances(vectors[[x.center for x in left]] @ vectors[[x.center for x in right]].T)
+        spans = np.array([x.radius for x in left])[:, None] + np.array([x.radius for x in right])
+        follow = gaps <= spans + reach + SLACK
+        for i, j in zip(*np.nonzero(np.triu(follow) if left is right else follow)):
+            a, b, linked = left[i], right[j], gaps[i, j] + spans[i, j] <= reach - SLACK
+            if linked or not (a.below or b.below):
+                yield a, b, linked
+            else:
+                work.append((a.below or [a], b.below or [b]))
+
+
+def linked_tiles(vectors: np.ndarray, low: np.ndarray, a: np.ndarray, b: np.ndarray, cosine: float, tile: int = 512):
+    """Yields ``(i, j, linked)``: parts of the rows ``a`` and ``b``, and which of their pairs have at least this cosine.
+
+    ``low`` has the vectors in single precision, which is enough to pass over parts without any link. For
+    ``a is b``, each pair of different rows comes once.
+    """
+    surely_less = cosine - (low.shape[1] + 4) * np.finfo(np.float32).eps
+    for x in range(0, len(a), tile):
+        i = a[x : x + tile]
+        for y in range(x if a is b else 0, len(b), tile):
+            j = b[y : y + tile]
+            near = low[i] @ low[j].T
+            if a is b and x == y:
+                near = np.triu(near, 1)
+            if near.max() >= surely_less:
+                linked = vectors[i] @ vectors[j].T >= cosine
+                linked = np.triu(linked, 1) if a is b and x == y else linked
+                if linked.any():
+                    yield i, j, linked
 
 
 def pair_links(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
@@ -109,21 +147,33 @@ def pair_links(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
     is so for one set only. Returns for each linked vector how many vectors it is linked to here and one vector of
     its group, which together join all linked vectors.
     """
-    vectors, copies = unit_vectors(rows["vector"]), rows["copies"].to_numpy()
-    links, labels = np.zeros(len(rows), np.int64), np.arange(len(rows))
+    vectors, copies = unit_vectors(rows["vector"]), rows["copies"].to_numpy(np.float64)
+    low = vectors.astype(np.float32)
+    links, labels = np.zeros(len(rows)), np.arange(len(rows))
     residents, guests = np.flatnonzero(~rows["guest"]), np.flatnonzero(rows["guest"])
     meetings = []
     if len(residents):
-        tree = cover_tree(vectors, residents)
-        meetings = ([tree] if rows["counted"].any() else []) + ([cover_tree(vectors, guests)] if len(guests) else [])
+        tree = cover_tree(vectors, residents, 32)
+        meetings = ([tree] if rows["counted"].any() else []) + ([cover_tree(vectors, guests, 32)] if len(guests) else [])
     for other in meetings:
-        for i, j in linked_pairs(vectors, tree, other, cosine):
-            np.add.at(links, i, copies[j])
-            np.add.at(links, j, copies[i])
-            labels = merge_linked(labels, i, j)
+        for a, b, all_linked in balls_in_reach(vectors, tree, other, cosine):
+            if all_linked:
+                links[a.rows] += copies[b.rows].sum()
+                if a is b:
+                    links[a.rows] -= copies[a.rows]
+                else:
+                    links[b.rows] += copies[a.rows].sum()
+                both = np.concatenate([a.rows, b.rows])
+                labels = merge_linked(labels, both[:1].repeat(len(both)), both)
+                continue
+            for i, j, linked in linked_tiles(vectors, low, a.rows, b.rows, cosine):
+                links[i] += linked @ copies[j]
+                links[j] += copies[i] @ linked
+                x, y = np.nonzero(linked & (labels[i][:, None] != labels[j]))
+                labels = merge_linked(labels, i[x], j[y])
     linked = np.flatnonzero(links)
     ids = rows["class_id"].to_numpy()
-    return pd.DataFrame({"class_id": ids[linked], "links": links[linked], "joined": ids[labels[linked]]})
+    return pd.DataFrame({"class_id": ids[linked], "links": links[linked].astype(np.int64), "joined": ids[labels[linked]]})
 
 
 def regions_in_reach(vectors: np.ndarray, ball: np.ndarray, balls: pd.DataFrame, cosine: float) -> np.ndarray:
@@ -150,7 +200,7 @@ def place_vectors(classes: DataFrame, cosine: float, block: int, centers: int) -
     """
     numbers = classes.schema["vector"].dataType.simpleString()
     whole = classes.where(F.col("members") <= block)
-    chunks = F.ceil(F.col("members") / (4 * block)).cast("int")
+    chunks = F.ceil(F.col("members") / min(4 * block, 8192)).cast("int")
     crowd = classes.where(F.col("members") > block).withColumn("chunk", F.pmod(F.xxhash64("class_id"), chunks).cast("int"))
 
     first = Window.partitionBy("kind").orderBy(F.xxhash64("class_id", F.lit("center")), "class_id")
@@ -216,7 +266,7 @@ def link_vectors(
     vector: str = "embedding",
     label: str = "label",
     cosine: float = 0.93,
-    block: int = 2048,
+    block: int = 8192,
     centers: int = 1024,
 ) -> DataFrame:
     """Every vector's number of links and its group among the vectors of its label.
@@ -229,7 +279,8 @@ def link_vectors(
     Equal vectors are compared once and counted as often as they occur. A large label is cut into regions of about
     ``block`` vectors along the upper levels of a cover tree, which are built from at most ``centers`` vectors. A
     vector is sent only to regions that can hold a vector linked to it. A task holds one region and about as many of
-    its guests, and walks the lower levels of both.
+    its guests, and walks the lower levels of both. Balls that are too small to cut further are compared by matrix
+    products.
     """
     usable = F.col("label").isNotNull() & F.coalesce(
         F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -270,14 +321,19 @@ def link_vectors(
     totals = found.groupBy("class_id").agg(F.sum("links").alias("links"))
     groups = connected_components(found, "class_id", "joined").withColumnRenamed("node", "class_id")
     grouped = classes.join(totals, "class_id", "left").join(groups, "class_id", "left").select(
-        "label", "vector", "copies", "first_key", F.coalesce("links", F.lit(0)).alias("links"),
+        "class_id", "copies", "first_key", F.coalesce("links", F.lit(0)).alias("links"),
         F.coalesce("component", "class_id").alias("component"),
     ).checkpoint()
-    named = grouped.groupBy("component").agg(F.min("first_key").alias("component_id")).checkpoint()
+    named = grouped.groupBy("component").agg(F.min("first_key").alias("component_id"))
     known = grouped.join(named, "component").select(
-        "label", "vector", F.lit(True).alias("usable"), (F.col("links") + F.col("copies") - 1).alias("n_links"), "component_id"
-    ).checkpoint()
-    return rows.join(known, ["label", "vector", "usable"], "left").select(
+        "class_id", (F.col("links") + F.col("copies") - 1).alias("n_links"), "component_id"
+    )
+    # Sorting by a hash before the vector saves comparing vectors number by number.
+    by_vector = ["hash", "label", "vector", "usable"]
+    hashed = lambda found: found.withColumn("hash", F.xxhash64("label", "vector"))
+    members = hashed(classes.select("class_id", "label", "vector", F.lit(True).alias("usable")))
+    rows = hashed(rows).join(members, by_vector, "left").select("key", "class_id")
+    return rows.join(known, "class_id", "left").select(
         F.col("key").alias(key),
         F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
         F.coalesce("component_id", "key").alias("component_id"),
