@@ -18,11 +18,11 @@ def earlier_ratings(valid: DataFrame, key: str) -> DataFrame:
     latest earlier ``timestamp`` with its ``reviews`` and ``total``, NULL if there is none).
 
     Ratings are first summed per instant. Running sums then cover one piece of time each, and what
-    earlier pieces add up to is carried over to them.
+    earlier pieces add up to is carried over to them. Both are made from one shuffle of the instants.
     """
     instants = valid.groupBy(key, "timestamp").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("decimal(38,0)")).alias("t")
-    ).withColumn("piece", F.floor(F.col("timestamp") / PIECE_SECONDS))
+    ).withColumn("piece", F.floor(F.col("timestamp") / PIECE_SECONDS)).repartition(key, "piece")
     instant = F.struct("timestamp", F.col("n").alias("reviews"), F.col("t").alias("total"))
     pieces = instants.groupBy(key, "piece").agg(
         F.sum("n").alias("n"), F.sum("t").alias("t"), F.max_by(instant, "timestamp").alias("last")
@@ -41,7 +41,9 @@ def earlier_ratings(valid: DataFrame, key: str) -> DataFrame:
         F.sum("n").over(within).alias("n"), F.sum("t").over(within).alias("t"), F.last(instant).over(within).alias("last"),
     )
     added = lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
-    return running.join(carried, [key, "piece"]).select(
+    # Every piece has its carried row. An inner join would add a filter on this side alone, and the reviews would then be
+    # read and summed up again for the other side.
+    return running.join(carried, [key, "piece"], "left").select(
         key, "timestamp",
         added("n", "carried_n").alias("reviews"),
         added("t", "carried_t").alias("total"),

@@ -66,3 +66,13 @@ def test_recommendation_ratio_reads_reviews_once(spark, sf0001):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert final.count("FileScan") == 1
+
+
+def test_histories_read_the_reviews_once_per_key_and_once_for_the_rows(spark, sf0001):
+    from critiq.operators.history import review_history_features
+
+    df = review_history_features(Q.load_valid(spark, sf0001))
+    df.collect()
+    final = plan_text(df).split("Initial Plan")[0]
+    assert final.count("FileScan") == 3
+    assert final.count("ReusedExchange") == 2
