@@ -67,22 +67,28 @@ def merge_changed_counts(
     n_helpful: int, n_users: int,
 ) -> None:
     prev = tables.last_committed(before=batch_id)
-    users = changed.where(F.col("kind") == USER).select(F.col("key").alias("username"), "n")
-    candidates = tables.read("top_users", prev, USERS_DDL).unionByName(users)
-    latest = candidates.groupBy("username").agg(F.max("n").alias("numRatings"))
-    top = ranked_top(latest, reviewer_order(), n_users).select("username", F.col("numRatings").alias("n"))
-    values = changed.where(F.col("kind") == VALUE).select(F.col("key").alias("doRecommend"), "n")
-    ratios = tables.read("ratios", prev, RATIOS_DDL).join(values, "doRecommend", "left_anti").unionByName(values)
-    overall = changed.where(F.col("kind") == ALL).select("n", "s", "lo", "hi")
-    # The global totals only grow, so the newest row is the one with most rows.
-    ratings = overall.unionByName(tables.read("ratings", prev, RATINGS_DDL)).orderBy(
-        F.col("n").desc()
-    ).limit(1)
-    tables.write("top_users", top, batch_id)
-    tables.write("ratios", ratios, batch_id)
-    tables.write("ratings", ratings, batch_id)
-    tables.write("report", _report_docs(tables, batch_id, rows_tables, None, n_helpful, n_users), batch_id)
-    tables.commit(batch_id)
+    # Kept for the batch: otherwise each table below would update the state store again.
+    changed = changed.persist()
+    try:
+        users = changed.where(F.col("kind") == USER).select(F.col("key").alias("username"), "n")
+        candidates = tables.read("top_users", prev, USERS_DDL).unionByName(users)
+        latest = candidates.groupBy("username").agg(F.max("n").alias("numRatings"))
+        top = ranked_top(latest, reviewer_order(), n_users).select("username", F.col("numRatings").alias("n"))
+        values = changed.where(F.col("kind") == VALUE).select(F.col("key").alias("doRecommend"), "n")
+        # Counts never decrease, so the newest count of a value is its largest.
+        ratios = tables.read("ratios", prev, RATIOS_DDL).unionByName(values).groupBy("doRecommend").agg(F.max("n").alias("n"))
+        overall = changed.where(F.col("kind") == ALL).select("n", "s", "lo", "hi")
+        # The global totals only grow, so the newest row is the one with most rows.
+        ratings = overall.unionByName(tables.read("ratings", prev, RATINGS_DDL)).orderBy(
+            F.col("n").desc()
+        ).limit(1)
+        tables.write("top_users", top, batch_id)
+        tables.write("ratios", ratios, batch_id)
+        tables.write("ratings", ratings, batch_id)
+        tables.write("report", _report_docs(tables, batch_id, rows_tables, None, n_helpful, n_users), batch_id)
+        tables.commit(batch_id)
+    finally:
+        changed.unpersist()
 
 
 def merge_rows(
@@ -128,7 +134,7 @@ def _streams(spark: SparkSession, source: str, work_dir: str, max_files_per_trig
 
     def rows_stream():
         return trigger(
-            flagged.writeStream.outputMode("append")
+            flagged.select(*REVIEW_RECORD_FIELDS, "error").writeStream.outputMode("append")
             .foreachBatch(
                 lambda df, bid: merge_rows(rows_tables, counts_tables, df, bid, n_helpful, n_users)
             )

@@ -186,6 +186,28 @@ def test_live_report_survives_restarts(spark, sf0001, scratch_dir):
     assert live_error_log(spark, work).count() == Q.error_log(spark, sf0001).count()
 
 
+def test_changed_counts_are_computed_once_a_batch(spark, scratch_dir):
+    from critiq.streaming.live_report import RATIOS_DDL, merge_changed_counts
+    from critiq.streaming.versioned import VersionedTables
+
+    computed = spark.sparkContext.accumulator(0)
+
+    def noted(parts):
+        for part in parts:
+            computed.add(part.num_rows)
+            yield part
+
+    counts, rows = (VersionedTables(spark, os.path.join(scratch_dir, name)) for name in ("counts", "rows"))
+    batches = [[("u", "ann", 3), ("r", "TRUE", 2), ("r", "FALSE", 1), ("g", "", 3)],
+               [("u", "bob", 1), ("r", "TRUE", 3), ("r", "", 1), ("g", "", 5)]]
+    schema = "kind string, key string, n bigint, s decimal(38,0), lo bigint, hi bigint"
+    for i, batch in enumerate(batches):
+        changed = spark.createDataFrame([(*row, None, 1, 5) for row in batch], schema).mapInArrow(noted, schema)
+        merge_changed_counts(counts, rows, changed, i, 10, 5)
+    assert computed.value == 8
+    assert sorted(map(tuple, counts.read("ratios", 1, RATIOS_DDL).collect())) == [("", 1), ("FALSE", 1), ("TRUE", 3)]
+
+
 @pytest.mark.parametrize("table_set", ["sf0001", "odd_dir"])
 def test_revised_report_counts_newest_opinions_in_any_order_of_arrival(spark, table_set, request, scratch_dir):
     from critiq.streaming import revisions
